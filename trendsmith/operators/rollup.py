@@ -33,6 +33,11 @@ def downsample(rows: DataFrame, every: timedelta, keys: tuple[str, ...] = ("doi"
                       *schemas.TIER_COLUMNS[2:])
 
 
+def as_tier_rows(points: DataFrame) -> DataFrame:
+    """Raw points in the column layout and types of a rolled-up tier."""
+    return points.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TIER.fields])
+
+
 def tier_chain(tier: str) -> list[timedelta]:
     """Window lengths applied from the raw points up to ``tier``."""
     chain = []

@@ -24,19 +24,28 @@ from trendsmith.operators.theil_sen_blocks import large_slopes
 ARRAY_LIMIT = 2048
 
 
-def median_pair_slope(y: np.ndarray) -> float:
-    """Exact Theil-Sen slope of one series (positions as x)."""
-    n = len(y)
-    if n < 2:
-        return 0.0
-    y = np.asarray(y, dtype=np.float64)
-    slopes = np.concatenate([(y[d:] - y[:-d]) / d for d in range(1, n)])
-    return float(np.median(slopes))
-
-
-@pandas_udf("double")
-def _array_slope(scores: pd.Series) -> pd.Series:
-    return scores.map(median_pair_slope)
+def _slope_udf():
+    """A pandas UDF of an ordered value array to its exact Theil-Sen slope.
+
+    Built in a closure so that it is shipped to the Python workers by value
+    and needs nothing but numpy and pandas there.
+    """
+    def median_pair_slope(y) -> float:
+        n = len(y)
+        if n < 2:
+            return 0.0
+        y = np.asarray(y, dtype=np.float64)
+        slopes = np.concatenate([(y[d:] - y[:-d]) / d for d in range(1, n)])
+        return float(np.median(slopes))
+
+    @pandas_udf("double")
+    def array_slope(scores: pd.Series) -> pd.Series:
+        return scores.map(median_pair_slope)
+
+    return array_slope, median_pair_slope
+
+
+_array_slope, median_pair_slope = _slope_udf()
 
 
 def ordered_values(points: DataFrame, keys: tuple[str, ...], order: str, value: str) -> DataFrame:

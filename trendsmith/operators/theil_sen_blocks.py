@@ -40,18 +40,24 @@ ENUMERATE_LIMIT = 2_000_000  # most slopes listed for one key and target rank
 MAX_ROUNDS = 40
 
 
-def group_slopes(yl: np.ndarray, start_l: int, yr: np.ndarray, start_r: int) -> np.ndarray:
-    """All pair slopes of one block group (a diagonal group when ``yr`` is empty)."""
-    yl = np.asarray(yl, dtype=np.float64)
-    if yr is None or len(yr) == 0:
-        n = len(yl)
-        if n < 2:
-            return np.empty(0)
-        return np.concatenate([(yl[d:] - yl[:-d]) / d for d in range(1, n)])
-    yr = np.asarray(yr, dtype=np.float64)
-    pl = start_l + np.arange(len(yl), dtype=np.float64)
-    pr = start_r + np.arange(len(yr), dtype=np.float64)
-    return ((yr[None, :] - yl[:, None]) / (pr[None, :] - pl[:, None])).ravel()
+def _group_slopes_fn():
+    def group_slopes(yl, start_l: int, yr, start_r: int) -> np.ndarray:
+        """All pair slopes of one block group (a diagonal group when ``yr`` is empty)."""
+        yl = np.asarray(yl, dtype=np.float64)
+        if yr is None or len(yr) == 0:
+            n = len(yl)
+            if n < 2:
+                return np.empty(0)
+            return np.concatenate([(yl[d:] - yl[:-d]) / d for d in range(1, n)])
+        yr = np.asarray(yr, dtype=np.float64)
+        pl = start_l + np.arange(len(yl), dtype=np.float64)
+        pr = start_r + np.arange(len(yr), dtype=np.float64)
+        return ((yr[None, :] - yl[:, None]) / (pr[None, :] - pl[:, None])).ravel()
+    return group_slopes
+
+
+# Built in a closure so that the worker-side code is shipped by value.
+group_slopes = _group_slopes_fn()
 
 
 def _pair_count(n: int) -> int:
@@ -128,13 +134,16 @@ def _run_pass(groups: DataFrame, state: DataFrame, keys: tuple[str, ...], mode:
     else:
         out = _schema(key_fields, [("k", _L), ("vals", T.ArrayType(_D))])
 
+    slopes_of = _group_slopes_fn()
+    names = out.fieldNames()
+
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rng = np.random.default_rng(seed)
         for pdf in batches:
             recs = []
             for r in pdf.itertuples(index=False):
                 d = r._asdict()
-                s = group_slopes(d["yl"], d["start_l"], d["yr"], d["start_r"])
+                s = slopes_of(d["yl"], d["start_l"], d["yr"], d["start_r"])
                 lo, hi = d["lo"], d["hi"]
                 inside = s[(s > lo) & (s < hi)] if (np.isfinite(lo) or np.isfinite(hi)) else s
                 base = {k: d[k] for k in keys}
@@ -154,7 +163,7 @@ def _run_pass(groups: DataFrame, state: DataFrame, keys: tuple[str, ...], mode:
                     recs.append({**base, "vals": vals.tolist()})
                 else:
                     recs.append({**base, "vals": inside.tolist()})
-            yield pd.DataFrame.from_records(recs, columns=out.fieldNames())
+            yield pd.DataFrame.from_records(recs, columns=names)
 
     return joined.mapInPandas(fn, out)
 
