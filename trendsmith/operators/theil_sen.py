@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from trendsmith.operators.theil_sen_blocks import large_slopes
 
@@ -38,7 +39,7 @@ def _slope_udf():
         slopes = np.concatenate([(y[d:] - y[:-d]) / d for d in range(1, n)])
         return float(np.median(slopes))
 
-    @pandas_udf("double")
+    @pandas_udf(DoubleType())
     def array_slope(scores: pd.Series) -> pd.Series:
         return scores.map(median_pair_slope)
 

@@ -219,3 +219,76 @@ def trend_leaders_all_horizons(spark: SparkSession, data_dir: str, as_of: TimeLi
     return ranked.filter(F.col("rank") <= k).select(
         "duration", "publication_doi", "rank", "score", "count", "trending")
 
+
+
+_CUR_W_US = 360_000_000  # 6 min series window of the 6 h lookback
+_CUR_LAST = (1751328000000000 - 1) // _CUR_W_US  # last series window before the default time
+
+
+def _lookback_sql(interval: str) -> str:
+    return (f"WITH raw AS ({RAW_POINTS_SQL}), pts AS (SELECT * FROM raw WHERE ts >= {_AS_OF_SQL} - "
+            f"INTERVAL {interval} AND ts < {_AS_OF_SQL})")
+
+
+_MONTH_PTS = _lookback_sql("30 DAY")
+_MONTH_ELIGIBLE = "SELECT doi FROM pts GROUP BY doi HAVING count(*) > 30"
+_CUR_PTS = _lookback_sql("6 HOUR")
+_CUR_ELIGIBLE = "SELECT doi FROM pts GROUP BY doi HAVING count(*) > 10"
+
+# Reference statements of the per-publication jobs at their default parameters.
+ELIGIBLE_KEYS_SQL = f"{_MONTH_PTS} SELECT doi, count(*) AS n_points FROM pts GROUP BY doi HAVING count(*) > 30"
+
+KEY_TOTALS_SQL = f"""{_MONTH_PTS}
+SELECT doi, CAST(sum(followers) AS DOUBLE) AS sum_followers, CAST(sum(count) AS BIGINT) AS count
+FROM pts GROUP BY doi HAVING count(*) > 30"""
+
+KEY_MEANS_SQL = f"""{_MONTH_PTS}
+SELECT doi, avg(sentiment_raw) AS mean_sentiment, avg(contains_abstract_raw) AS abstract_difference,
+       avg(questions) AS mean_questions, avg(exclamations) AS mean_exclamations,
+       avg(length) AS mean_length, avg(bot_rating) AS mean_bot_rating
+FROM pts GROUP BY doi HAVING count(*) > 30"""
+
+MEAN_AGE_SQL = f"""{_MONTH_PTS}
+SELECT doi, avg(round((epoch_us({_AS_OF_SQL}) - epoch_us(ts)) / 1e6)) AS mean_age
+FROM pts GROUP BY doi HAVING count(*) > 30"""
+
+MEAN_SCORE_SQL = f"""{_MONTH_PTS}
+SELECT doi, avg(score / count) AS mean_score FROM pts GROUP BY doi HAVING count(*) > 30"""
+
+DECAYED_SCORE_SQL = f"""{_MONTH_PTS}
+SELECT doi, sum(score * exp(-0.000000833333333::DOUBLE * (epoch_us({_AS_OF_SQL}) - epoch_us(ts)) / 1e6)) AS score
+FROM pts GROUP BY doi HAVING count(*) > 30"""
+
+COLLECT_SERIES_SQL = f"""{_MONTH_PTS}
+SELECT doi, count(*) AS n_points, list(ts ORDER BY ts) AS times, list(score ORDER BY ts) AS scores
+FROM pts GROUP BY doi HAVING count(*) > 30"""
+
+DENSE_SERIES_SQL = f"""{_CUR_PTS},
+w AS (SELECT doi, epoch_us(ts) // {_CUR_W_US} AS b, sum(score) AS s FROM pts
+      WHERE doi IN ({_CUR_ELIGIBLE}) GROUP BY 1, 2),
+grid AS (SELECT e.doi, g.b FROM ({_CUR_ELIGIBLE}) e, range({_CUR_LAST - 59}, {_CUR_LAST + 1}) g(b))
+SELECT grid.doi, list(coalesce(w.s, 0.0::DOUBLE) ORDER BY grid.b) AS series
+FROM grid LEFT JOIN w ON w.doi = grid.doi AND w.b = grid.b GROUP BY grid.doi"""
+
+SERIES_STDDEV_SQL = f"""
+SELECT doi, stddev_samp(v) AS stddev FROM (SELECT doi, unnest(series) AS v FROM ({DENSE_SERIES_SQL}))
+GROUP BY doi"""
+
+SENS_SLOPE_SQL = f"""{_CUR_PTS},
+e AS (SELECT doi, score, row_number() OVER (PARTITION BY doi ORDER BY ts) AS i FROM pts
+      WHERE doi IN ({_CUR_ELIGIBLE}))
+SELECT a.doi, median((b.score - a.score) / (b.i - a.i)) AS trending
+FROM e a JOIN e b ON a.doi = b.doi AND a.i < b.i GROUP BY a.doi"""
+
+RUNNING_SCORE_TOTAL_SQL = f"""
+SELECT doi, ts, sum(score) OVER (PARTITION BY doi ORDER BY ts ROWS UNBOUNDED PRECEDING) AS running_score
+FROM ({RAW_POINTS_SQL})"""
+
+LATEST_WINDOWS_SQL = f"""
+WITH raw AS ({RAW_POINTS_SQL}),
+w AS (SELECT doi, epoch_us(ts) // 3600000000 AS b, sum(score) AS score FROM raw
+      WHERE ts < {_AS_OF_SQL} GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY doi ORDER BY b DESC) AS rn FROM w)
+SELECT doi, make_timestamptz((b + 1) * 3600000000) AS ts, score,
+       CAST(row_number() OVER (PARTITION BY doi ORDER BY b) AS INTEGER) AS position
+FROM r WHERE rn <= 60"""
