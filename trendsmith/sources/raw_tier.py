@@ -11,7 +11,7 @@ from trendsmith import schemas
 from trendsmith.functions.timefn import utc_date
 from trendsmith.operators import ingest as I
 from trendsmith.session import checkpoint_root
-from trendsmith.sources.sinks import _exists, read_tier, upsert_tier, write_tier
+from trendsmith.sources.sinks import _exists, read_tier, stage, upsert_tier, write_tier
 
 RAW_SCHEMA = T.StructType(schemas.POINTS.fields + [T.StructField("topic_offset", T.LongType())])
 _VALUES = [c for c in RAW_SCHEMA.fieldNames() if c not in ("doi", "ts")]
@@ -33,7 +33,8 @@ def merge_points(new: DataFrame, path: str) -> DataFrame:
 
     Only the date partitions that the new points touch are read and
     rewritten. Merging is idempotent and order-independent, so a replayed or
-    re-split batch leaves the same tier. Returns the winning new rows.
+    re-split batch leaves the same tier. Returns the batch's points (staged),
+    whose keys are the ones that may have changed.
     """
     spark = new.sparkSession
     checkpoint_root(spark)
@@ -44,9 +45,9 @@ def merge_points(new: DataFrame, path: str) -> DataFrame:
     touched = new.select(utc_date(F.col("ts")).alias("date")).distinct()
     stored = (read_tier(spark, path, RAW_SCHEMA).withColumn("date", utc_date(F.col("ts")))
               .join(touched, "date", "left_semi").drop("date"))
-    winners = points_with_offset(stored.unionByName(new))
+    winners = stage(points_with_offset(stored.unionByName(new)))
     upsert_tier(winners, path, RAW_SCHEMA)
-    return winners
+    return new
 
 
 def read_raw(spark, path: str) -> DataFrame:
