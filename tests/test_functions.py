@@ -16,7 +16,7 @@ SPIKE = [0.0] * 59 + [60.0]
 
 def _one(spark, values, expr):
     df = spark.createDataFrame([(values,)], "x array<double>")
-    return df.select(expr(F.col("x")).alias("v")).first()["v"]
+    return df.select(expr("x").alias("v")).first()["v"]
 
 
 @pytest.mark.parametrize("values,ema,stddev,ker,kama", [

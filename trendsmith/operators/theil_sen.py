@@ -63,12 +63,15 @@ def sens_slopes(points: DataFrame, sizes: DataFrame, keys: tuple[str, ...] = ("d
 
     ``points`` must hold exactly the rows of those keys that the slope is
     over. Returns keys and ``out``. Exact, unless ``tolerance`` allows the
-    long series a bounded rank error.
+    long series a bounded rank error. ``sizes`` is read more than once, so
+    callers pass a checkpointed table.
     """
     pts = points.join(sizes.select(*keys, "n_points"), list(keys), "inner")
     small = ordered_values(pts.filter(F.col("n_points") <= array_limit), keys, order, value)
     small = small.select(*keys, _array_slope("_values").alias(out))
     big_keys = sizes.filter(F.col("n_points") > array_limit)
+    if big_keys.isEmpty():
+        return small
     big = large_slopes(pts.filter(F.col("n_points") > array_limit), big_keys, keys, order, value,
                        out, block=array_limit, tolerance=tolerance)
     return small.unionByName(big)

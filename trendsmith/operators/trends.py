@@ -22,13 +22,11 @@ TREND_COLUMNS = schemas.TREND_COLUMNS
 
 def series_indicators(stats: DataFrame) -> DataFrame:
     """Add ema, stddev, ker, kama and projected_change from the ``series`` column."""
-    x = F.col("series")
-    holt = S.holt_forecast(x)
-    return (stats.withColumn("ema", S.ema(x, 60))
-            .withColumn("stddev", S.sample_stddev(x))
-            .withColumn("ker", S.efficiency_ratio(x))
-            .withColumn("kama", S.kama(x))
-            .withColumn("projected_change", holt["forecast"]))
+    return stats.select("*", S.ema("series", 60).alias("ema"),
+                        S.sample_stddev("series").alias("stddev"),
+                        S.efficiency_ratio("series").alias("ker"),
+                        S.kama("series").alias("kama"),
+                        S.holt_forecast("series")["forecast"].alias("projected_change"))
 
 
 def trend_table(points: DataFrame, hz: Horizon, as_of: Column, keys: tuple[str, ...] = ("doi",),

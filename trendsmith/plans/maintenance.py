@@ -19,7 +19,8 @@ from trendsmith.plans.ranking import DEFAULT_TOPIC, entity_table, ranked_snapsho
 from trendsmith.plans.trends import trend_rows
 from trendsmith.session import new_run_dir
 from trendsmith.sources.sinks import (append_history, check_unique, read_snapshot, refresh_ranking,
-                                      replace_snapshot, stage, with_computed_at, write_snapshot)
+                                      replace_snapshot, stage, with_computed_at, write_snapshot,
+                                      write_snapshot_whole)
 from trendsmith.sources.tables import read_table
 
 
@@ -82,7 +83,7 @@ def trend_snapshot_merge(spark: SparkSession, data_dir: str, name: str = "month"
     keys = ("publication_doi", "duration")
     merged = stage(old.join(new.select(*keys), list(keys), "left_anti").unionByName(new))
     check_unique(merged, keys)
-    merged.write.mode("overwrite").partitionBy("duration").parquet(path)
+    write_snapshot_whole(merged, path)
     return read_snapshot(spark, path)
 
 

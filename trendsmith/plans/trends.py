@@ -112,7 +112,7 @@ def dense_series(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_A
 
 def _indicator(spark, data_dir, as_of, lookback, min_count, name, expr):
     s = dense_series(spark, data_dir, as_of, lookback, min_count)
-    return s.select("doi", expr(F.col("series")).alias(name))
+    return s.select("doi", expr("series").alias(name))
 
 
 @job
@@ -151,7 +151,7 @@ def holt_forecast(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_
                   lookback: timedelta = CURRENTLY.lookback, min_count: int = CURRENTLY.min_count) -> DataFrame:
     """One-step Holt forecast of each eligible publication's series, best grid parameters."""
     s = dense_series(spark, data_dir, as_of, lookback, min_count)
-    fit = S.holt_forecast(F.col("series"))
+    fit = S.holt_forecast("series")
     return s.select("doi", fit["forecast"].alias("projected_change"),
                     fit["alpha"].alias("alpha"), fit["beta"].alias("beta"))
 

@@ -36,8 +36,19 @@ def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _clustered(df: DataFrame, partition: str) -> DataFrame:
+    """Range-partition rows by (partition column, key) before a partitioned write.
+
+    Each task then writes a few neighbouring partitions instead of one file
+    per partition, and a large partition value still spreads over several
+    tasks because the key splits it. Adaptive execution sizes the tasks.
+    """
+    keys = [partition] + [c for c in ("doi", "publication_doi", "ts") if c in df.columns][:1]
+    return df.repartitionByRange(*keys)
+
+
 def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
@@ -93,7 +104,7 @@ def apply_retention(spark: SparkSession, path: str, as_of: Column, keep: timedel
     removed = stage(rows.filter(F.col("ts") < cutoff))
     kept = stage(rows.filter(F.col("ts") >= cutoff))
     # Whole-table overwrite from the staged copy: dates with no kept rows vanish.
-    with_date(kept).write.mode("overwrite").partitionBy("date").parquet(path)
+    _clustered(with_date(kept), "date").write.mode("overwrite").partitionBy("date").parquet(path)
     return kept, removed
 
 
@@ -120,6 +131,12 @@ def write_snapshot(snapshot: DataFrame, path: str) -> None:
     _dynamic_overwrite(snapshot.select(*schemas.TREND_COLUMNS), path, "duration")
 
 
+def write_snapshot_whole(snapshot: DataFrame, path: str) -> None:
+    """Replace the whole snapshot (every duration) with a staged result."""
+    (_clustered(snapshot.select(*schemas.TREND_COLUMNS), "duration").write.mode("overwrite")
+     .partitionBy("duration").parquet(path))
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, schemas.TRENDS).select(*schemas.TREND_COLUMNS)
 
