@@ -88,8 +88,10 @@ def kpi_series(rows: DataFrame, duration: str, start_us: int, every: timedelta,
         F.lag("_b").over(by_doi).isNull() | (F.col("_b") - F.lag("_b").over(by_doi) > m), 1).otherwise(0))
     occ = occ.withColumn("_run", F.sum("_gap").over(by_doi.rowsBetween(Window.unboundedPreceding, 0)))
     runs = occ.groupBy("doi", "_run").agg(F.min("_b").alias("s"), F.max("_b").alias("e"))
-    events = (runs.select((F.col("s") + 1).alias("k"), F.lit(1).alias("d"))
-              .unionByName(runs.select((F.col("e") + m + 1).alias("k"), F.lit(-1).alias("d"))))
+    # Events before the first tick count from the first tick on.
+    events = (runs.select(F.greatest(F.col("s") + 1, F.lit(1)).alias("k"), F.lit(1).alias("d"))
+              .unionByName(runs.select(F.greatest(F.col("e") + m + 1, F.lit(1)).alias("k"),
+                                       F.lit(-1).alias("d"))))
     deltas = events.groupBy("k").agg(F.sum("d").alias("d"))
     pubs = (tick_df.join(deltas, "k", "left").fillna(0, ["d"])
             .withColumn("pub_count", F.sum("d").over(Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)))
