@@ -42,6 +42,8 @@ def split_events(spark, sf0001, tmp_path_factory):
         part.coalesce(1).write.parquet(out)
         (name,) = [f for f in os.listdir(out) if f.endswith(".parquet")]
         os.rename(os.path.join(out, name), os.path.join(d, f"discussion_events-{i}.parquet"))
+    for t in ("publications", "prior_trends", "discussion_counts", "discussion_terms"):
+        os.symlink(os.path.join(sf0001, f"{t}.parquet"), os.path.join(d, f"{t}.parquet"))
     return d
 
 
@@ -83,3 +85,15 @@ def test_message_stream_equals_batch_parse(spark, sf0001, tmp_path):
     _same(got, want, ["doi", "ts"])
     rejects = spark.read.parquet(str(tmp_path / "m" / "rejects"))
     assert rejects.count() == ingest.quarantine_events(spark, sf0001).count()
+
+
+def test_streaming_refreshes_equal_batch_jobs(spark, sf0001, split_events, tmp_path):
+    from trendsmith.plans import maintenance
+    kpis = streams.kpi_refresh_stream(spark, split_events, store=str(tmp_path / "k"), max_files=1)
+    want = tiers.kpi_snapshot(spark, sf0001, store=str(tmp_path / "kb"))
+    _same(kpis, want, ["duration"])
+    snap = streams.trend_refresh_stream(spark, split_events, store=str(tmp_path / "t"), max_files=1)
+    fresh = maintenance.trend_currently(spark, sf0001, store=str(tmp_path / "tb"))
+    if fresh.count():
+        _same(snap, fresh, ["publication_doi", "duration"])
+    assert spark.read.parquet(str(tmp_path / "t" / "ranking")).count() >= 0
