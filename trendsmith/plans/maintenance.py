@@ -12,9 +12,9 @@ from trendsmith import schemas
 from trendsmith.config import DEFAULT_AS_OF, HORIZON_NAMES, epoch_micros, horizon, micros
 from trendsmith.functions.timefn import to_col
 from trendsmith.operators.rollup import tier_between
-from trendsmith.operators.trends import trend_table
-from trendsmith.plans.common import TimeLike, job, points
 from trendsmith.operators.topics import top_entities
+from trendsmith.operators.trends import trend_table
+from trendsmith.plans.common import TimeLike, all_horizon_rows, job, points
 from trendsmith.plans.ranking import DEFAULT_TOPIC, entity_table, ranked_snapshot, topic_filtered
 from trendsmith.plans.trends import trend_rows
 from trendsmith.session import new_run_dir
@@ -40,7 +40,7 @@ def refresh_horizon(spark: SparkSession, data_dir: str, name: str, as_of: TimeLi
     result keeps the old rows of the horizon.
     """
     rows = stage(trend_rows(spark, data_dir, name, as_of))
-    if replace_snapshot(rows, snapshot_path, name):
+    if replace_snapshot(rows, snapshot_path, name, staged=True):
         append_history(rows, history_path, to_col(as_of))
     return rows
 
@@ -119,9 +119,11 @@ def trend_refresh_cycle(spark: SparkSession, data_dir: str, as_of: TimeLike = DE
     """
     store = store or new_run_dir(spark, "trend_refresh_cycle")
     path = _init_snapshot(spark, data_dir, store)
-    fresh = {name: stage(trend_rows(spark, data_dir, name, as_of)) for name in HORIZON_NAMES}
+    t = to_col(as_of)
+    rows = all_horizon_rows(spark, data_dir, t)
+    fresh = {name: stage(trend_table(rows[name], horizon(name), t)) for name in HORIZON_NAMES}
     for name, rows in fresh.items():
-        if replace_snapshot(rows, path, name):
+        if replace_snapshot(rows, path, name, staged=True):
             append_history(rows, f"{store}/history", to_col(as_of))
     snapshot = read_snapshot(spark, path)
     pubs = read_table(spark, data_dir, "publications")

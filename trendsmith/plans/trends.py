@@ -19,7 +19,7 @@ from trendsmith.operators.series import latest_windows as latest
 from trendsmith.operators.series import running_total
 from trendsmith.operators.theil_sen import ARRAY_LIMIT, sens_slopes
 from trendsmith.operators.trends import trend_table
-from trendsmith.plans.common import TimeLike, horizon_rows, job, lookback_points, points
+from trendsmith.plans.common import TimeLike, all_horizon_rows, horizon_rows, job, lookback_points, points
 from trendsmith.sql import RAW_POINTS_SQL, ts_sql
 
 _AS_OF_SQL = ts_sql(DEFAULT_AS_OF)
@@ -210,9 +210,12 @@ def trend_rows(spark: SparkSession, data_dir: str, name: str, as_of: TimeLike =
 def trend_leaders_all_horizons(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_AS_OF,
                                k: int = 10) -> DataFrame:
     """The top ``k`` ranks (ties kept) of every horizon from a fresh calculation."""
+    t_col = to_col(as_of)
+    rows = all_horizon_rows(spark, data_dir, t_col)
     allh = None
     for name in HORIZON_NAMES:
-        t = trend_rows(spark, data_dir, name, as_of).select(
+        hz = horizon(name)
+        t = trend_table(rows[name], hz, t_col).select(
             "duration", "publication_doi", "score", "count", "trending")
         allh = t if allh is None else allh.unionByName(t)
     ranked = rank_desc(allh, "score", ("duration",))

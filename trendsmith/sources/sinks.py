@@ -110,18 +110,22 @@ def apply_retention(spark: SparkSession, path: str, as_of: Column, keep: timedel
 
 # --- trend snapshot and history --------------------------------------------
 
-def replace_snapshot(trends: DataFrame, path: str, duration: str) -> bool:
+def replace_snapshot(trends: DataFrame, path: str, duration: str, staged: bool = False) -> bool:
     """Replace the rows of one duration in the snapshot; an empty result keeps the old rows.
 
-    Returns True if the partition was replaced.
+    ``trends`` is staged first unless ``staged`` says it already is. Returns
+    True if the partition was replaced.
     """
-    staged = stage(trends.select(*schemas.TREND_COLUMNS))
-    if staged.isEmpty():
+    rows = trends.select(*schemas.TREND_COLUMNS)
+    if not staged:
+        rows = stage(rows)
+    check = rows.agg(F.count(F.lit(1)).alias("n"),
+                     F.count(F.when(F.col("duration") != F.lit(duration), 1)).alias("other")).first()
+    if check["n"] == 0:
         return False
-    bad = staged.filter(F.col("duration") != F.lit(duration))
-    if not bad.isEmpty():
+    if check["other"]:
         raise ValueError(f"rows of another duration in the {duration!r} result")
-    _dynamic_overwrite(staged, path, "duration")
+    _dynamic_overwrite(rows, path, "duration")
     return True
 
 
