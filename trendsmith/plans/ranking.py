@@ -300,3 +300,19 @@ SELECT w.publication_doi, p.title, p.year, score_currently, score_today, score_w
        score_year, rank_currently, rank_today, rank_week, rank_month, rank_year
 FROM w LEFT JOIN publications p ON p.doi = w.publication_doi
 """
+
+TOPIC_RANKING_MULTI_SQL = f"""
+SELECT t.topic, g.* FROM ({GLOBAL_RANKING_SQL}) g
+JOIN (SELECT DISTINCT te.publication_doi, v.topic
+      FROM ({TOP_ENTITIES_SQL}) te, (VALUES ('COVID-19'), ('Influenza'), ('Genome')) v(topic)
+      WHERE contains(te.value, v.topic)) t ON t.publication_doi = g.publication_doi
+"""
+
+DIGEST_LINES_SQL = f"""
+SELECT trending_ranking,
+       CAST(trending_ranking AS VARCHAR) || '. ' || coalesce(string_split(name, ' ')[-1], '') || ' et al. '
+       || coalesce(CASE WHEN length(title) <= 40 THEN title
+            ELSE array_to_string(list_slice(string_split(substring(title, 1, 41), ' '), 1,
+                 len(string_split(substring(title, 1, 41), ' ')) - 1), ' ') || ' (...)' END, '') AS line
+FROM ({TOP_DISTINCT_RANKS_SQL})
+"""

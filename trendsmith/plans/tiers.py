@@ -202,3 +202,51 @@ SELECT doi, make_timestamptz((epoch_us(ts) // 3600000000 + 1) * 3600000000) AS t
        avg(bot_rating) AS bot_rating
 FROM raw GROUP BY doi, epoch_us(ts) // 3600000000
 """
+
+
+def _tier_sql(src: str, every_us: int) -> str:
+    return (f"SELECT doi, make_timestamptz((epoch_us(ts) // {every_us} + 1) * {every_us}) AS ts, "
+            "sum(score) AS score, CAST(sum(followers) AS BIGINT) AS followers, "
+            "CAST(sum(count) AS BIGINT) AS count, avg(sentiment_raw) AS sentiment_raw, "
+            "avg(contains_abstract_raw) AS contains_abstract_raw, avg(questions) AS questions, "
+            "avg(exclamations) AS exclamations, avg(length) AS length, avg(bot_rating) AS bot_rating "
+            f"FROM {src} GROUP BY doi, epoch_us(ts) // {every_us}")
+
+
+# The tier cascade as common table expressions: raw -> today -> week -> month -> year -> history.
+_CASCADE_CTES = ", ".join(
+    [f"currently AS ({RAW_POINTS_SQL})"]
+    + [f"{name} AS ({_tier_sql(prev, micros(every))})" for name, prev, every in CASCADE])
+
+ROLLUP_CASCADE_SQL = f"""
+WITH {_CASCADE_CTES}
+""" + " UNION ALL ".join(f"SELECT '{name}' AS tier, * FROM {name}" for name, _, _ in CASCADE)
+
+
+def _in_lookback_sql(name: str) -> str:
+    secs = int(HORIZONS[name].lookback.total_seconds())
+    return f"ts >= {_A} - to_seconds({secs}) AND ts < {_A}"
+
+
+KPI_SNAPSHOT_SQL = f"""
+WITH {_CASCADE_CTES}
+""" + " UNION ALL ".join(
+    f"SELECT '{h}' AS duration, {_A} AS ts, sum(score) AS score, CAST(sum(followers) AS BIGINT) AS followers, "
+    f"CAST(sum(count) AS BIGINT) AS count, avg(sentiment_raw) AS sentiment_raw, "
+    f"avg(contains_abstract_raw) AS contains_abstract_raw, avg(questions) AS questions, "
+    f"avg(exclamations) AS exclamations, avg(length) AS length, avg(bot_rating) AS bot_rating, "
+    f"count(DISTINCT doi) AS pub_count FROM {h} WHERE {_in_lookback_sql(h)} HAVING count(*) > 0"
+    for h in HORIZON_NAMES)
+
+ELIGIBLE_KEY_COUNTS_SQL = f"""
+WITH {_CASCADE_CTES}
+""" + " UNION ALL ".join(
+    f"SELECT '{h}' AS duration, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS pubs, "
+    f"CAST(count(*) FILTER (WHERE n > {HORIZONS[h].min_count}) AS BIGINT) AS eligible "
+    f"FROM (SELECT doi, count(*) AS n FROM {h} WHERE {_in_lookback_sql(h)} GROUP BY doi)"
+    for h in HORIZON_NAMES)
+
+ROLLUP_LATE_WINDOWS_SQL = f"""
+WITH raw AS ({RAW_POINTS_SQL})
+{_tier_sql(f"(SELECT * FROM raw WHERE ts >= {_A} - INTERVAL 4 MINUTE AND ts < {_A})", 120_000_000)}
+"""

@@ -295,3 +295,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY doi ORDER BY b DESC) AS rn FROM
 SELECT doi, make_timestamptz((b + 1) * 3600000000) AS ts, score,
        CAST(row_number() OVER (PARTITION BY doi ORDER BY b) AS INTEGER) AS position
 FROM r WHERE rn <= 60"""
+
+SERIES_EMA_SQL = f"""
+SELECT doi, avg(v) AS ema FROM (SELECT doi, unnest(series) AS v FROM ({DENSE_SERIES_SQL})) GROUP BY doi"""
+
+EFFICIENCY_RATIO_SQL = f"""
+WITH u AS (SELECT doi, unnest(series) AS v, unnest(range(60)) AS i FROM ({DENSE_SERIES_SQL})),
+d AS (SELECT doi, i, v, v - lag(v) OVER (PARTITION BY doi ORDER BY i) AS dv FROM u)
+SELECT doi, CASE WHEN sum(abs(dv)) = 0 THEN 0.0::DOUBLE
+                 ELSE abs(max(v) FILTER (WHERE i = 59) - max(v) FILTER (WHERE i = 0)) / sum(abs(dv)) END AS ker
+FROM d GROUP BY doi"""
+
+KAMA_SQL = f"""
+SELECT k.doi, s.series[59] + pow(k.ker * (2.0::DOUBLE / 3 - 2.0::DOUBLE / 31) + 2.0::DOUBLE / 31, 2)
+       * (s.series[60] - s.series[59]) AS kama
+FROM ({EFFICIENCY_RATIO_SQL}) k JOIN ({DENSE_SERIES_SQL}) s ON s.doi = k.doi"""
