@@ -20,8 +20,8 @@ def spark(tmp_path_factory):
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true"))
     s = builder.getOrCreate()
-    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None) and s.conf.get("spark.checkpoint.dir", None) is None:
-        s.conf.set("spark.checkpoint.dir", ckpt)
+    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
+        s.sparkContext.setCheckpointDir(ckpt)
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

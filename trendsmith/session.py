@@ -30,16 +30,25 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``)."""
+    """The shared checkpoint folder of the cluster.
+
+    Taken from ``spark.checkpoint.dir``, else from a checkpoint folder already
+    set on the context. A local session with neither gets a fresh temporary
+    folder; any other session must name a shared folder.
+    """
+    sc = spark.sparkContext
     root = _get_conf(spark, "spark.checkpoint.dir")
     if root is None:
+        current = sc.getCheckpointDir()
+        if current is not None:
+            return current.rstrip("/")
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder; "
                                "jobs cut lineage and stage tables there")
-        root = tempfile.mkdtemp(prefix="trendsmith-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="trendsmith-ckpt-"))
+        return sc.getCheckpointDir().rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
