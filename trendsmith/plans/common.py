@@ -7,7 +7,6 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendsmith.config import DEFAULT_AS_OF, Horizon, horizon
 from trendsmith.functions.timefn import minus, to_col
@@ -47,24 +46,3 @@ def horizon_rows(spark: SparkSession, data_dir: str, hz: Horizon, as_of: Column,
     start = minus(as_of, hz.lookback) if start is None else start
     return tier_between(points(spark, data_dir), hz.name, start, as_of)
 
-
-def all_horizon_rows(spark: SparkSession, data_dir: str, as_of: Column) -> dict[str, DataFrame]:
-    """The lookback rows of every horizon, with the tier cascade built once.
-
-    The cascade runs over the raw range that the longest horizon needs; each
-    tier is checkpointed as it is built, so every horizon (and every action
-    on it) reads the materialized tier instead of rebuilding the chain.
-    """
-    from trendsmith.config import CASCADE, HORIZONS
-    from trendsmith.operators.rollup import downsample, raw_margin
-
-    longest = max(h.lookback for h in HORIZONS.values())
-    start = minus(as_of, longest + raw_margin("history"))
-    raw = points(spark, data_dir).filter((F.col("ts") >= start) & (F.col("ts") < as_of)).checkpoint()
-    tiers = {"currently": raw}
-    rows = raw
-    for name, _, every in CASCADE:
-        rows = downsample(rows, every).checkpoint()
-        tiers[name] = rows
-    return {name: tiers[name].filter((F.col("ts") >= minus(as_of, hz.lookback)) & (F.col("ts") < as_of))
-            for name, hz in HORIZONS.items()}

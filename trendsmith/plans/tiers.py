@@ -14,7 +14,7 @@ from trendsmith.config import (CASCADE, DEFAULT_AS_OF, HORIZON_NAMES, HORIZONS,
 from trendsmith.functions.timefn import minus, to_col
 from trendsmith.operators import kpis as K
 from trendsmith.operators import rollup as R
-from trendsmith.plans.common import TimeLike, all_horizon_rows, horizon_rows, job, points
+from trendsmith.plans.common import TimeLike, horizon_rows, job, points
 from trendsmith.session import new_run_dir
 from trendsmith.sources.sinks import append_rows, apply_retention, read_tier, upsert_tier, write_tier
 from trendsmith.sql import RAW_POINTS_SQL, ts_sql
@@ -70,10 +70,10 @@ def rollup_late_windows(spark: SparkSession, data_dir: str, as_of: TimeLike = DE
 
 def _kpi_rows(spark, data_dir, as_of):
     t = to_col(as_of)
-    rows = all_horizon_rows(spark, data_dir, t)
     out = None
     for name in HORIZON_NAMES:
-        row = K.kpi_row(rows[name], name, t)
+        # Each horizon reads only the raw range its own tier needs.
+        row = K.kpi_row(horizon_rows(spark, data_dir, HORIZONS[name], t), name, t)
         out = row if out is None else out.unionByName(row)
     return out
 
@@ -122,11 +122,10 @@ def publication_count_approx(spark: SparkSession, data_dir: str, as_of: TimeLike
 def eligible_key_counts(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_AS_OF) -> DataFrame:
     """Per horizon: rows in the lookback, distinct publications and publications eligible for trends."""
     t = to_col(as_of)
-    all_rows = all_horizon_rows(spark, data_dir, t)
     out = None
     for name in HORIZON_NAMES:
         hz = HORIZONS[name]
-        rows = all_rows[name]
+        rows = horizon_rows(spark, data_dir, hz, t)
         per_key = rows.groupBy("doi").agg(F.count(F.lit(1)).alias("n"))
         row = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
                           F.count(F.lit(1)).cast("long").alias("pubs"),
