@@ -1,7 +1,6 @@
 """Rank paths agree; digest lengths and publishable boundaries."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from trendsmith.operators import digest as D
 from trendsmith.operators.ranking import rank_desc, score_ranks

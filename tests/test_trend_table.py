@@ -6,7 +6,6 @@ definition.
 """
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests.compare import duck

@@ -51,10 +51,6 @@ def bucket(ts: Column, every: timedelta) -> Column:
     return bucket_of_micros(F.unix_micros(ts), every)
 
 
-def bucket_start(b: Column, every: timedelta) -> Column:
-    return F.timestamp_micros(b * F.lit(micros(every)))
-
-
 def bucket_end(b: Column, every: timedelta) -> Column:
     """End time of window number ``b``: the stamp of a rolled-up row."""
     return F.timestamp_micros((b + F.lit(1)) * F.lit(micros(every)))

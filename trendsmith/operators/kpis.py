@@ -12,23 +12,29 @@ from trendsmith import schemas
 from trendsmith.config import micros
 
 
-def kpi_aggregates() -> list[Column]:
-    """The nine KPI aggregates: three sums and six unweighted means."""
-    aggs = [F.sum("score").cast("double").alias("score"),
-            F.sum("followers").cast("long").alias("followers"),
-            F.sum("count").cast("long").alias("count")]
-    return aggs + [F.avg(F.col(c).cast("double")).alias(c) for c in schemas.MEAN_FIELDS]
+def kpi_aggregates() -> dict[str, Column]:
+    """The KPI aggregates by name: three sums, six unweighted means and the distinct publications."""
+    aggs = {"score": F.sum("score").cast("double"),
+            "followers": F.sum("followers").cast("long"),
+            "count": F.sum("count").cast("long")}
+    aggs.update({c: F.avg(F.col(c).cast("double")) for c in schemas.MEAN_FIELDS})
+    aggs["pub_count"] = F.count_distinct("doi")
+    return aggs
 
 
 def summarize(rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
-    """One ungrouped aggregation of named aggregate columns (a reusable KPI shape)."""
-    return rows.agg(*[c.alias(n) for n, c in aggregates.items()])
+    """One ungrouped aggregation of named aggregate columns, plus the row count ``_n``.
+
+    The aggregates are a parameter, so a KPI set can be extended or swapped
+    (for example for count-weighted means) without a new job.
+    """
+    return rows.agg(F.count(F.lit(1)).alias("_n"), *[c.alias(n) for n, c in aggregates.items()])
 
 
-def kpi_row(rows: DataFrame, duration: str, as_of: Column) -> DataFrame:
+def kpi_row(rows: DataFrame, duration: str, as_of: Column,
+            aggregates: dict[str, Column] | None = None) -> DataFrame:
     """KPIs of one horizon over rows already cut to its lookback; no row if empty."""
-    out = rows.agg(F.count(F.lit(1)).alias("_n"), *kpi_aggregates(),
-                   F.count_distinct("doi").alias("pub_count"))
+    out = summarize(rows, aggregates or kpi_aggregates())
     return (out.filter(F.col("_n") > 0)
             .select(F.lit(duration).alias("duration"), as_of.alias("ts"), *schemas.KPI_COLUMNS[2:]))
 

@@ -15,8 +15,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendsmith.config import SERIES_LENGTH, micros
-from trendsmith.functions.timefn import age_seconds, bucket, bucket_of_micros, in_lookback
+from trendsmith.config import SERIES_LENGTH
+from trendsmith.functions.timefn import age_seconds, bucket, bucket_end, bucket_of_micros, in_lookback
 
 # Point fields whose plain mean is reported, and the name of the mean.
 MEANS = (
@@ -40,7 +40,6 @@ def key_stats(points: DataFrame, as_of: Column, lookback: timedelta, gravity: fl
     if ``series``, the ``n`` window sums of score, oldest first.
     """
     window = lookback / n
-    w = micros(window)
     pts = points.filter(in_lookback(F.col("ts"), as_of, lookback))
     age = age_seconds(F.col("ts"), as_of)
     ratio = F.try_divide(F.col("score"), F.col("count"))
@@ -96,7 +95,6 @@ def decayed_score(points: DataFrame, as_of: Column, gravity: float) -> Column:
 
 def window_sums(points: DataFrame, every: timedelta, keys: tuple[str, ...] = ("doi",)) -> DataFrame:
     """Score sums per key and epoch-aligned window; ts = window end; no empty windows."""
-    w = micros(every)
     b = bucket(F.col("ts"), every)
     return (points.groupBy(*keys, b.alias("_b")).agg(F.sum("score").alias("score"))
-            .select(*keys, F.timestamp_micros((F.col("_b") + 1) * F.lit(w)).alias("ts"), "score"))
+            .select(*keys, bucket_end(F.col("_b"), every).alias("ts"), "score"))

@@ -18,18 +18,17 @@ from pyspark.sql import functions as F
 
 from trendsmith import schemas
 from trendsmith.config import CASCADE, micros
-from trendsmith.functions.timefn import bucket, bucket_of_micros, minus
+from trendsmith.functions.timefn import bucket, bucket_end, minus
 
 
 def downsample(rows: DataFrame, every: timedelta, keys: tuple[str, ...] = ("doi",)) -> DataFrame:
     """One row per key and non-empty window of length ``every``; ts = window end."""
-    w = micros(every)
     aggs = [F.sum("score").cast("double").alias("score"),
             F.sum("followers").cast("long").alias("followers"),
             F.sum("count").cast("long").alias("count")]
     aggs += [F.avg(F.col(c).cast("double")).alias(c) for c in schemas.MEAN_FIELDS]
     out = rows.groupBy(*keys, bucket(F.col("ts"), every).alias("_b")).agg(*aggs)
-    return out.select(*keys, F.timestamp_micros((F.col("_b") + 1) * F.lit(w)).alias("ts"),
+    return out.select(*keys, bucket_end(F.col("_b"), every).alias("ts"),
                       *schemas.TIER_COLUMNS[2:])
 
 
@@ -92,6 +91,3 @@ def recent_windows(raw: DataFrame, as_of_us: int, every: timedelta) -> DataFrame
                      & (F.col("ts") < F.timestamp_micros(F.lit(hi))))
     return downsample(src, every)
 
-
-__all__ = ["downsample", "build_tier", "tier_between", "recent_windows", "late_window_range",
-           "bucket_of_micros"]

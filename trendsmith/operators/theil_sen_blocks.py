@@ -60,10 +60,6 @@ def _group_slopes_fn():
 group_slopes = _group_slopes_fn()
 
 
-def _pair_count(n: int) -> int:
-    return n * (n - 1) // 2
-
-
 def _positions(pts: DataFrame, keys: tuple[str, ...], order: str) -> DataFrame:
     """Number the rows of each key 0..n-1 by ``order`` without a per-key task."""
     parts = int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,6 +14,7 @@ from trendsmith import schemas
 from trendsmith.config import Horizon
 from trendsmith.functions import series as S
 from trendsmith.functions.timefn import in_lookback
+from trendsmith.operators.lookback import filter_keys
 from trendsmith.operators.metrics import key_stats
 from trendsmith.operators.theil_sen import ARRAY_LIMIT, sens_slopes
 
@@ -41,7 +42,7 @@ def trend_table(points: DataFrame, hz: Horizon, as_of: Column, keys: tuple[str,
     mc = hz.min_count if min_count is None else min_count
     stats = key_stats(points, as_of, hz.lookback, hz.gravity, mc, keys=keys).checkpoint()
     in_range = points.filter(in_lookback(F.col("ts"), as_of, hz.lookback))
-    eligible_pts = in_range.join(stats.select(*keys), list(keys), "left_semi")
+    eligible_pts = filter_keys(in_range, stats, keys)
     slopes = sens_slopes(eligible_pts, stats.select(*keys, "n_points"), keys, array_limit=array_limit)
     table = series_indicators(stats).join(slopes, list(keys), "left")
     extra = [k for k in keys if k != "doi"]

@@ -26,15 +26,6 @@ def downsample(spark: SparkSession, data_dir: str, every: timedelta = timedelta(
     return R.downsample(points(spark, data_dir), every)
 
 
-def cascade_tiers(raw: DataFrame) -> dict[str, DataFrame]:
-    """Every tier of the cascade as a lazy plan, each built from the one below."""
-    tiers, rows = {}, raw
-    for name, _, every in CASCADE:
-        rows = R.downsample(rows, every)
-        tiers[name] = rows
-    return tiers
-
-
 @job
 def rollup_cascade(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Roll the raw points up through all five coarser tiers.
@@ -60,10 +51,7 @@ def rollup_late_windows(spark: SparkSession, data_dir: str, as_of: TimeLike = DE
     """Recompute only the last two closed windows before ``as_of`` and replace them in the tier."""
     store = store or new_run_dir(spark, "rollup_late_windows")
     lo, hi = R.late_window_range(epoch_micros(as_of), every)
-    raw = points(spark, data_dir).filter((F.col("ts") >= F.timestamp_micros(F.lit(lo)))
-                                         & (F.col("ts") < F.timestamp_micros(F.lit(hi))))
-    rows = R.downsample(raw, every)
-    upsert_tier(rows, f"{store}/tier")
+    upsert_tier(R.recent_windows(points(spark, data_dir), epoch_micros(as_of), every), f"{store}/tier")
     return read_tier(spark, f"{store}/tier").filter(
         (F.col("ts") > F.timestamp_micros(F.lit(lo))) & (F.col("ts") <= F.timestamp_micros(F.lit(hi))))
 

@@ -14,11 +14,11 @@ from trendsmith.functions.timefn import bucket, minus, to_col
 from trendsmith.operators import ingest as I
 from trendsmith.operators import kpis as K
 from trendsmith.operators.rollup import as_tier_rows, downsample
-from trendsmith.operators.topics import top_entities, topic_filtered_rows
+from trendsmith.operators.topics import topic_filtered_rows
 from trendsmith.operators.trends import trend_table
 from trendsmith.session import configure
 from trendsmith.sources import sinks
-from trendsmith.sources.raw_tier import RAW_SCHEMA, merge_points, points_with_offset, read_raw
+from trendsmith.sources.raw_tier import merge_points, points_with_offset, read_raw
 from trendsmith.streaming.store import StreamStore
 
 TIER_PREVIOUS = {name: prev for name, prev, _ in CASCADE}
