@@ -41,3 +41,23 @@ def test_refresh_cycle_is_idempotent(spark, sf0001, tmp_path):
     assert first == second
     history = spark.read.parquet(f"{store}/history")
     assert history.groupBy("publication_doi", "duration", "computed_at").count().filter("count > 1").count() == 0
+
+
+def test_rank_changes_match_pandas(spark, sf001):
+    from trendsmith.sources.tables import read_table
+    got = {r["publication_doi"]: r for r in maintenance.trend_rank_changes(spark, sf001).collect()}
+    old = read_table(spark, sf001, "prior_trends").filter("duration = 'month'").toPandas()
+    new = trend_rows(spark, sf001, "month").toPandas()
+    old["rk"] = old["score"].rank(method="min", ascending=False).astype(int)
+    new["rk"] = new["score"].rank(method="min", ascending=False).astype(int)
+    keys = set(old["publication_doi"]) | set(new["publication_doi"])
+    assert set(got) == keys
+    o = dict(zip(old["publication_doi"], old["rk"]))
+    n = dict(zip(new["publication_doi"], new["rk"]))
+    for k in keys:
+        assert got[k]["old_rank"] == o.get(k)
+        assert got[k]["new_rank"] == n.get(k)
+        if k in o and k in n:
+            assert got[k]["rank_change"] == o[k] - n[k]
+        else:
+            assert got[k]["rank_change"] is None

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trendsmith import schemas
 from trendsmith.config import DEFAULT_AS_OF, HORIZON_NAMES, epoch_micros, horizon, micros
 from trendsmith.functions.timefn import to_col
+from trendsmith.operators.ranking import rank_desc
 from trendsmith.operators.rollup import tier_between
 from trendsmith.operators.topics import top_entities
 from trendsmith.operators.trends import trend_table
@@ -159,3 +160,22 @@ def trend_backfill(spark: SparkSession, data_dir: str, name: str = "month",
     store = store or new_run_dir(spark, "trend_backfill")
     append_history(out, f"{store}/history")
     return out
+
+
+@job
+def trend_rank_changes(spark: SparkSession, data_dir: str, name: str = "month",
+                       as_of: TimeLike = DEFAULT_AS_OF) -> DataFrame:
+    """How each publication's rank in one horizon moved between the stored snapshot and now.
+
+    Both rankings give ties a shared rank (1, 1, 3). A publication present on
+    only one side has a null rank on the other side and a null change;
+    ``rank_change`` is positive when the publication climbed.
+    """
+    old = read_table(spark, data_dir, "prior_trends").filter(F.col("duration") == F.lit(name))
+    old = rank_desc(old.select("publication_doi", "score"), "score").select(
+        "publication_doi", F.col("score").alias("old_score"), F.col("rank").alias("old_rank"))
+    new = rank_desc(trend_rows(spark, data_dir, name, as_of).select("publication_doi", "score"), "score").select(
+        "publication_doi", F.col("score").alias("new_score"), F.col("rank").alias("new_rank"))
+    both = old.join(new, "publication_doi", "full")
+    return both.select("publication_doi", F.lit(name).alias("duration"), "old_rank", "new_rank",
+                       (F.col("old_rank") - F.col("new_rank")).alias("rank_change"), "old_score", "new_score")
