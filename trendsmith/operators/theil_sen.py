@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from trendsmith.operators.theil_sen_blocks import large_slopes
+from trendsmith.operators.theil_sen_blocks import large_slopes, sampled_slopes, samples_for
 
 # Largest series solved inside one task: 2,048 points are 2.1 M pair slopes.
 ARRAY_LIMIT = 2048
@@ -63,8 +63,10 @@ def sens_slopes(points: DataFrame, sizes: DataFrame, keys: tuple[str, ...] = ("d
 
     ``points`` must hold exactly the rows of those keys that the slope is
     over. Returns keys and ``out``. Exact, unless ``tolerance`` allows the
-    long series a bounded rank error. ``sizes`` is read more than once, so
-    callers pass a checkpointed table.
+    long series a rank error: they then take the median of uniformly sampled
+    pair slopes, sized so that the error bound holds by eight standard
+    deviations. ``sizes`` is read more than once, so callers pass a
+    checkpointed table.
     """
     pts = points.join(sizes.select(*keys, "n_points"), list(keys), "inner")
     small = ordered_values(pts.filter(F.col("n_points") <= array_limit), keys, order, value)
@@ -72,6 +74,9 @@ def sens_slopes(points: DataFrame, sizes: DataFrame, keys: tuple[str, ...] = ("d
     big_keys = sizes.filter(F.col("n_points") > array_limit)
     if big_keys.isEmpty():
         return small
-    big = large_slopes(pts.filter(F.col("n_points") > array_limit), big_keys, keys, order, value,
-                       out, block=array_limit, tolerance=tolerance)
+    long_pts = pts.filter(F.col("n_points") > array_limit)
+    if tolerance is None:
+        big = large_slopes(long_pts, big_keys, keys, order, value, out, block=array_limit)
+    else:
+        big = sampled_slopes(long_pts, big_keys, keys, order, value, out, samples_for(tolerance))
     return small.unionByName(big)

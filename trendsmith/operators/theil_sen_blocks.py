@@ -20,10 +20,14 @@ The median is found by selection on ranks:
 Steps 1-2 repeat inside a shrinking bracket until step 3 applies. With
 ``tolerance`` set, a candidate whose rank error is within tolerance * N ends
 the search early (an approximate median with a guaranteed rank bound).
+
+``sampled_slopes`` is the cheap approximate alternative for very long series:
+the median of uniformly sampled pair slopes, linear in the points.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -265,3 +269,34 @@ def large_slopes(pts: DataFrame, sizes: DataFrame, keys: tuple[str, ...], order:
     else:
         raise RuntimeError("Theil-Sen selection did not converge")
     return done.groupBy(*keys).agg(F.avg("value").alias(out))
+
+
+def samples_for(tolerance: float, sigmas: float = 8.0) -> int:
+    """Pair samples whose median has a rank error below ``tolerance`` (as a share of
+    all pairs) by ``sigmas`` standard deviations: the sample median's rank has
+    a standard deviation of about 0.5 / sqrt(samples) of the pairs."""
+    return int(math.ceil((sigmas * 0.5 / tolerance) ** 2))
+
+
+def sampled_slopes(pts: DataFrame, sizes: DataFrame, keys: tuple[str, ...], order: str, value: str,
+                   out: str, samples: int) -> DataFrame:
+    """Approximate Theil-Sen slopes from uniformly sampled pairs of positions.
+
+    Each key draws ``samples`` pairs (i < j) from a hash of (key, draw), so a
+    rerun draws the same pairs; the pairs are joined to the positioned values
+    and the median of their slopes is exact over the sample. The work is
+    linear in the points plus the samples, and the median's group is bounded
+    by ``samples``.
+    """
+    pos = _positions(pts, keys, order).select(*keys, "pos", F.col(value).alias("_y"))
+    draws = sizes.select(*keys, "n_points",
+                         F.explode(F.sequence(F.lit(1), F.lit(samples))).alias("_k"))
+    a = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.col("_k"), F.lit(1)), F.col("n_points"))
+    b = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.col("_k"), F.lit(2)), F.col("n_points"))
+    pairs = (draws.select(*keys, F.least(a, b).alias("i"), F.greatest(a, b).alias("j"))
+             .filter(F.col("i") < F.col("j")))
+    left = pos.select(*keys, F.col("pos").alias("i"), F.col("_y").alias("yi"))
+    right = pos.select(*keys, F.col("pos").alias("j"), F.col("_y").alias("yj"))
+    slopes = (pairs.join(left, [*keys, "i"]).join(right, [*keys, "j"])
+              .select(*keys, ((F.col("yj") - F.col("yi")) / (F.col("j") - F.col("i"))).alias("_s")))
+    return slopes.groupBy(*keys).agg(F.median("_s").alias(out))

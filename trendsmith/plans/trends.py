@@ -170,12 +170,13 @@ def sens_slope(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_AS_
 @job
 def sens_slope_approx(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_AS_OF,
                       lookback: timedelta = horizon("year").lookback, min_count: int = 30,
-                      tolerance: float = 0.005, array_limit: int = ARRAY_LIMIT) -> DataFrame:
-    """Theil-Sen slopes with a bounded rank error (``tolerance`` x pairs) for long series.
+                      tolerance: float = 0.01, array_limit: int = ARRAY_LIMIT) -> DataFrame:
+    """Theil-Sen slopes with a rank error within ``tolerance`` x pairs for long series.
 
-    Short series are solved exactly; long ones stop as soon as a threshold's
-    rank error is within tolerance, which usually takes one sampling and one
-    counting pass.
+    Series that fit the exact in-task solver are solved exactly; longer ones
+    take the median of uniformly sampled pair slopes, with enough samples for
+    the bound to hold by eight standard deviations. The cost is linear in the
+    points instead of quadratic.
     """
     rows = lookback_points(spark, data_dir, as_of, lookback)
     sizes = eligible(rows, min_count).checkpoint()
