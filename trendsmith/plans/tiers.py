@@ -163,8 +163,8 @@ def retention_sweep(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAUL
     for name in TIER_ORDER:
         kept, removed = apply_retention(spark, f"{store}/{name}", t, RETENTION[name])
         row = spark.range(1).select(F.lit(name).alias("tier"),
-                                    F.lit(kept.count()).cast("long").alias("points_kept"),
-                                    F.lit(removed.count()).cast("long").alias("points_removed"))
+                                    F.lit(kept).cast("long").alias("points_kept"),
+                                    F.lit(removed).cast("long").alias("points_removed"))
         out = row if out is None else out.unionByName(row)
     return out
 

@@ -92,20 +92,21 @@ def read_tier(spark: SparkSession, path: str, schema=schemas.TIER) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, path: str, as_of: Column, keep: timedelta | None,
-                    schema=schemas.TIER) -> tuple[DataFrame, DataFrame]:
+                    schema=schemas.TIER) -> tuple[int, int]:
     """Remove rows with ts < as_of - keep from a stored tier; empty dates disappear.
 
-    Returns (kept, removed) as staged DataFrames. ``keep=None`` keeps everything.
+    Returns the numbers of rows kept and removed. ``keep=None`` keeps everything.
     """
     rows = read_tier(spark, path, schema)
+    total = rows.count()
     if keep is None:
-        return rows, rows.limit(0)
+        return total, 0
     cutoff = minus(as_of, keep)
-    removed = stage(rows.filter(F.col("ts") < cutoff))
     kept = stage(rows.filter(F.col("ts") >= cutoff))
+    n_kept = kept.count()
     # Whole-table overwrite from the staged copy: dates with no kept rows vanish.
     _clustered(with_date(kept), "date").write.mode("overwrite").partitionBy("date").parquet(path)
-    return kept, removed
+    return n_kept, total - n_kept
 
 
 # --- trend snapshot and history --------------------------------------------
