@@ -38,6 +38,7 @@ def test_message_reasons_and_types(spark):
         (10, "", "bad_json"),
         (11, "[1, 2]", "bad_json"),
         (12, _msg(doi=None), "missing_field"),
+        (13, _msg(followers=690.0), None),                   # a whole number written as a float
     ]
     msgs = spark.createDataFrame([(o, None, None, p) for o, p, _ in cases], schemas.EVENT_MESSAGES)
     msgs = msgs.withColumn("received_at", F.current_timestamp())
@@ -47,6 +48,7 @@ def test_message_reasons_and_types(spark):
     assert parsed[2]["score"] == 7.25
     assert parsed[3]["contains_abstract_raw"] == 0.0
     assert parsed[1]["ts"] == parsed[4]["ts"]
+    assert parsed[13]["followers"] == 690
     quarantined = {r["topic_offset"] for r in I.quarantined_messages(I.parse_messages(msgs)).collect()}
     valid = {r["topic_offset"] for r in I.message_events(I.parse_messages(msgs)).collect()}
     assert quarantined.isdisjoint(valid) and quarantined | valid == {c[0] for c in cases}

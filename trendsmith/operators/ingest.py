@@ -112,8 +112,8 @@ def raw_points(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Raw topic messages (JSON text)
 
-# Number-only processed fields, read as JSON numbers. followers, length and the
-# two mark counts must be integers; bot_rating any number.
+# Number-only processed fields, read as JSON numbers (a string holding a number
+# is the wrong kind for them). The four counts are stored as integers.
 _LONG_FIELDS = ("followers", "length", "question_mark_count", "exclamation_mark_count")
 _NUMBER_FIELDS = ("bot_rating",)
 # Fields that may also arrive as a string holding a number.
@@ -135,7 +135,7 @@ PAYLOAD_SCHEMA = _obj(
     ("obj", _obj(("data", _obj(("doi", _S))))),
     ("subj", _obj(("processed", _obj(
         *[(n, _S) for n in _NUMERIC_TEXT_FIELDS],
-        *[(n, _L) for n in _LONG_FIELDS],
+        *[(n, _D) for n in _LONG_FIELDS],
         *[(n, _D) for n in _NUMBER_FIELDS],
     )))),
 )
@@ -154,7 +154,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
     p = "_j.subj.processed"
     typed = {n: F.col(f"{p}.{n}").try_cast("double") for n in _NUMERIC_TEXT_FIELDS}
-    typed.update({n: F.col(f"{p}.{n}") for n in _LONG_FIELDS + _NUMBER_FIELDS})
+    typed.update({n: F.col(f"{p}.{n}").try_cast("long") for n in _LONG_FIELDS})
+    typed.update({n: F.col(f"{p}.{n}") for n in _NUMBER_FIELDS})
     ts = F.col("_j.timestamp").try_cast("timestamp")
     required = [ts, F.col("_j.obj.data.doi")] + [typed[n] for n in schemas.REQUIRED_PROCESSED]
     missing = F.lit(False)
