@@ -176,8 +176,9 @@ def large_slopes(pts: DataFrame, sizes: DataFrame, keys: tuple[str, ...], order:
 
     Exact unless ``tolerance`` is given, in which case the result has a rank
     error of at most ``tolerance`` times the pair count. Runs a few Spark jobs
-    (one per pass); nothing but per-key thresholds and counts reaches the
-    driver's plans, and no data is collected.
+    (one per pass). The per-key state between passes (bracket, counts,
+    candidate thresholds) stays in checkpointed DataFrames; only emptiness
+    checks return to the application, and no data is collected.
     """
     spark = pts.sparkSession
     checkpoint_root(spark)
