@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from trendsmith.session import checkpoint_root, new_run_dir
 BROADCAST_BYTES = 16 << 20
 
 # Words are runs of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 
 # Stands for a null id while rows are compared: such a row comes after all others.
 LAST_ID = (1 << 63) - 1
@@ -22,6 +24,20 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def split_words(text: Column, gap: str = SPACE) -> Column:
+    """The words of a text, with ``gap`` between them.
+
+    Splitting at the gaps is linear; extracting the words by pattern copies the
+    text for every match.
+    """
+    return F.array_remove(F.split(text, gap), "")
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` and its lambdas read it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def order_id(name: str) -> Column:
     return F.coalesce(F.col(name).cast("long"), F.lit(LAST_ID))
 

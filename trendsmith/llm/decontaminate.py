@@ -1,44 +1,45 @@
 """Benchmark decontamination: find test passages in training documents.
 
-The windows of ten words of all benchmark items form a hash set. Documents
-are scanned once against it; only those with a hash hit are looked at again,
-where the words themselves must agree. The set is broadcast after its size
-was measured, and joined by a shuffle if it is too large for that.
+The word sequences of all benchmark items form a hash set. Documents are
+scanned once against it; only those with a hash hit are looked at again, window
+by window, where the words themselves must agree. The set is broadcast after
+its size was measured, and joined by a shuffle if it is too large for that.
+
+The scan need not hash every window: ten words in a row always hold six that
+start at a multiple of five, so these are enough to miss no window.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import order_id, shown_id, sized, stored
+from trendsmith.llm.common import bind, order_id, shown_id, sized, split_words, stored
 
 WINDOW = 10
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII; letters A-Z count as a-z.
-_LOWER_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words(text: Column) -> Column:
     plain = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(plain, F.lit(_LOWER_WORD), F.lit(0))
+    return split_words(plain, _GAP)
 
 
-def _places(words: Column, length: int) -> Column:
-    """Numbers, from 0, of the words at which a window of ``length`` words starts."""
+def _windows(words: Column, length: int, step: int = 1) -> Column:
+    """Each run of ``length`` words that starts at a multiple of ``step``, as (start, window)."""
     last = F.size(words) - length
-    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.struct(i.alias("start"), F.slice(words, i + 1, F.lit(length)).alias("window")))
 
 
-def _each_window(lengths: list[int], form: Callable[[Column, Column], Column], kind: str) -> Column:
-    """``form`` of the place and the words of each window of the column words, for all ``lengths``."""
-    def of(length: int) -> Column:
-        return F.transform(_places(F.col("words"), length), lambda i: form(i, F.slice("words", i + 1, F.lit(length))))
-    return F.flatten(F.array(*map(of, lengths))) if lengths else F.array().cast(f"array<{kind}>")
+def _probe(length: int) -> tuple[int, int]:
+    """(words, step) of the runs of which every window of ``length`` words holds one whole."""
+    step = max(1, length // 2)
+    return length - step + 1, step
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -66,21 +67,25 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # At most ten rows: windows are no longer than that.
     lengths = [row["length"] for row in known.select("length").distinct().collect()]
     rows = docs.select(order_id("doc_id").alias("doc"), "text")
-    split = rows.select("doc", _words(F.col("text")).alias("words"))
-    hashes = _each_window(lengths, lambda _, window: F.xxhash64(window), "bigint")
-    suspects = sized(split.select("doc", F.explode(hashes).alias("hash"))
-                     .join(sized(known.select("hash").distinct()), "hash").select("doc").distinct())
-    again = rows.join(suspects, "doc").select("doc", _words(F.col("text")).alias("words"))
-    places = _each_window(lengths, lambda i, window: F.struct(i.alias("start"), window.alias("window")),
-                          "struct<start:int,window:array<string>>")
-    found = (again.select("doc", F.explode(places).alias("place")).select("doc", "place.*")
+    suspects = rows.select("doc").limit(0)
+    for length in lengths:
+        size, step = _probe(length)
+        probes = (known.filter(F.col("length") == length).select(F.explode(_windows(F.col("window"), size)).alias("probe"))
+                  .select(F.xxhash64("probe.window").alias("hash")).distinct())
+        runs = bind(_words(F.col("text")), lambda words, size=size, step=step: F.transform(
+            _windows(words, size, step), lambda run: F.xxhash64(run["window"])))
+        suspects = suspects.unionByName(rows.select("doc", F.explode(runs).alias("hash"))
+                                        .join(sized(probes), "hash").select("doc"))
+    again = rows.join(sized(suspects.distinct()), "doc").select("doc", _words(F.col("text")).alias("words"))
+    windows = F.flatten(F.array(*[_windows(F.col("words"), length) for length in lengths or [WINDOW]]))
+    found = (again.select("doc", F.explode(windows).alias("found")).select("doc", "found.*")
              .withColumn("hash", F.xxhash64("window")).join(sized(known), ["hash", "window"]))
     hits = found.groupBy("doc").agg(
         F.collect_set(F.struct("start", "length")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))
     hits = sized(hits.select("doc", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "items"))
-    return (rows.select("doc", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_ANY_CASE_WORD)).cast("long").alias("n_words"))
+    return (rows.select("doc", F.size(split_words(F.coalesce("text", F.lit("")), _GAP)).cast("long").alias("n_words"))
             .join(hits, "doc", "left")
             .select(shown_id("doc").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import WORD, order_id, sized, stored
+from trendsmith.llm.common import bind, order_id, sized, split_words, stored
 
 # Shorter lines carry too little to be called repeated and always stay.
 MIN_WORDS = 5
@@ -26,10 +26,6 @@ MIN_WORDS = 5
 NEAR_WORDS = 10
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
-
-
 def _text_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
@@ -48,12 +44,14 @@ def _halves(words: Column) -> Column:
 
 def _variants(words: Column) -> Column:
     """Hashes of a line with each word left out, and with a gap at each place."""
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
     n = F.size(words)
-    def around(i: Column, skip: int) -> Column:
-        return F.xxhash64(i, F.slice(hashed, F.lit(1), i - 1), F.slice(hashed, i + skip, n))
-    return F.concat(F.transform(F.sequence(F.lit(1), n), lambda i: around(i, 1)),
-                    F.transform(F.sequence(F.lit(1), n + 1), lambda i: around(i, 0)))
+    # Eight bytes stand for each word, so that the words around a place are plain ranges of bytes.
+    line = F.unhex(F.array_join(F.transform(words, lambda w: F.lpad(F.hex(F.xxhash64(w)), 16, "0")), ""))
+    def around(line: Column, i: Column, skip: int) -> Column:
+        return F.xxhash64(i, F.substring(line, F.lit(1), 8 * i - 8), F.substring(line, 8 * (i + skip) - 7, 8 * n))
+    return bind(line, lambda line: F.concat(
+        F.transform(F.sequence(F.lit(1), n), lambda i: around(line, i, 1)),
+        F.transform(F.sequence(F.lit(1), n + 1), lambda i: around(line, i, 0))))
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -73,7 +71,7 @@ def _near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     held = docs.join(sized(asked), "doc").select("doc", _text_lines(F.col("text")).alias("lines"), "asked")
     # Repeated rows of a document give its lines twice; one of each is enough.
     lines = stored(held.select("doc", "lines", F.explode("asked").alias("line"))
-                   .select(F.struct("doc", "line").alias("at"), _words(F.col("lines")[F.col("line")]).alias("words"))
+                   .select(F.struct("doc", "line").alias("at"), split_words(F.col("lines")[F.col("line")]).alias("words"))
                    .dropDuplicates(["at"]))
     variants = lines.select("at", F.explode(_variants(F.col("words"))).alias("variant"))
     groups = (variants.groupBy("variant").agg(F.min("at").alias("witness"), F.count("*").alias("n"))
@@ -84,19 +82,32 @@ def _near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
             .filter(_one_edit(F.col("words"), F.col("earlier"))).select("at").distinct())
 
 
+def _judged_lines(docs: DataFrame) -> DataFrame:
+    """Each line of enough words: its place (at), a digest of its words (same) and its halves."""
+    def line(text: Column, number: Column) -> Column:
+        return bind(split_words(text), lambda words: F.struct(
+            number.alias("line"), F.size(words).alias("n"), F.unhex(F.md5(F.array_join(words, " "))).alias("same"),
+            _halves(words).alias("halves")))
+    judged = F.filter(F.transform(_text_lines(F.col("text")), line), lambda line: line["n"] >= MIN_WORDS)
+    return (docs.select("doc", F.explode(judged).alias("found"))
+            .select(F.struct("doc", "found.line").alias("at"), "found.same", "found.halves"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Per document (doc) the numbers of the lines that repeat an earlier one; ``docs`` has doc and text."""
-    split = docs.select("doc", F.posexplode(_text_lines(F.col("text"))).alias("line", "content"))
-    words = split.select(F.struct("doc", "line").alias("at"), _words(F.col("content")).alias("words"))
-    lines = stored(words.filter(F.size("words") >= MIN_WORDS)
-                   .select("at", F.unhex(F.md5(F.array_join("words", " "))).alias("same"),
-                           _halves(F.col("words")).alias("halves")))
+    """Lines that repeat an earlier one; ``docs`` has doc and text.
+
+    Returns per document that has any: doc, gone (the numbers of these lines)
+    and whether they are all its lines long enough to be judged (all_gone).
+    """
+    lines = stored(_judged_lines(docs))
     firsts = stored(lines.groupBy("same").agg(F.min(F.struct("at", "halves")).alias("first"), F.count("*").alias("n"))
                     .select("same", "first.*", "n"))
     copies = (lines.select("same", "at").join(firsts.filter("n > 1").select("same", F.col("at").alias("first")), "same")
               .filter("at > first").select("at"))
     gone = copies.unionByName(_near_repeats(docs, firsts.select("at", "halves")))
-    return gone.groupBy("at.doc").agg(F.collect_set("at.line").alias("gone"))
+    gone = gone.groupBy("at.doc").agg(F.collect_set("at.line").alias("gone"))
+    judged = lines.select("at").distinct().groupBy("at.doc").agg(F.count("*").alias("judged"))
+    return gone.join(judged, "doc").select("doc", "gone", (F.size("gone") == F.col("judged")).alias("all_gone"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -105,19 +116,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Earlier means a smaller doc_id or a higher place in the same text; lines
     are judged on the input, so a chain of small changes goes but for its
     start. Words are compared, not the white space between them. Returns one
-    row per input row: n_lines, n_removed, n_judged (lines long enough to be
-    judged), text (the lines that stay) and row (the input row as a struct). A
-    null text is one empty line. Rows with equal doc_id are one document; a
-    null doc_id comes last.
+    row per input row: n_lines, n_removed, text (the lines that stay), all_gone
+    (whether no line of five words or more stays of those there were) and row
+    (the input row as a struct). A null text is one empty line. Rows with equal
+    doc_id are one document; a null doc_id comes last.
     """
     rows = docs.select(order_id("doc_id").alias("doc"), "text", F.struct("*").alias("row"))
     gone = sized(repeated_lines(rows.select("doc", "text")))
-    lines = rows.join(gone, "doc", "left").select("row", "gone", _text_lines(F.col("text")).alias("lines"))
-    removed = F.coalesce("gone", F.array().cast("array<int>"))
+    lines = rows.join(gone, "doc", "left").select("row", "gone", "all_gone", _text_lines(F.col("text")).alias("lines"))
     n = F.size("lines")
-    stays = F.array_except(F.sequence(F.lit(0), n - 1), removed)
-    judged = F.size(F.filter("lines", lambda line: F.regexp_count(line, F.lit(WORD)) >= MIN_WORDS))
-    return lines.select(
-        n.cast("long").alias("n_lines"), (n - F.size(stays)).cast("long").alias("n_removed"),
-        judged.cast("long").alias("n_judged"),
-        F.array_join(F.transform(stays, lambda i: F.col("lines")[i]), "\n").alias("text"), "row")
+    stays = F.array_except(F.sequence(F.lit(0), n - 1), F.coalesce("gone", F.array().cast("array<int>")))
+    left = F.array_join(F.transform(stays, lambda i: F.col("lines")[i]), "\n")
+    return lines.select(n.cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
+                        left.alias("text"), F.coalesce("all_gone", F.lit(False)).alias("all_gone"), "row")

@@ -16,9 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendsmith.llm.common import split_words
+
 # Known formats with the group and the least length that make a match a secret.
 FORMATS = (
     ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -33,7 +35,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 # Characters of identifiers and keys; a candidate is a long run of them with letters and digits.
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-TOKEN = r"[A-Za-z0-9+/_=-]{4,}"
+GAP = r"[^A-Za-z0-9+/_=-]+"
 
 # Mean log-likelihood ratio per character pair from which a candidate is random.
 THRESHOLD = 0.5
@@ -57,7 +59,7 @@ def labelled_samples(docs: DataFrame, sample: int = SAMPLE_DOCS) -> DataFrame:
     """
     spark = docs.sparkSession
     chosen = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    words = chosen.select(F.explode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), F.lit(0))).alias("text"))
+    words = chosen.select(F.explode(split_words("text", GAP)).alias("text"))
     ordinary = words.filter(~F.col("text").rlike("[0-9a-f]{24,}|AKIA[A-Z0-9]{16,}")).withColumn("label", F.lit(0))
     keys = spark.createDataFrame([(s, 1) for s in random_strings()], "text string, label int")
     return ordinary.unionByName(keys)
