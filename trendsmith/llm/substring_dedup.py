@@ -5,6 +5,12 @@ windows of different documents together and finds the first document that has
 them; in all later ones the window goes. Overlapping windows merge into
 maximal intervals before the words are cut out.
 
+Few windows repeat, so most need no shuffle. The least hash among the shorter
+windows inside a window is its anchor. Equal windows have equal anchors, and
+neighbouring windows mostly share one, so a document has about sixteen times
+fewer anchors than windows. Anchors are counted first, and only windows whose
+anchor occurs in several documents go on.
+
 Tasks settle what they can see themselves: of the documents at hand with a
 window, all but the first lose it whatever other tasks hold. So only one
 document per window and batch is shuffled by hash, and a passage that a third
@@ -23,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import order_id, shown_id, sized
+from trendsmith.llm.common import order_id, shown_id, sized, stored
 
 WINDOW = 50
 # Windows that a task holds before it settles them.
@@ -53,6 +59,17 @@ def window_hashes(words: list[bytes], size: int) -> np.ndarray:
     return (sums[size:] - sums[:n]) * _powers(_INVERSE, room)[:n]
 
 
+def window_anchors(words: list[bytes], size: int) -> np.ndarray:
+    """For every window of ``size`` words, the least hash of the shorter windows inside it."""
+    short = max(1, 2 * size // 5)
+    least, covered, wanted = window_hashes(words, short), 1, size - short + 1
+    while covered < wanted and len(least):
+        step = min(covered, wanted - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return least.view(np.int64)
+
+
 def merge(docs: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal intervals (doc, start, stop) covered by windows of ``size`` words."""
     order = np.lexsort((starts, docs))
@@ -76,6 +93,44 @@ def _settle(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, size: int)
                         "stop": np.zeros(np.count_nonzero(rest), np.int32)})
 
 
+def _anchors(size: int):
+    """Runs of neighbouring windows with the same anchor: the first starts at ``start``, the last before ``stop``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            runs = []
+            for doc, text in zip(batch["doc"], batch["text"]):
+                anchors = window_anchors((text or "").encode().split(), size)
+                if len(anchors):
+                    edges = np.flatnonzero(np.diff(anchors)) + 1
+                    start = np.concatenate(([0], edges))
+                    runs.append((anchors[start], np.full(len(start), doc, np.int64), start, np.append(edges, len(anchors))))
+            if runs:
+                yield pd.DataFrame(dict(zip(("anchor", "doc", "start", "stop"), map(np.concatenate, zip(*runs)))))
+
+    return run
+
+
+@functools.cache
+def _union():
+    @F.pandas_udf("start array<int>, stop array<int>")
+    def union(starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
+        rows = []
+        for start, stop in zip(starts, stops):
+            order = np.argsort(start, kind="stable")
+            start, reach = start[order], np.maximum.accumulate(stop[order])
+            first = np.concatenate(([True], start[1:] > reach[:-1]))
+            rows.append((start[first], reach[np.append(first[1:], True)]))
+        return pd.DataFrame(rows, columns=["start", "stop"])
+
+    return union
+
+
+def _intervals(rows: DataFrame) -> DataFrame:
+    """Per document the maximal intervals that its intervals (doc, start, stop) make up, as two arrays."""
+    held = rows.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("held"))
+    return held.select("doc", _union()("held.start", "held.stop").alias("one")).select("doc", "one.*")
+
+
 def _windows(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
@@ -86,12 +141,11 @@ def _windows(size: int):
             return _settle(hashes, docs, starts, size)
 
         for batch in batches:
-            for doc, text in zip(batch["doc"], batch["text"]):
-                hashes = window_hashes((text or "").encode().split(), size)
-                if not len(hashes):
-                    continue
-                held.append((hashes, np.full(len(hashes), doc, np.int64), np.arange(len(hashes), dtype=np.int32)))
-                total += len(hashes)
+            for doc, text, first, last in zip(batch["doc"], batch["text"], batch["start"], batch["stop"]):
+                starts = np.concatenate([np.arange(a, b, dtype=np.int32) for a, b in zip(first, last)])
+                hashes = window_hashes((text or "").encode().split(), size)[starts]
+                held.append((hashes, np.full(len(starts), doc, np.int64), starts))
+                total += len(starts)
                 if total >= HELD:
                     yield from settle()
                     held, total = [], 0
@@ -111,10 +165,10 @@ def _cut():
             if start is None:
                 rows.append((len(words), 0, b" ".join(words).decode()))
                 continue
-            edges = np.zeros(len(words) + 1, np.int64)
-            np.add.at(edges, np.asarray(start), 1)
-            np.add.at(edges, np.asarray(stop), -1)
-            kept = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
+            stays = np.ones(len(words), bool)
+            for a, b in zip(start, stop):
+                stays[a:b] = False
+            kept = np.flatnonzero(stays)
             rows.append((len(words), len(words) - len(kept), b" ".join([words[k] for k in kept]).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
@@ -124,13 +178,16 @@ def _cut():
 def repeated_intervals(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """Per document (doc) the intervals of words [starts, stops) that an earlier document has."""
     rows = docs.select(order_id("doc_id").alias("doc"), "text")
-    windows = rows.mapInPandas(_windows(size), "key long, doc long, start int, stop int")
+    anchors = stored(rows.mapInPandas(_anchors(size), "anchor long, doc long, start int, stop int"))
+    shared = (anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+              .filter("first < last").select("anchor"))
+    asked = _intervals(anchors.join(shared, "anchor"))
+    windows = rows.join(sized(asked), "doc").mapInPandas(_windows(size), "key long, doc long, start int, stop int")
     settled = F.col("stop") > 0
     same = Window.partitionBy("key", settled)
     gone = (windows.withColumn("first", F.min("doc").over(same)).filter(settled | (F.col("first") < F.col("doc")))
             .select("doc", "start", F.when(settled, F.col("stop")).otherwise(F.col("start") + size).alias("stop")))
-    spans = F.collect_list(F.struct("start", "stop"))
-    return gone.groupBy("doc").agg(spans.alias("spans")).select("doc", "spans.start", "spans.stop")
+    return _intervals(gone)
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
