@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import order_id, shown_id, stored
+from trendsmith.llm.common import order_id, shown_id, sized, stored
 from trendsmith.llm.components import components
 
 SHINGLE = 4
@@ -174,6 +174,6 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 def keep_first(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, left of each group."""
     groups = near_duplicates(docs, shingle, radius)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    ours = kept.select(order_id("doc_id").alias("_kept"))
-    return docs.join(ours, order_id("doc_id") == F.col("_kept"), "left_semi")
+    copies = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    copies = sized(copies.select(order_id("doc_id").alias("_copy")).distinct())
+    return docs.join(copies, order_id("doc_id") == F.col("_copy"), "left_anti")
