@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendsmith.llm import decontaminate, line_dedup, packing, quality, simhash
-from trendsmith.llm.common import read, stored
+from trendsmith.llm.common import read, small_batches, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return docs.filter(quality.quality(F.col("text"))["kept"])
+    return small_batches(docs).filter(quality.quality(F.col("text"))["kept"])
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,9 +19,20 @@ SPACE = r"[\x20\x09-\x0D]+"
 LAST_ID = (1 << 63) - 1
 
 
+# Python workers get rows in batches of at most so many bytes; the default suits short rows, not whole texts.
+BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m", "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
+
+
+def small_batches(df: DataFrame) -> DataFrame:
+    """Bound what a Python worker holds of ``df`` at a time, however long the texts; returns ``df``."""
+    for name, value in BATCH.items():
+        df.sparkSession.conf.set(name, value)
+    return df
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     checkpoint_root(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return small_batches(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def split_words(text: Column, gap: str = SPACE) -> Column:

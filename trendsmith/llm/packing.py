@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import stored
+from trendsmith.llm.common import small_batches, stored
 from trendsmith.llm.tokenizer import default_folder, load
 
 SEQUENCE = 1_024
@@ -72,7 +72,7 @@ def pack(docs: DataFrame, folder: str | None = None, size: int = SEQUENCE, end:
     are packed as often as they occur, null ids stay null, and no rows give no
     pieces. Other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     encoded = stored(rows.mapInPandas(_encode(folder or default_folder(), end), _ENCODED))
     # One row per task of the first pass, so one window can add them up.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import split_words
+from trendsmith.llm.common import small_batches, split_words
 
 # Known formats with the group and the least length that make a match a secret.
 FORMATS = (
@@ -38,7 +38,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 GAP = r"[^A-Za-z0-9+/_=-]+"
 
 # Mean log-likelihood ratio per character pair from which a candidate is random.
-THRESHOLD = 0.5
+THRESHOLD = 1.6
 # Documents whose words serve as samples of ordinary identifiers, and generated random strings.
 SAMPLE_DOCS = 2_000
 SAMPLE_STRINGS = 4_000
@@ -141,7 +141,7 @@ def scan(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) -> D
             yield out
 
     schema = "doc_id long, " + ", ".join(f"n_{kind} long" for kind in KINDS) + ", base string, spans string"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, schema)
+    return small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInPandas(run, schema)
 
 
 def secrets_in(docs: DataFrame) -> DataFrame:

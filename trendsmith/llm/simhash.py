@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import order_id, shown_id, sized, stored
+from trendsmith.llm.common import order_id, shown_id, sized, small_batches, stored
 from trendsmith.llm.components import components
 
 SHINGLE = 4
@@ -161,7 +161,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     A text without words, null included, has fingerprint zero and links like
     any other. A null doc_id counts as the greatest; no rows give no rows.
     """
-    rows = stored(docs.select(order_id("doc_id").alias("doc_id"), fingerprint(F.col("text"), shingle).alias("fp")))
+    rows = stored(small_batches(docs).select(order_id("doc_id").alias("doc_id"), fingerprint(F.col("text"), shingle).alias("fp")))
     prints = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
     roots = components(near_links(prints, radius)).withColumnRenamed("node", "fp")
     classes = stored(prints.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root")))

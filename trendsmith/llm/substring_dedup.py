@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import order_id, shown_id, sized, stored
+from trendsmith.llm.common import order_id, shown_id, sized, small_batches, stored
 
 WINDOW = 50
 # Windows that a task holds before it settles them.
@@ -177,7 +177,7 @@ def _cut():
 
 def repeated_intervals(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """Per document (doc) the intervals of words [starts, stops) that an earlier document has."""
-    rows = docs.select(order_id("doc_id").alias("doc"), "text")
+    rows = small_batches(docs).select(order_id("doc_id").alias("doc"), "text")
     anchors = stored(rows.mapInPandas(_anchors(size), "anchor long, doc long, start int, stop int"))
     shared = (anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
               .filter("first < last").select("anchor"))

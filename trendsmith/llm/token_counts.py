@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendsmith.llm.common import small_batches
 from trendsmith.llm.tokenizer import default_folder, load
 
 _SCHEMA = "doc_id long, section int, start long, stop long, n_tokens long, n_crossing long, doc_tokens long"
@@ -67,5 +68,5 @@ def section_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     do), so the lines of a document add up to ``doc_tokens``. A null or empty
     text has one empty line without tokens. Repeated rows are counted each.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     return rows.mapInPandas(_count(folder or default_folder()), _SCHEMA)
