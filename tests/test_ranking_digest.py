@@ -1,4 +1,4 @@
-"""Rank paths agree; digest lengths and publishable boundaries."""
+"""Ranks with ties; digest lengths and publishable boundaries."""
 
 import pytest
 
@@ -6,13 +6,11 @@ from trendsmith.operators import digest as D
 from trendsmith.operators.ranking import rank_desc, score_ranks
 
 
-def test_rank_paths_agree(spark):
+def test_ties_share_a_rank(spark):
     rows = [(g, float(s)) for g in ("a", "b") for s in [5, 3, 3, 9, 1, 9, 9, 2, 0, 0, 7]]
     df = spark.createDataFrame(rows, "g string, s double")
-    window = {(r["g"], r["s"]): r["rank"] for r in score_ranks(df, "s", ("g",)).collect()}
-    ranged = {(r["g"], r["s"]): r["rank"] for r in score_ranks(df, "s", ("g",), window_limit=0).collect()}
-    assert window == ranged
-    assert window[("a", 9.0)] == 1 and window[("a", 7.0)] == 4 and window[("a", 3.0)] == 6
+    ranks = {(r["g"], r["s"]): r["rank"] for r in score_ranks(df, "s", ("g",)).collect()}
+    assert ranks[("a", 9.0)] == 1 and ranks[("a", 7.0)] == 4 and ranks[("a", 3.0)] == 6
     ranked = rank_desc(df, "s", ("g",))
     assert ranked.count() == len(rows)
 

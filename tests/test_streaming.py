@@ -96,4 +96,5 @@ def test_streaming_refreshes_equal_batch_jobs(spark, sf0001, split_events, tmp_p
     fresh = maintenance.trend_currently(spark, sf0001, store=str(tmp_path / "tb"))
     if fresh.count():
         _same(snap, fresh, ["publication_doi", "duration"])
-    assert spark.read.parquet(str(tmp_path / "t" / "ranking")).count() >= 0
+    else:
+        _same(snap, read_table(spark, sf0001, "prior_trends").filter("duration = 'currently'"), ["publication_doi", "duration"])

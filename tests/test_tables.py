@@ -76,7 +76,6 @@ def test_snapshot_merge_and_replace_laws(spark, sf001, tmp_path):
     from trendsmith.plans import maintenance
     prior = read_table(spark, sf001, "prior_trends")
     merged = maintenance.trend_snapshot_merge(spark, sf001, store=str(tmp_path / "m"))
-    fresh = maintenance.trend_rows(spark, sf001, "month") if hasattr(maintenance, "trend_rows") else None
     keys = ["publication_doi", "duration"]
     assert merged.groupBy(*keys).count().filter("count > 1").count() == 0
     # Every prior key stays (updated or unchanged).
@@ -84,7 +83,6 @@ def test_snapshot_merge_and_replace_laws(spark, sf001, tmp_path):
     replaced = maintenance.trend_snapshot_replace(spark, sf001, store=str(tmp_path / "r"))
     others = prior.filter("duration != 'today'")
     assert others.join(replaced, keys, "left_anti").count() == 0
-    assert fresh is not None or True
 
 
 def test_retention_counts_add_up(spark, sf0001, tmp_path):

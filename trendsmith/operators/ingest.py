@@ -132,7 +132,7 @@ def _obj(*fields: tuple[str, T.DataType]) -> T.StructType:
 # with their numeric type and turn null when the JSON holds another kind.
 PAYLOAD_SCHEMA = _obj(
     ("id", _S), ("timestamp", _S),
-    ("obj", _obj(("data", _obj(("doi", _S))))),
+    ("obj", _obj(("data", _obj(("doi", T.VariantType()))))),
     ("subj", _obj(("processed", _obj(
         *[(n, _S) for n in _NUMERIC_TEXT_FIELDS],
         *[(n, _D) for n in _LONG_FIELDS],
@@ -141,34 +141,60 @@ PAYLOAD_SCHEMA = _obj(
 )
 
 
+# The payload is parsed between two members of a larger object. Anything after
+# the payload's own object then breaks the whole, and "end" is not reached.
+_FRAME = _obj(("message", PAYLOAD_SCHEMA), ("end", _L))
+
+# Text that is a JSON number, and an ISO 8601 date and time with or without an offset.
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
+_OFFSET = r"(Z|[+-][0-9]{2}(:[0-9]{2})?)"
+
+
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def _utc_time(text: Column) -> Column:
+    """An ISO 8601 time as a timestamp, null if date or time is missing; without an offset it is in UTC."""
+    full = F.when(text.rlike(_TIME + _OFFSET + "$"), text).when(text.rlike(_TIME + "$"), F.concat(text, F.lit("Z")))
+    return full.try_cast("timestamp")
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Parse payloads with the declared schema and classify each message.
 
     Adds ``reason`` ('bad_json', 'missing_field' or null when valid) and the
-    typed event fields. The JSON is parsed once per message.
+    typed event fields. A value of the wrong kind counts as missing: a DOI that
+    is not a string, a number that is not finite, or a time without a date.
     """
+    framed = F.concat(F.lit('{"message":'), "payload", F.lit(',"end":1}'))
     m = messages.select(
         "topic_offset", "received_at", "payload",
         F.json_object_keys("payload").isNotNull().alias("_is_object"),
-        F.from_json("payload", PAYLOAD_SCHEMA).alias("_j"),
-    )
+        F.from_json(framed, _FRAME).alias("_f"),
+    ).select("*", F.col("_f.message").alias("_j"))
     p = "_j.subj.processed"
-    typed = {n: F.col(f"{p}.{n}").try_cast("double") for n in _NUMERIC_TEXT_FIELDS}
+    def number(name: str) -> Column:
+        text = F.col(f"{p}.{name}")
+        return _finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
+    typed = {n: number(n) for n in _NUMERIC_TEXT_FIELDS}
     typed.update({n: F.col(f"{p}.{n}").try_cast("long") for n in _LONG_FIELDS})
-    typed.update({n: F.col(f"{p}.{n}") for n in _NUMBER_FIELDS})
-    ts = F.col("_j.timestamp").try_cast("timestamp")
-    required = [ts, F.col("_j.obj.data.doi")] + [typed[n] for n in schemas.REQUIRED_PROCESSED]
+    typed.update({n: _finite(F.col(f"{p}.{n}")) for n in _NUMBER_FIELDS})
+    ts = _utc_time(F.col("_j.timestamp"))
+    doi = F.when(F.schema_of_variant("_j.obj.data.doi") == "STRING", F.try_variant_get("_j.obj.data.doi", "$", "string"))
+    required = [ts, doi] + [typed[n] for n in schemas.REQUIRED_PROCESSED]
     missing = F.lit(False)
     for c in required:
         missing = missing | c.isNull()
     # A present but non-numeric contains_abstract_raw is the wrong kind as well.
     bad_optional = F.col(f"{p}.contains_abstract_raw").isNotNull() & typed["contains_abstract_raw"].isNull()
-    reason = (F.when(~F.coalesce(F.col("_is_object"), F.lit(False)), F.lit("bad_json"))
+    reason = (F.when(~F.coalesce(F.col("_is_object") & (F.col("_f.end") == 1), F.lit(False)), F.lit("bad_json"))
               .when(missing | bad_optional, F.lit("missing_field")))
     return m.select(
         "topic_offset", "received_at", "payload", reason.alias("reason"),
         F.col("_j.id").alias("event_id"),
-        F.col("_j.obj.data.doi").alias("doi"),
+        doi.alias("doi"),
         ts.alias("ts"),
         typed["score"].alias("score"),
         F.coalesce(typed["contains_abstract_raw"], F.lit(0.0)).alias("contains_abstract_raw"),

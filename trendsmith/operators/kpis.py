@@ -12,12 +12,19 @@ from trendsmith import schemas
 from trendsmith.config import micros
 
 
-def kpi_aggregates() -> dict[str, Column]:
-    """The KPI aggregates by name: three sums, six unweighted means and the distinct publications."""
+def kpi_aggregates(weighted: bool = False) -> dict[str, Column]:
+    """The KPI aggregates by name: three sums, six means and the distinct publications.
+
+    Means are over rows, or over mentions if ``weighted``: each row then counts
+    as often as the mentions it stands for.
+    """
     aggs = {"score": F.sum("score").cast("double"),
             "followers": F.sum("followers").cast("long"),
             "count": F.sum("count").cast("long")}
-    aggs.update({c: F.avg(F.col(c).cast("double")) for c in schemas.MEAN_FIELDS})
+    def mean(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.try_divide(F.sum(value * F.col("count")), F.sum("count")) if weighted else F.avg(value)
+    aggs.update({c: mean(c) for c in schemas.MEAN_FIELDS})
     aggs["pub_count"] = F.count_distinct("doi")
     return aggs
 

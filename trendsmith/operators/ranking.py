@@ -4,48 +4,25 @@
 window function partitioned by a low-cardinality column (a horizon, or no
 column at all) sorts every row of the group in a single task. The input is
 first reduced to its distinct (group, score) values with their multiplicity.
-If that table is small (checked, not assumed) one window ranks it; otherwise
-the values are range-partitioned by score so that a large group spreads over
-many tasks, each task counts the rows before each value, and a small table of
-per-partition totals supplies the offsets.
+These are cut into ordered slices, so that a large group spreads over many
+tasks, and each value's rank follows from the rows before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendsmith.operators.ordered import running_total, sliced
 from trendsmith.session import checkpoint_root
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-# Most distinct (group, score) values ranked by a single window.
-WINDOW_RANK_LIMIT = 1_000_000
-
-
-def score_ranks(df: DataFrame, score: str, by: tuple[str, ...] = (),
-                window_limit: int = WINDOW_RANK_LIMIT) -> DataFrame:
+def score_ranks(df: DataFrame, score: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Table of (by..., score, rank) over the distinct scores of each group."""
     order = F.col(score).desc()
-    checkpoint_root(df.sparkSession)
-    values = df.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_c")).checkpoint()
-    if values.count() <= window_limit:
-        before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return values.select(*by, score, (F.lit(1) + F.coalesce(F.sum("_c").over(before), F.lit(0)))
-                             .cast("int").alias("rank"))
-    ordered = (values.repartitionByRange(_partitions(df), *[F.col(c) for c in by], order)
-               .withColumn("_pid", F.spark_partition_id()))
-    before = Window.partitionBy("_pid", *by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ordered = ordered.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    # At most (partitions x groups) rows: small whatever the data size.
-    totals = ordered.groupBy(*by, "_pid").agg(F.sum("_c").alias("_t"))
-    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(earlier), F.lit(0))).drop("_t")
-    return (ordered.join(offsets, ["_pid", *by])
-            .select(*by, score, (F.lit(1) + F.col("_off") + F.col("_before")).cast("int").alias("rank")))
+    values = df.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_c"))
+    before = running_total(sliced(values, *by, order), by, order, "_c", "_before", inclusive=False)
+    return before.select(*by, score, (F.lit(1) + F.col("_before")).cast("int").alias("rank"))
 
 
 def rank_desc(df: DataFrame, score: str, by: tuple[str, ...] = (), out: str = "rank") -> DataFrame:

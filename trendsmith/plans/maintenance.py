@@ -20,15 +20,15 @@ from trendsmith.plans.ranking import DEFAULT_TOPIC, entity_table, ranked_snapsho
 from trendsmith.plans.trends import trend_rows
 from trendsmith.session import new_run_dir
 from trendsmith.sources.sinks import (append_history, check_unique, read_snapshot, refresh_ranking,
-                                      replace_snapshot, stage, with_computed_at, write_snapshot,
+                                      replace_snapshot, seed_snapshot, stage, with_computed_at,
                                       write_snapshot_whole)
 from trendsmith.sources.tables import read_table
 
 
 def _init_snapshot(spark: SparkSession, data_dir: str, store: str) -> str:
-    """The stored snapshot of a run, seeded from the earlier snapshot in the inputs."""
+    """The stored snapshot; a new store starts with the earlier snapshot in the inputs."""
     path = f"{store}/trending"
-    write_snapshot(read_table(spark, data_dir, "prior_trends"), path)
+    seed_snapshot(read_table(spark, data_dir, "prior_trends"), path)
     return path
 
 

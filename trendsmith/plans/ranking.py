@@ -15,7 +15,7 @@ from trendsmith.operators import topics as TP
 from trendsmith.operators.ranking import rank_desc
 from trendsmith.plans.common import job
 from trendsmith.session import new_run_dir
-from trendsmith.sources.sinks import append_rows, refresh_ranking
+from trendsmith.sources.sinks import append_rows, refresh_ranking, replace_topics
 from trendsmith.sources.tables import read_table
 
 DEFAULT_TOPIC = "COVID-19"
@@ -104,8 +104,7 @@ def topic_ranking_multi(spark: SparkSession, data_dir: str,
     matched = TP.topics_matched(TP.top_entities(entity_table(spark, data_dir)), list(topics))
     rows = ranked.join(matched, "publication_doi").select("topic", *RANKING_COLUMNS)
     store = store or new_run_dir(spark, "topic_ranking_multi")
-    stored = refresh_ranking(rows, f"{store}/ranking", keys=("topic", "publication_doi", "duration"))
-    return stored
+    return replace_topics(rows, f"{store}/ranking")
 
 
 def _digest_rows(spark, data_dir, duration, topic):
@@ -136,8 +135,7 @@ def daily_digest(spark: SparkSession, data_dir: str, header: str = D.DEFAULT_HEA
     and only rows with ``publishable`` set should be published."""
     out = D.daily_digest(_digest_rows(spark, data_dir, duration, topic), header, footer)
     store = store or new_run_dir(spark, "daily_digest")
-    append_rows(out, f"{store}/digests")
-    return spark.read.schema(out.schema).parquet(f"{store}/digests")
+    return append_rows(out, f"{store}/digests")
 
 
 @job

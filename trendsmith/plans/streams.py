@@ -68,9 +68,7 @@ def kpi_refresh_stream(spark: SparkSession, data_dir: str, as_of: TimeLike = DEF
     st = _store(spark, "kpi_refresh_stream", store)
     S.start_event_ingest(spark, data_dir, st, max_files=max_files)
     S.run_cascade(spark, st, tiers=("today", "week", "month", "year"))
-    S.refresh_kpis(spark, st, as_of)
-    kpis = spark.read.parquet(st.kpis)
-    return kpis.filter(F.col("ts") == to_col(as_of)).select(*S.schemas.KPI_COLUMNS)
+    return S.refresh_kpis(spark, st, as_of)
 
 
 @job
@@ -83,7 +81,7 @@ def trend_refresh_stream(spark: SparkSession, data_dir: str, as_of: TimeLike = D
     refreshed. Returns the snapshot's 'currently' rows.
     """
     st = _store(spark, "trend_refresh_stream", store)
-    sinks.write_snapshot(read_table(spark, data_dir, "prior_trends"), st.snapshot)
+    sinks.seed_snapshot(read_table(spark, data_dir, "prior_trends"), st.snapshot)
     S.start_event_ingest(spark, data_dir, st, max_files=max_files)
     top = top_entities(entity_counts(read_table(spark, data_dir, "discussion_counts"),
                                      read_table(spark, data_dir, "discussion_terms")))

@@ -16,7 +16,7 @@ from trendsmith.operators import kpis as K
 from trendsmith.operators import rollup as R
 from trendsmith.plans.common import TimeLike, horizon_rows, job, points
 from trendsmith.session import new_run_dir
-from trendsmith.sources.sinks import append_rows, apply_retention, read_tier, upsert_tier, write_tier
+from trendsmith.sources.sinks import apply_retention, read_tier, upsert_dated, upsert_tier, write_tier
 from trendsmith.sql import RAW_POINTS_SQL, ts_sql
 
 
@@ -56,12 +56,12 @@ def rollup_late_windows(spark: SparkSession, data_dir: str, as_of: TimeLike = DE
         (F.col("ts") > F.timestamp_micros(F.lit(lo))) & (F.col("ts") <= F.timestamp_micros(F.lit(hi))))
 
 
-def _kpi_rows(spark, data_dir, as_of):
+def _kpi_rows(spark, data_dir, as_of, aggregates=None):
     t = to_col(as_of)
     out = None
     for name in HORIZON_NAMES:
         # Each horizon reads only the raw range its own tier needs.
-        row = K.kpi_row(horizon_rows(spark, data_dir, HORIZONS[name], t), name, t)
+        row = K.kpi_row(horizon_rows(spark, data_dir, HORIZONS[name], t), name, t, aggregates)
         out = row if out is None else out.unionByName(row)
     return out
 
@@ -69,10 +69,15 @@ def _kpi_rows(spark, data_dir, as_of):
 @job
 def kpi_snapshot(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_AS_OF,
                  store: str | None = None) -> DataFrame:
-    """Global KPIs of each horizon at ``as_of``, appended to the KPI table at ``<store>/kpis``."""
+    """Global KPIs of each horizon at ``as_of``, stored in the KPI table at ``<store>/kpis`` in place of older ones."""
     store = store or new_run_dir(spark, "kpi_snapshot")
-    append_rows(_kpi_rows(spark, data_dir, as_of), f"{store}/kpis")
-    return spark.read.parquet(f"{store}/kpis").select(*schemas.KPI_COLUMNS)
+    return upsert_dated(_kpi_rows(spark, data_dir, as_of), f"{store}/kpis", ("duration", "ts"))
+
+
+@job
+def kpi_snapshot_weighted(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_AS_OF) -> DataFrame:
+    """Global KPIs of each horizon with means weighted by mentions, so that a busy window counts more than a quiet one."""
+    return _kpi_rows(spark, data_dir, as_of, K.kpi_aggregates(weighted=True))
 
 
 def _pub_counts(spark, data_dir, as_of, count):
@@ -127,7 +132,7 @@ def eligible_key_counts(spark: SparkSession, data_dir: str, as_of: TimeLike = DE
 def kpi_backfill(spark: SparkSession, data_dir: str, name: str = "currently",
                  start: TimeLike = datetime(2025, 6, 30, 18), end: TimeLike = DEFAULT_AS_OF,
                  store: str | None = None) -> DataFrame:
-    """The KPIs of one horizon at every KPI interval in (start, end], appended to the KPI table."""
+    """The KPIs of one horizon at every KPI interval in (start, end], stored in the KPI table."""
     hz = horizon(name)
     every = hz.kpi_every
     s_us, e_us = epoch_micros(start), epoch_micros(end)
@@ -136,8 +141,7 @@ def kpi_backfill(spark: SparkSession, data_dir: str, name: str = "currently",
                         start=minus(to_col(start), hz.lookback))
     series = K.kpi_series(rows, name, s_us, every, hz.lookback, int(n_ticks))
     store = store or new_run_dir(spark, "kpi_backfill")
-    append_rows(series, f"{store}/kpis")
-    return spark.read.parquet(f"{store}/kpis").select(*schemas.KPI_COLUMNS)
+    return upsert_dated(series, f"{store}/kpis", ("duration", "ts"))
 
 
 RETENTION = {name: (HORIZONS[name].retention if name in HORIZONS else None) for name in TIER_ORDER}

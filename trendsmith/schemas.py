@@ -69,6 +69,8 @@ TREND_FIELDS = (("publication_doi", S), ("duration", S)) + TREND_METRICS
 TREND_COLUMNS = tuple(n for n, _ in TREND_FIELDS)
 TRENDS = _struct(*TREND_FIELDS)
 
+TREND_HISTORY = _struct(*TREND_FIELDS, ("computed_at", TS))
+
 PUBLICATIONS = _struct(("doi", S), ("title", S), ("pub_date", DT), ("year", I), ("citation_count", I))
 AUTHORS = _struct(("id", L), ("name", S))
 PUBLICATION_AUTHORS = _struct(("publication_doi", S), ("author_id", L))
@@ -84,6 +86,7 @@ TABLES: dict[str, T.StructType] = {
     "discussion_terms": DISCUSSION_TERMS,
     "discussion_counts": DISCUSSION_COUNTS,
     "prior_trends": TRENDS,
+    "trend_history": TREND_HISTORY,
 }
 
 PUBLICATION_COLUMNS = tuple(f.name for f in PUBLICATIONS.fields)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendsmith import schemas
-from trendsmith.functions.timefn import utc_date
 from trendsmith.operators import ingest as I
 from trendsmith.session import checkpoint_root
-from trendsmith.sources.sinks import _exists, read_tier, stage, upsert_tier, write_tier
+from trendsmith.sources.sinks import _exists, on_dates_of, read_tier, stage, upsert_tier, with_date, write_tier
 
 RAW_SCHEMA = T.StructType(schemas.POINTS.fields + [T.StructField("topic_offset", T.LongType())])
 _VALUES = [c for c in RAW_SCHEMA.fieldNames() if c not in ("doi", "ts")]
@@ -42,9 +41,7 @@ def merge_points(new: DataFrame, path: str) -> DataFrame:
     if not _exists(spark, path):
         write_tier(new, path)
         return new
-    touched = new.select(utc_date(F.col("ts")).alias("date")).distinct()
-    stored = (read_tier(spark, path, RAW_SCHEMA).withColumn("date", utc_date(F.col("ts")))
-              .join(touched, "date", "left_semi").drop("date"))
+    stored = on_dates_of(spark.read.schema(RAW_SCHEMA).parquet(path), with_date(new)).select(*new.columns)
     winners = stage(points_with_offset(stored.unionByName(new)))
     upsert_tier(winners, path, RAW_SCHEMA)
     return new

@@ -64,22 +64,37 @@ def with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date", utc_date(F.col("ts")))
 
 
-def upsert_tier(rows: DataFrame, path: str, schema=schemas.TIER) -> None:
-    """Upsert rows on (doi, ts) into a date-partitioned tier; only touched dates are rewritten.
+def on_dates_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of a date-partitioned table on the dates that ``rows`` (with date) touch.
+
+    The few dates are looked up first and become literals, so that only their
+    partitions are read.
+    """
+    dates = [r["date"] for r in rows.select("date").distinct().collect()]
+    return stored.filter(F.col("date").isin(dates))
+
 
-    A recomputed window replaces its earlier row; other rows of the touched
-    dates are kept as they are.
+def upsert_dated(rows: DataFrame, path: str, keys: tuple[str, ...]) -> DataFrame:
+    """Upsert rows with a ``ts`` on ``keys`` into a date-partitioned table; only touched dates are read and rewritten.
+
+    Returns the rows as they were staged, without the rest of the table.
     """
     spark = rows.sparkSession
-    new = stage(with_date(rows.select(*schema.fieldNames())))
+    new = stage(with_date(rows))
+    merged = new
     if _exists(spark, path):
-        touched = new.select("date").distinct()
-        old = (spark.read.schema(schema).parquet(path).join(touched, "date", "left_semi")
-               .join(new.select("doi", "ts"), ["doi", "ts"], "left_anti"))
-        merged = stage(old.select(*new.columns).unionByName(new))
-    else:
-        merged = new
+        old = on_dates_of(spark.read.schema(new.schema).parquet(path), new)
+        merged = stage(upsert_rows(old.select(*new.columns), new, keys))
     _dynamic_overwrite(merged, path, "date")
+    return new.select(*rows.columns)
+
+
+def upsert_tier(rows: DataFrame, path: str, schema=schemas.TIER) -> None:
+    """Upsert rows on (doi, ts) into a date-partitioned tier.
+
+    A recomputed window replaces its earlier row; other rows stay as they are.
+    """
+    upsert_dated(rows.select(*schema.fieldNames()), path, ("doi", "ts"))
 
 
 def write_tier(rows: DataFrame, path: str) -> None:
@@ -142,6 +157,12 @@ def write_snapshot_whole(snapshot: DataFrame, path: str) -> None:
      .partitionBy("duration").parquet(path))
 
 
+def seed_snapshot(snapshot: DataFrame, path: str) -> None:
+    """Write an earlier snapshot as the stored one, unless there is one already."""
+    if not _exists(snapshot.sparkSession, path):
+        write_snapshot(snapshot, path)
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, schemas.TRENDS).select(*schemas.TREND_COLUMNS)
 
@@ -189,5 +210,16 @@ def refresh_ranking(ranking: DataFrame, path: str, keys=("publication_doi", "dur
     return staged.sparkSession.read.schema(staged.schema).parquet(path)
 
 
-def append_rows(rows: DataFrame, path: str) -> None:
-    rows.write.mode("append").parquet(path)
+def replace_topics(ranking: DataFrame, path: str) -> DataFrame:
+    """Replace the stored rankings of the topics in ``ranking``; those of other topics stay. Returns the new rows."""
+    staged = stage(ranking)
+    check_unique(staged, ("topic", "publication_doi", "duration"))
+    _dynamic_overwrite(staged, path, "topic")
+    return staged
+
+
+def append_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Append rows to a table; returns just these rows."""
+    staged = stage(rows)
+    staged.write.mode("append").parquet(path)
+    return staged

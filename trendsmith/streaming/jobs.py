@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendsmith import schemas
 from trendsmith.config import CASCADE, HORIZON_NAMES, HORIZONS, as_utc, micros
-from trendsmith.functions.timefn import bucket, minus, to_col
+from trendsmith.functions.timefn import bucket, minus, to_col, utc_date
 from trendsmith.operators import ingest as I
 from trendsmith.operators import kpis as K
 from trendsmith.operators.rollup import as_tier_rows, downsample
@@ -18,7 +18,7 @@ from trendsmith.operators.topics import topic_filtered_rows
 from trendsmith.operators.trends import trend_table
 from trendsmith.session import configure
 from trendsmith.sources import sinks
-from trendsmith.sources.raw_tier import merge_points, points_with_offset, read_raw
+from trendsmith.sources.raw_tier import RAW_SCHEMA, merge_points, points_with_offset, read_raw
 from trendsmith.streaming.store import StreamStore
 
 TIER_PREVIOUS = {name: prev for name, prev, _ in CASCADE}
@@ -45,9 +45,14 @@ def _run(query_builder, available_now: bool, processing_time: str | None):
 # --- ingest --------------------------------------------------------------------
 
 def _log_changes(rows: DataFrame, store: StreamStore, tier: str, batch_id: int) -> None:
-    """Record the (doi, ts) keys a batch changed; a replay overwrites its own entry."""
-    (rows.select("doi", "ts").distinct().write.mode("overwrite")
-     .parquet(f"{store.changes(tier)}/batch={batch_id}"))
+    """Record the (doi, ts) keys a batch changed.
+
+    A replay leaves a finished entry as it is: a later tier may have planned
+    its files already.
+    """
+    path = f"{store.changes(tier)}/batch={batch_id}"
+    if not sinks._exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        rows.select("doi", "ts").distinct().write.mode("overwrite").parquet(path)
 
 
 def ingest_batch(points: DataFrame, rejects: DataFrame | None, store: StreamStore, batch_id: int) -> None:
@@ -153,46 +158,32 @@ def read_tiers(spark: SparkSession, store: StreamStore, names: tuple[str, ...])
 
 def horizon_rows_from_store(spark: SparkSession, store: StreamStore, name: str, as_of: Column) -> DataFrame:
     hz = HORIZONS[name]
-    rows = (as_tier_rows(read_raw(spark, store.raw)) if name == "currently"
-            else sinks.read_tier(spark, store.tier(name)))
-    return rows.filter((F.col("ts") >= minus(as_of, hz.lookback)) & (F.col("ts") < as_of))
+    start = minus(as_of, hz.lookback)
+    path, schema = (store.raw, RAW_SCHEMA) if name == "currently" else (store.tier(name), schemas.TIER)
+    # The dates of the range are literals, so that only their partitions are read.
+    stored = spark.read.schema(schema).parquet(path).filter(F.col("date").between(utc_date(start), utc_date(as_of)))
+    rows = stored.filter((F.col("ts") >= start) & (F.col("ts") < as_of))
+    return as_tier_rows(rows) if name == "currently" else rows.select(*schemas.TIER_COLUMNS)
 
 
-def due_horizons(spark: SparkSession, store: StreamStore, when: datetime) -> list[tuple[str, datetime]]:
-    """Horizons whose KPI interval has a tick at or before ``when`` with no stored snapshot yet.
+def latest_tick(name: str, when: datetime) -> datetime:
+    """The newest KPI time of a horizon at or before ``when``; KPI times are aligned to the epoch."""
+    start = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return start + (as_utc(when) - start) // HORIZONS[name].kpi_every * HORIZONS[name].kpi_every
 
-    Ticks are aligned to the epoch, so a restarted job finds the same ticks
-    and skips those already written.
-    """
-    stored = sinks.read_or_empty(spark, store.kpis, _KPI_SCHEMA)
-    last = {r["duration"]: r["ts"] for r in stored.groupBy("duration").agg(F.max("ts").alias("ts")).collect()}
-    out = []
-    w = as_utc(when)
-    for name in HORIZON_NAMES:
-        every = HORIZONS[name].kpi_every
-        us = micros(w - datetime(1970, 1, 1, tzinfo=w.tzinfo))
-        tick_us = us - us % micros(every)
-        tick = datetime(1970, 1, 1, tzinfo=w.tzinfo) + timedelta(microseconds=tick_us)
-        prev = last.get(name)
-        if prev is None or as_utc(prev) < tick:
-            out.append((name, tick))
-    return out
 
+def refresh_kpis(spark: SparkSession, store: StreamStore, when: datetime) -> DataFrame:
+    """Store and return the KPIs of every horizon at its newest KPI time.
 
-_KPI_SCHEMA = "duration string, ts timestamp, score double, followers bigint, count bigint, " \
-              "sentiment_raw double, contains_abstract_raw double, questions double, exclamations double, " \
-              "length double, bot_rating double, pub_count bigint"
-
-
-def refresh_kpis(spark: SparkSession, store: StreamStore, when: datetime) -> None:
-    """Append the KPI snapshot of every horizon that is due at ``when`` (idempotent)."""
+    A time that is already stored is computed again, since rows may have come
+    in after it was written.
+    """
     out = None
-    for name, tick in due_horizons(spark, store, when):
-        t = to_col(tick)
+    for name in HORIZON_NAMES:
+        t = to_col(latest_tick(name, when))
         row = K.kpi_row(horizon_rows_from_store(spark, store, name, t), name, t)
         out = row if out is None else out.unionByName(row)
-    if out is not None:
-        sinks.append_rows(sinks.stage(out), store.kpis)
+    return sinks.upsert_dated(out, store.kpis, ("duration", "ts"))
 
 
 def refresh_trends(spark: SparkSession, store: StreamStore, when: datetime, name: str = "currently",
