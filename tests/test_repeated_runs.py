@@ -1,16 +1,24 @@
 """Stored tables that several runs share, and messages of the wrong kind."""
 
 import json
+import re
+import time
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from trendsmith.config import horizon
+from trendsmith.functions.timefn import to_col
 from trendsmith.operators.ingest import parse_messages
 from trendsmith.operators.ordered import running_sum
 from trendsmith.operators.ranking import score_ranks
 from trendsmith.plans import history, maintenance, ranking, streams, tiers
+from trendsmith.plans.common import horizon_rows
+from trendsmith.plans.trends import trend_leaders_all_horizons, trend_rows
 from trendsmith.sources.sinks import read_snapshot
 from trendsmith.sources.tables import read_table
+from trendsmith.streaming.jobs import start_ticker
 
 LATER, EARLIER = "2025-07-01T00:00:00Z", "2025-06-30T12:00:00Z"
 
@@ -91,6 +99,42 @@ def test_rankings_of_other_topics_stay(spark, sf001, tmp_path):
     assert stored == {"COVID-19": one.count(), "Genome": two.count()}
 
 
+def test_jobs_read_maintained_tiers(spark, sf001, tmp_path):
+    store = str(tmp_path / "s")
+    kpis = streams.kpi_refresh_stream(spark, sf001, store=store)
+    # No events can be read from this folder, so the tiers must do.
+    nowhere = str(tmp_path / "nowhere")
+    assert tiers.kpi_snapshot(spark, nowhere, store=str(tmp_path / "k"), tiers=store).exceptAll(kpis).isEmpty()
+    for name in ("currently", "week"):
+        stored = {r.publication_doi: r.score for r in trend_rows(spark, nowhere, name, tiers=store).collect()}
+        built = {r.publication_doi: r.score for r in trend_rows(spark, sf001, name).collect()}
+        assert stored == pytest.approx(built)
+    rows = horizon_rows(spark, nowhere, horizon("week"), to_col(LATER), tiers=store)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*date", plan), plan
+
+
+def test_ticker_runs_without_new_events(spark, tmp_path):
+    seen = []
+    query = start_ticker(spark, timedelta(seconds=1), seen.append, str(tmp_path / "c"))
+    try:
+        for _ in range(60):
+            if len(seen) >= 2:
+                break
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert len(seen) >= 2 and seen[0] < seen[1]
+
+
+def test_leaders_are_the_best_of_each_horizon(spark, sf001):
+    leaders = trend_leaders_all_horizons(spark, sf001, k=3).toPandas()
+    month = trend_rows(spark, sf001, "month").toPandas().sort_values("score", ascending=False)
+    mine = leaders[leaders.duration == "month"].sort_values("score", ascending=False)
+    assert mine.score.tolist() == pytest.approx(month.score.tolist()[:len(mine)]) and 3 <= len(mine)
+    assert leaders["rank"].max() <= 3 and leaders.duration.nunique() >= 3
+
+
 def message(**changes):
     """A made-up valid topic message with some values changed."""
     processed = dict(score=1.5, contains_abstract_raw=0.1, sentiment_raw=0.2, followers=3, length=4, question_mark_count=0,

@@ -14,7 +14,7 @@ def scan_range(points: DataFrame, as_of: Column, lookback: timedelta, ts: str =
     """Rows with ``as_of - lookback <= ts < as_of``.
 
     With a literal ``as_of`` both bounds fold to constants, so the filter is
-    pushed into the Parquet scan (and prunes date partitions of stored tiers).
+    pushed into the Parquet scan.
     """
     return points.filter(in_lookback(F.col(ts), as_of, lookback))
 

@@ -15,6 +15,8 @@ from trendsmith.operators.lookback import scan_range
 from trendsmith.operators.rollup import tier_between
 from trendsmith.session import configure
 from trendsmith.sources.tables import read_events
+from trendsmith.streaming.jobs import tier_range
+from trendsmith.streaming.store import StreamStore
 
 TimeLike = datetime | str
 
@@ -40,9 +42,14 @@ def lookback_points(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAUL
 
 
 def horizon_rows(spark: SparkSession, data_dir: str, hz: Horizon, as_of: Column,
-                 start: Column | None = None) -> DataFrame:
-    """The rows a horizon reads in its lookback: raw points for 'currently',
-    else its own tier of the cascade, built only from the raw range it needs."""
+                 start: Column | None = None, tiers: str | None = None) -> DataFrame:
+    """The rows a horizon reads in its lookback: raw points for 'currently', else its own tier of the cascade.
+
+    ``tiers`` names a store whose tiers the streaming jobs maintain; they are
+    read as they are. Without it the tier is built from the raw range it needs.
+    """
     start = minus(as_of, hz.lookback) if start is None else start
+    if tiers:
+        return tier_range(spark, StreamStore(tiers), hz.name, start, as_of)
     return tier_between(points(spark, data_dir), hz.name, start, as_of)
 

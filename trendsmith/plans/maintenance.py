@@ -33,14 +33,14 @@ def _init_snapshot(spark: SparkSession, data_dir: str, store: str) -> str:
 
 
 def refresh_horizon(spark: SparkSession, data_dir: str, name: str, as_of: TimeLike,
-                    snapshot_path: str, history_path: str) -> DataFrame:
+                    snapshot_path: str, history_path: str, tiers: str | None = None) -> DataFrame:
     """Compute one horizon, then replace its snapshot rows and append them to the history.
 
     The result is staged (fully computed) before anything is written, so a
     failing calculation leaves the snapshot and history untouched; an empty
     result keeps the old rows of the horizon.
     """
-    rows = stage(trend_rows(spark, data_dir, name, as_of))
+    rows = stage(trend_rows(spark, data_dir, name, as_of, tiers=tiers))
     if replace_snapshot(rows, snapshot_path, name, staged=True):
         append_history(rows, history_path, to_col(as_of))
     return rows
@@ -48,16 +48,17 @@ def refresh_horizon(spark: SparkSession, data_dir: str, name: str, as_of: TimeLi
 
 def _trend_job(name: str):
     def run(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_AS_OF,
-            store: str | None = None) -> DataFrame:
+            store: str | None = None, tiers: str | None = None) -> DataFrame:
         store = store or new_run_dir(spark, f"trend_{name}")
         snap = _init_snapshot(spark, data_dir, store)
-        return refresh_horizon(spark, data_dir, name, as_of, snap, f"{store}/history")
+        return refresh_horizon(spark, data_dir, name, as_of, snap, f"{store}/history", tiers)
     run.__name__ = f"trend_{name}"
     hz = horizon(name)
     source = "raw points" if name == "currently" else f"'{name}' tier"
     run.__doc__ = (f"Trend metrics of every publication with more than {hz.min_count} rows of the "
                    f"{source} in the last {hz.lookback}; replaces the '{name}' rows of the stored "
-                   f"snapshot (unless empty) and appends them to the history.")
+                   f"snapshot (unless empty) and appends them to the history. A store of "
+                   f"maintained tiers can be given as ``tiers``.")
     return job(run)
 
 

@@ -56,22 +56,25 @@ def rollup_late_windows(spark: SparkSession, data_dir: str, as_of: TimeLike = DE
         (F.col("ts") > F.timestamp_micros(F.lit(lo))) & (F.col("ts") <= F.timestamp_micros(F.lit(hi))))
 
 
-def _kpi_rows(spark, data_dir, as_of, aggregates=None):
+def _kpi_rows(spark, data_dir, as_of, aggregates=None, tiers=None):
     t = to_col(as_of)
     out = None
     for name in HORIZON_NAMES:
         # Each horizon reads only the raw range its own tier needs.
-        row = K.kpi_row(horizon_rows(spark, data_dir, HORIZONS[name], t), name, t, aggregates)
+        row = K.kpi_row(horizon_rows(spark, data_dir, HORIZONS[name], t, tiers=tiers), name, t, aggregates)
         out = row if out is None else out.unionByName(row)
     return out
 
 
 @job
 def kpi_snapshot(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_AS_OF,
-                 store: str | None = None) -> DataFrame:
-    """Global KPIs of each horizon at ``as_of``, stored in the KPI table at ``<store>/kpis`` in place of older ones."""
+                 store: str | None = None, tiers: str | None = None) -> DataFrame:
+    """Global KPIs of each horizon at ``as_of``, stored in the KPI table at ``<store>/kpis`` in place of older ones.
+
+    ``tiers`` names a store of maintained tiers to read; without it they are built from the events.
+    """
     store = store or new_run_dir(spark, "kpi_snapshot")
-    return upsert_dated(_kpi_rows(spark, data_dir, as_of), f"{store}/kpis", ("duration", "ts"))
+    return upsert_dated(_kpi_rows(spark, data_dir, as_of, tiers=tiers), f"{store}/kpis", ("duration", "ts"))
 
 
 @job

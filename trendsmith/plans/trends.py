@@ -20,6 +20,7 @@ from trendsmith.operators.series import running_total
 from trendsmith.operators.theil_sen import ARRAY_LIMIT, sens_slopes
 from trendsmith.operators.trends import trend_table
 from trendsmith.plans.common import TimeLike, horizon_rows, job, lookback_points, points
+from trendsmith.sources.sinks import stage
 from trendsmith.sql import RAW_POINTS_SQL, ts_sql
 
 _AS_OF_SQL = ts_sql(DEFAULT_AS_OF)
@@ -200,11 +201,15 @@ def latest_windows(spark: SparkSession, data_dir: str, n: int = SERIES_LENGTH,
 
 @job
 def trend_rows(spark: SparkSession, data_dir: str, name: str, as_of: TimeLike = DEFAULT_AS_OF,
-               array_limit: int = ARRAY_LIMIT) -> DataFrame:
-    """The 17 trend metrics of horizon ``name`` at ``as_of``, from its own tier."""
+               array_limit: int = ARRAY_LIMIT, tiers: str | None = None) -> DataFrame:
+    """The 17 trend metrics of horizon ``name`` at ``as_of``, from its own tier.
+
+    The tier is read from the store ``tiers`` or built once, for metrics and slopes alike.
+    """
     hz = horizon(name)
     t = to_col(as_of)
-    return trend_table(horizon_rows(spark, data_dir, hz, t), hz, t, array_limit=array_limit)
+    rows = horizon_rows(spark, data_dir, hz, t, tiers=tiers)
+    return trend_table(rows if tiers else stage(rows), hz, t, array_limit=array_limit)
 
 
 @job

@@ -106,6 +106,12 @@ def read_tier(spark: SparkSession, path: str, schema=schemas.TIER) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_range(spark: SparkSession, path: str, start: Column, end: Column, schema=schemas.TIER) -> DataFrame:
+    """Rows of a stored tier with start <= ts < end; with literal times only the partitions of their dates are read."""
+    stored = spark.read.schema(schema).parquet(path).filter(F.col("date").between(utc_date(start), utc_date(end)))
+    return stored.filter((F.col("ts") >= start) & (F.col("ts") < end)).select(*schema.fieldNames())
+
+
 def apply_retention(spark: SparkSession, path: str, as_of: Column, keep: timedelta | None,
                     schema=schemas.TIER) -> tuple[int, int]:
     """Remove rows with ts < as_of - keep from a stored tier; empty dates disappear.
@@ -181,16 +187,18 @@ def append_history(trends: DataFrame, path: str, as_of: Column | None = None) ->
 
     Rows that already carry ``computed_at`` keep it. A rerun of the same
     calculation time appends nothing new: rows whose (publication_doi,
-    duration, computed_at) is already stored are skipped.
+    duration, computed_at) is already stored are skipped. The history is
+    partitioned by calculation date, and only the dates in question are read.
     """
     spark = trends.sparkSession
     rows = trends if as_of is None else with_computed_at(trends, as_of)
-    rows = rows.select(*schemas.TREND_COLUMNS, "computed_at")
+    rows = rows.select(*schemas.TREND_COLUMNS, "computed_at", utc_date(F.col("computed_at")).alias("date"))
     if _exists(spark, path):
         keys = ["publication_doi", "duration", "computed_at"]
-        stored = spark.read.parquet(path).select(*keys)
+        rows = stage(rows)
+        stored = on_dates_of(spark.read.parquet(path), rows).select(*keys)
         rows = stage(rows.join(stored, keys, "left_anti"))
-    rows.write.mode("append").parquet(path)
+    _clustered(rows, "date").write.mode("append").partitionBy("date").parquet(path)
 
 
 # --- rankings, KPIs, digests ---------------------------------------------

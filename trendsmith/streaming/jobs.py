@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendsmith import schemas
 from trendsmith.config import CASCADE, HORIZON_NAMES, HORIZONS, as_utc, micros
-from trendsmith.functions.timefn import bucket, minus, to_col, utc_date
+from trendsmith.functions.timefn import bucket, minus, to_col
 from trendsmith.operators import ingest as I
 from trendsmith.operators import kpis as K
 from trendsmith.operators.rollup import as_tier_rows, downsample
@@ -18,7 +18,7 @@ from trendsmith.operators.topics import topic_filtered_rows
 from trendsmith.operators.trends import trend_table
 from trendsmith.session import configure
 from trendsmith.sources import sinks
-from trendsmith.sources.raw_tier import RAW_SCHEMA, merge_points, points_with_offset, read_raw
+from trendsmith.sources.raw_tier import RAW_SCHEMA, merge_points, points_with_offset
 from trendsmith.streaming.store import StreamStore
 
 TIER_PREVIOUS = {name: prev for name, prev, _ in CASCADE}
@@ -67,10 +67,14 @@ def ingest_batch(points: DataFrame, rejects: DataFrame | None, store: StreamStor
 
 def start_event_ingest(spark: SparkSession, data_dir: str, store: StreamStore,
                        available_now: bool = True, max_files: int | None = None,
-                       processing_time: str | None = None):
-    """Delivered events -> validated points -> raw tier, with rejects kept."""
+                       processing_time: str | None = None, source: DataFrame | None = None):
+    """Delivered events -> validated points -> raw tier, with rejects kept.
+
+    ``source`` is any streaming DataFrame of events, such as one from a message
+    topic; without it the event files of ``data_dir`` are the stream.
+    """
     configure(spark)
-    source = table_stream(spark, data_dir, "discussion_events", max_files)
+    source = table_stream(spark, data_dir, "discussion_events", max_files) if source is None else source
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -84,10 +88,14 @@ def start_event_ingest(spark: SparkSession, data_dir: str, store: StreamStore,
 
 def start_message_ingest(spark: SparkSession, data_dir: str, store: StreamStore,
                          available_now: bool = True, max_files: int | None = None,
-                         processing_time: str | None = None):
-    """Raw topic messages -> parsed with a declared schema -> raw tier; bad messages quarantined."""
+                         processing_time: str | None = None, source: DataFrame | None = None):
+    """Raw topic messages -> parsed with a declared schema -> raw tier; bad messages quarantined.
+
+    ``source`` is any streaming DataFrame with topic_offset, received_at and
+    payload; without it the message files of ``data_dir`` are the stream.
+    """
     configure(spark)
-    source = table_stream(spark, data_dir, "event_messages", max_files)
+    source = table_stream(spark, data_dir, "event_messages", max_files) if source is None else source
 
     def each(batch: DataFrame, batch_id: int) -> None:
         parsed = I.parse_messages(batch).persist()
@@ -110,14 +118,11 @@ def refresh_windows(spark: SparkSession, store: StreamStore, tier: str, changed:
     keys = changed.select("doi", bucket(F.col("ts"), every).alias("_b")).distinct().checkpoint()
     if keys.isEmpty():
         return
-    prev_rows = (read_raw(spark, store.raw) if prev == "currently"
-                 else sinks.read_tier(spark, store.tier(prev)))
     # Only the dates that can hold the changed windows are read.
     lo = keys.agg(F.min("_b")).first()[0]
     hi = keys.agg(F.max("_b")).first()[0]
     w = micros(every)
-    src = prev_rows.filter((F.col("ts") >= F.timestamp_micros(F.lit(lo * w)))
-                           & (F.col("ts") < F.timestamp_micros(F.lit((hi + 1) * w))))
+    src = tier_range(spark, store, prev, F.timestamp_micros(F.lit(lo * w)), F.timestamp_micros(F.lit((hi + 1) * w)))
     src = src.withColumn("_b", bucket(F.col("ts"), every)).join(keys, ["doi", "_b"], "left_semi").drop("_b")
     rows = downsample(src, every).checkpoint()
     sinks.upsert_tier(rows, store.tier(tier))
@@ -156,14 +161,16 @@ def read_tiers(spark: SparkSession, store: StreamStore, names: tuple[str, ...])
 
 # --- periodic refreshes ------------------------------------------------------
 
+def tier_range(spark: SparkSession, store: StreamStore, name: str, start: Column, end: Column) -> DataFrame:
+    """Rows of a stored tier, the raw points included, with start <= ts < end."""
+    if name == "currently":
+        return as_tier_rows(sinks.read_range(spark, store.raw, start, end, RAW_SCHEMA))
+    return sinks.read_range(spark, store.tier(name), start, end)
+
+
 def horizon_rows_from_store(spark: SparkSession, store: StreamStore, name: str, as_of: Column) -> DataFrame:
     hz = HORIZONS[name]
-    start = minus(as_of, hz.lookback)
-    path, schema = (store.raw, RAW_SCHEMA) if name == "currently" else (store.tier(name), schemas.TIER)
-    # The dates of the range are literals, so that only their partitions are read.
-    stored = spark.read.schema(schema).parquet(path).filter(F.col("date").between(utc_date(start), utc_date(as_of)))
-    rows = stored.filter((F.col("ts") >= start) & (F.col("ts") < as_of))
-    return as_tier_rows(rows) if name == "currently" else rows.select(*schemas.TIER_COLUMNS)
+    return tier_range(spark, store, name, minus(as_of, hz.lookback), as_of)
 
 
 def latest_tick(name: str, when: datetime) -> datetime:
@@ -220,3 +227,14 @@ def start_ticker(spark: SparkSession, every: timedelta, action: Callable[[dateti
 
     return (ticks.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(processingTime=f"{int(every.total_seconds())} seconds").start())
+
+
+def start_refreshes(spark: SparkSession, store: StreamStore, publications: DataFrame | None = None,
+                    top: DataFrame | None = None, topic: str = "COVID-19") -> tuple:
+    """Refresh the KPIs and the trends of the shortest horizon on their intervals, events or not."""
+    hz = HORIZONS["currently"]
+    kpis = start_ticker(spark, hz.kpi_every, lambda now: refresh_kpis(spark, store, now), store.checkpoint("kpi_ticks"))
+    trends = start_ticker(spark, hz.refresh_every,
+                          lambda now: refresh_trends(spark, store, now, hz.name, publications, top, topic),
+                          store.checkpoint("trend_ticks"))
+    return kpis, trends
