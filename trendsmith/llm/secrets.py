@@ -52,13 +52,15 @@ def random_strings(n: int = SAMPLE_STRINGS, seed: int = 7) -> list[str]:
 
 
 def labelled_samples(docs: DataFrame, sample: int = SAMPLE_DOCS) -> DataFrame:
-    """Samples (text, label): generated random strings (1), and words of ``sample`` documents (0).
+    """Samples (text, label): generated random strings (1), and words of about ``sample`` documents (0).
 
-    The documents are those whose doc_id hashes lowest. Long hexadecimal words
-    are left out, as they are likely secrets themselves.
+    The documents are chosen by hash, in every part of the table alike, and all
+    are taken if there are fewer. Long hexadecimal words are left out, as they
+    are likely secrets themselves.
     """
     spark = docs.sparkSession
-    chosen = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    one_of = max(1, docs.count() // sample)
+    chosen = docs.select("text").filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_of)) == 0)
     words = chosen.select(F.explode(split_words("text", GAP)).alias("text"))
     ordinary = words.filter(~F.col("text").rlike("[0-9a-f]{24,}|AKIA[A-Z0-9]{16,}")).withColumn("label", F.lit(0))
     keys = spark.createDataFrame([(s, 1) for s in random_strings()], "text string, label int")

@@ -23,7 +23,7 @@ RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "b
 # Host words that mark a URL as bad when no labels are given: advertising, gambling, adult and pharmacy spam.
 BAD_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "pharmacy", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
-# Most labelled URLs of each class that the trees are fitted on.
+# About as many labelled URLs of each class are used at most to fit the trees.
 SAMPLE = 20_000
 
 FEATURES = ("length", "host_length", "host_labels", "hyphens", "depth", "digit_ratio", "entropy", "parameters", "suffix_rate")
@@ -92,7 +92,7 @@ class UrlModel:
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE, trees: int = 20, depth: int = 4) -> UrlModel | None:
-    """Fit trees on ``labelled`` (url, label 0 or 1), on at most ``sample`` URLs of each class.
+    """Fit trees on ``labelled`` (url, label 0 or 1), on about ``sample`` URLs of each class at most.
 
     Suffix statistics count all labelled URLs. Returns None if one of the
     classes is missing, since there is then nothing to tell apart.
@@ -105,7 +105,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, trees: int = 20, depth: int =
     # Rates of rare suffixes are drawn towards the overall rate, as if ten more URLs had been seen.
     suffixes = sized(rows.groupBy(_suffix().alias("suffix")).agg(
         ((F.sum("label") + 10 * rate) / (F.count("*") + 10)).alias("suffix_rate")))
-    chosen = [rows.filter(F.col("label") == label).orderBy(F.xxhash64("url"), "url").limit(sample) for label in (0, 1)]
+    chosen = [rows.filter(F.col("label") == label).sample(min(1.0, sample / of), seed=1) for label, of in ((0, n - bad), (1, bad))]
     weight = F.when(F.col("label") == 1, min(n - bad, sample) / min(bad, sample)).otherwise(1.0)
     training = _vectors(lexical(chosen[0].unionByName(chosen[1])), suffixes, rate).withColumn("weight", weight)
     model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=trees, maxDepth=depth, seed=1)
