@@ -171,6 +171,23 @@ def test_history_of_one_publication(spark, sf001):
     assert whole.count() == whole.select("duration", "computed_at").distinct().count() == sum(p.count() for p in parts)
 
 
+def test_development_matches_a_plain_computation(spark, sf0001):
+    rows = read_table(spark, sf0001, "trend_history").toPandas().drop_duplicates()
+    rows["rank"] = rows.groupby(["duration", "computed_at"]).score.rank(method="min", ascending=False).astype(int)
+    rows["number"] = rows.groupby("duration").computed_at.rank(method="dense").astype(int)
+    got = {(r.publication_doi, r.duration): r for r in history.trend_development(spark, sf0001).collect()}
+    groups = dict(list(rows.sort_values("computed_at").groupby(["publication_doi", "duration"])))
+    assert got.keys() == groups.keys()
+    for key, own in groups.items():
+        run = longest = 1
+        for step in own.number.diff().iloc[1:]:
+            run = run + 1 if step == 1 else 1
+            longest = max(longest, run)
+        peak = own[own.score == own.score.max()].iloc[0]
+        assert tuple(got[key][2:]) == (len(own), own.computed_at.iloc[0], own.computed_at.iloc[-1], own.score.iloc[0], own.score.iloc[-1],
+                                       peak.score, peak.computed_at, own["rank"].min(), (own["rank"] <= 10).sum(), longest)
+
+
 def test_every_point_is_matched_or_listed(spark, sf0001):
     rows = history.unmatched_publications(spark, sf0001).toPandas()
     known = {r.doi for r in read_table(spark, sf0001, "publications").collect()}

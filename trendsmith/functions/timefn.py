@@ -69,13 +69,3 @@ def utc_date(ts: Column) -> Column:
 def snapshot_time(as_of: Column) -> Column:
     """Calculation time truncated to whole seconds, as stamped on history rows."""
     return F.date_trunc("second", as_of)
-
-
-def ticks(start: datetime | str, end: datetime | str, every: timedelta) -> list[datetime]:
-    """Scheduled run times ``start + k * every`` for k >= 1 up to ``end`` inclusive."""
-    s, e = as_utc(start), as_utc(end)
-    out, k = [], 1
-    while s + k * every <= e:
-        out.append(s + k * every)
-        k += 1
-    return out
