@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 
 from trendsmith.llm import packing, quality, secrets, token_counts
 
-# Made-up texts: empty, without words, with odd white space, long without any space, and with special-token text.
-ODD = {1: None, 2: "", 3: " \n\t ", 4: "één\u00a0woord\x0btwee\nЖ 🙂🙂\n\n", 5: "x" * 60_000, 6: "end <|endoftext|> here\r\n", 7: "a\n" * 3_000}
+# Made-up texts: empty, without words, with odd white space, long without any space, with special-token text, and with a huge gap.
+ODD = {1: None, 2: "", 3: " \n\t ", 4: "één\u00a0woord\x0btwee\nЖ 🙂🙂\n\n", 5: "x" * 60_000, 6: "end <|endoftext|> here\r\n", 7: "a\n" * 3_000,
+       8: "gap" + " " * 1_200_000 + "gap" + "\n" * 3}
 
 
 @pytest.fixture(scope="module")

@@ -30,12 +30,12 @@ _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens lon
 
 def _encode(folder: str, end: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, _ = load(folder)
+        encode, _ = load(folder)
         part, position = TaskContext.get().partitionId(), 0
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encoder.encode_ordinary(text or "") + [end], "<u2")
+                ids = np.array(encode(text or "") + [end], "<u2")
                 rows.append((part, doc_id, position, len(ids), ids.tobytes()))
                 position += len(ids)
             out = pd.DataFrame(rows, columns=["part", "doc_id", "part_start", "n", "ids"])

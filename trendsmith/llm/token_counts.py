@@ -39,12 +39,12 @@ def attribute(lengths: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _count(folder: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, sizes = load(folder)
+        encode, sizes = load(folder)
         for batch in batches:
             parts = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 plain = (text or "").encode()
-                tokens = sizes[np.array(encoder.encode_ordinary(text or ""), np.int64)]
+                tokens = sizes[np.array(encode(text or ""), np.int64)]
                 starts = line_starts(plain)
                 owned, crossing = attribute(tokens, starts)
                 # Places are given in characters: bytes that do not continue a character.
