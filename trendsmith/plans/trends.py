@@ -3,15 +3,17 @@ the 17-metric trend table of each horizon."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendsmith.config import DEFAULT_AS_OF, HORIZON_NAMES, SERIES_LENGTH, horizon
+from trendsmith.config import DEFAULT_AS_OF, HORIZON_NAMES, SERIES_LENGTH, epoch_micros, horizon, micros
 from trendsmith.functions import series as S
-from trendsmith.functions.timefn import to_col
+from trendsmith.functions.timefn import bucket, to_col
 from trendsmith.operators.lookback import eligible_keys as eligible
+from trendsmith.operators.lookback import filter_keys
+from trendsmith.operators.mann_kendall import mann_kendall
 from trendsmith.operators.metrics import key_stats
 from trendsmith.operators.ranking import rank_desc
 from trendsmith.operators.series import collect_series as collect
@@ -226,6 +228,52 @@ def trend_leaders_all_horizons(spark: SparkSession, data_dir: str, as_of: TimeLi
         "duration", "publication_doi", "rank", "score", "count", "trending")
 
 
+@job
+def trend_significance(spark: SparkSession, data_dir: str, name: str = "month", as_of: TimeLike = DEFAULT_AS_OF,
+                       tiers: str | None = None) -> DataFrame:
+    """Which publications' scores rise or fall by more than chance within a horizon, so that noise isn't taken for a trend.
+
+    Tests the same stored scores, of the same publications, as the slope in the trend table of the horizon.
+    """
+    hz = horizon(name)
+    rows = stage(horizon_rows(spark, data_dir, hz, to_col(as_of), tiers=tiers).select("doi", "ts", "score"))
+    tested = mann_kendall(filter_keys(rows, eligible(rows, hz.min_count)))
+    return tested.withColumnRenamed("doi", "publication_doi")
+
+
+@job
+def forecast_backtest(spark: SparkSession, data_dir: str, start: TimeLike = datetime(2025, 6, 30),
+                      end: TimeLike = DEFAULT_AS_OF, lookback: timedelta = CURRENTLY.lookback,
+                      min_count: int = CURRENTLY.min_count) -> DataFrame:
+    """How far the projected change was off over a past period, beside a forecast that repeats the last value.
+
+    A forecast is made at each series window's start in the period and compared with the score of that window.
+    Points are summed per window once; each forecast then reads a slice of these sums.
+    """
+    window = lookback / SERIES_LENGTH
+    first, after = -(-epoch_micros(start) // micros(window)), epoch_micros(end) // micros(window)
+    ticks, earliest = max(after - first, 0), first - SERIES_LENGTH
+    def at(number: int) -> Column:
+        return F.timestamp_micros(F.lit(number * micros(window)))
+    rows = points(spark, data_dir).filter((F.col("ts") >= at(earliest)) & (F.col("ts") < at(first + ticks)))
+    sums = rows.groupBy("doi", (bucket(F.col("ts"), window) - earliest).cast("int").alias("window")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("score").alias("score"))
+    held = (sums.groupBy("doi").agg(F.map_from_entries(F.collect_list(F.struct("window", F.struct("n", "score")))).alias("held"),
+                                    F.sum("n").alias("n")).filter(F.col("n") > min_count))
+    every = F.transform(F.sequence(F.lit(0), F.lit(ticks + SERIES_LENGTH - 1)), lambda i: F.try_element_at("held", i))
+    # Staged, so that the sums are laid out once and not again for every expression that reads them.
+    dense = stage(held.select("doi", F.transform(every, lambda w: F.coalesce(w["n"], F.lit(0))).alias("counts"),
+                              F.transform(every, lambda w: F.coalesce(w["score"], F.lit(0.0))).alias("scores")))
+    due = F.filter(F.sequence(F.lit(0), F.lit(ticks)), lambda i: (i < ticks) & (F.aggregate(
+        F.slice("counts", i + 1, SERIES_LENGTH), F.lit(0).cast("long"), lambda total, n: total + n) > min_count))
+    made = dense.select("doi", "scores", F.explode(due).alias("tick")).select(
+        "doi", F.slice("scores", F.col("tick") + 1, SERIES_LENGTH).alias("series"),
+        F.col("scores")[F.col("tick") + SERIES_LENGTH].alias("actual"))
+    off = made.select("doi", (S.holt_forecast("series")["forecast"] - F.col("actual")).alias("off"),
+                      F.abs(F.element_at("series", -1) - F.col("actual")).alias("naive"))
+    return off.groupBy("doi").agg(F.count(F.lit(1)).alias("n_forecasts"), F.avg(F.abs("off")).alias("mae"),
+                                  F.avg("off").alias("bias"), F.avg("naive").alias("naive_mae"))
+
 
 _CUR_W_US = 360_000_000  # 6 min series window of the 6 h lookback
 _CUR_LAST = (1751328000000000 - 1) // _CUR_W_US  # last series window before the default time
