@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from trendsmith import schemas
 from trendsmith.operators import ingest as I
 from trendsmith.session import checkpoint_root
-from trendsmith.sources.sinks import _exists, on_dates_of, read_tier, stage, upsert_tier, with_date, write_tier
+from trendsmith.sources.sinks import (_exists, on_dates_of, read_tier, stage, stored_rows_near, upsert_tier, with_date,
+                                      write_tier)
 
 RAW_SCHEMA = T.StructType(schemas.POINTS.fields + [T.StructField("topic_offset", T.LongType())])
 _VALUES = [c for c in RAW_SCHEMA.fieldNames() if c not in ("doi", "ts")]
@@ -27,6 +28,13 @@ def event_points(events: DataFrame) -> DataFrame:
     return points_with_offset(I.flatten_events(events))
 
 
+def unseen_points(new: DataFrame, path: str) -> DataFrame:
+    """The points of ``new`` that a merge would store: those without a stored point of the same or a greater offset."""
+    stored = stored_rows_near(new, path, RAW_SCHEMA).select("doi", "ts", F.col("topic_offset").alias("_stored"))
+    return (new.join(stored, ["doi", "ts"], "left")
+            .filter(F.col("_stored").isNull() | (F.col("_stored") < F.col("topic_offset"))).drop("_stored"))
+
+
 def merge_points(new: DataFrame, path: str) -> DataFrame:
     """Upsert points on (doi, ts): a stored point is replaced only by a greater topic_offset.
 

@@ -74,6 +74,14 @@ def on_dates_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return stored.filter(F.col("date").isin(dates))
 
 
+def stored_rows_near(rows: DataFrame, path: str, schema=schemas.TIER) -> DataFrame:
+    """The stored rows of a tier on the dates of ``rows``; none if there is no such tier yet."""
+    spark = rows.sparkSession
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return on_dates_of(spark.read.schema(schema).parquet(path), with_date(rows)).select(*schema.fieldNames())
+
+
 def upsert_dated(rows: DataFrame, path: str, keys: tuple[str, ...]) -> DataFrame:
     """Upsert rows with a ``ts`` on ``keys`` into a date-partitioned table; only touched dates are read and rewritten.
 

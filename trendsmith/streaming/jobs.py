@@ -110,23 +110,28 @@ def start_message_ingest(spark: SparkSession, data_dir: str, store: StreamStore,
 
 # --- tiers --------------------------------------------------------------------
 
-def refresh_windows(spark: SparkSession, store: StreamStore, tier: str, changed: DataFrame,
-                    batch_id: int) -> None:
-    """Recompute the windows of ``tier`` that hold changed rows of the tier below."""
+def changed_windows(spark: SparkSession, store: StreamStore, tier: str, changed: DataFrame) -> DataFrame | None:
+    """The windows of ``tier`` that hold changed rows (doi, ts) of the tier below, computed anew; None if there are none."""
     every = TIER_WINDOW[tier]
     prev = TIER_PREVIOUS[tier]
     keys = changed.select("doi", bucket(F.col("ts"), every).alias("_b")).distinct().checkpoint()
-    if keys.isEmpty():
-        return
     # Only the dates that can hold the changed windows are read.
-    lo = keys.agg(F.min("_b")).first()[0]
-    hi = keys.agg(F.max("_b")).first()[0]
+    lo, hi = keys.agg(F.min("_b"), F.max("_b")).first()
+    if lo is None:
+        return None
     w = micros(every)
     src = tier_range(spark, store, prev, F.timestamp_micros(F.lit(lo * w)), F.timestamp_micros(F.lit((hi + 1) * w)))
     src = src.withColumn("_b", bucket(F.col("ts"), every)).join(keys, ["doi", "_b"], "left_semi").drop("_b")
-    rows = downsample(src, every).checkpoint()
-    sinks.upsert_tier(rows, store.tier(tier))
-    _log_changes(rows, store, tier, batch_id)
+    return downsample(src, every).checkpoint()
+
+
+def refresh_windows(spark: SparkSession, store: StreamStore, tier: str, changed: DataFrame,
+                    batch_id: int) -> None:
+    """Recompute and store the windows of ``tier`` that hold changed rows of the tier below."""
+    rows = changed_windows(spark, store, tier, changed)
+    if rows is not None:
+        sinks.upsert_tier(rows, store.tier(tier))
+        _log_changes(rows, store, tier, batch_id)
 
 
 def start_tier(spark: SparkSession, store: StreamStore, tier: str, available_now: bool = True,
