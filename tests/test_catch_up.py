@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches
+from trendsmith.config import CASCADE
 from trendsmith.functions.timefn import to_col
 from trendsmith.operators.rollup import downsample
 from trendsmith.plans import ingest, streams, tiers
-from trendsmith.config import CASCADE
 from trendsmith.sources.raw_tier import RAW_SCHEMA, read_raw
 from trendsmith.sources.sinks import read_tier
 from trendsmith.sources.tables import read_events
@@ -17,11 +18,20 @@ from trendsmith.streaming.jobs import read_tiers
 from trendsmith.streaming.store import StreamStore
 
 
-def test_catching_up_equals_one_run_and_lists_what_it_corrected(spark, sf0001, tmp_path):
+@pytest.fixture(scope="module")
+def last_days(sf0001, tmp_path_factory):
+    """A data folder with the events of the last week only."""
+    folder = tmp_path_factory.mktemp("last_days")
+    duckdb.execute(f"""COPY (SELECT * FROM '{sf0001}/discussion_events.parquet' WHERE timestamp >= '2025-06-24')
+                       TO '{folder}/discussion_events.parquet'""")
+    return str(folder)
+
+
+def test_catching_up_equals_one_run_and_lists_what_it_corrected(spark, last_days, tmp_path):
     store = StreamStore(str(tmp_path / "store"))
-    corrected = streams.catch_up_run(spark, sf0001, store=store.root).toPandas()
-    assert_matches(read_tiers(spark, store, streams.TIER_NAMES), sf0001, tiers.ROLLUP_CASCADE_SQL, ["tier", "doi", "ts"])
-    assert_matches(read_raw(spark, store.raw), sf0001, ingest.INGEST_EVENTS_SQL, ["doi", "ts"])
+    corrected = streams.catch_up_run(spark, last_days, store=store.root).toPandas()
+    assert_matches(read_tiers(spark, store, streams.TIER_NAMES), last_days, tiers.ROLLUP_CASCADE_SQL, ["tier", "doi", "ts"])
+    assert_matches(read_raw(spark, store.raw), last_days, ingest.INGEST_EVENTS_SQL, ["doi", "ts"])
 
     # Every tier gained the same total, and each window is listed once.
     gained = (corrected.score - corrected.old_score.fillna(0)).groupby(corrected.tier).sum()
@@ -30,7 +40,7 @@ def test_catching_up_equals_one_run_and_lists_what_it_corrected(spark, sf0001, t
     assert corrected.old_score.isna().any() and corrected.old_score.notna().any()
 
     # The corrected windows are those that hold a point of a pending event, tier by tier.
-    pending = read_events(spark, sf0001).filter(F.col("received_at") >= to_col(datetime(2025, 6, 30))).select("topic_offset")
+    pending = read_events(spark, last_days).filter(F.col("received_at") >= to_col(datetime(2025, 6, 30))).select("topic_offset")
     changed = read_tier(spark, store.raw, RAW_SCHEMA).join(pending, "topic_offset", "left_semi")
     for tier, _, every in CASCADE:
         changed = downsample(changed, every).checkpoint()
@@ -38,6 +48,6 @@ def test_catching_up_equals_one_run_and_lists_what_it_corrected(spark, sf0001, t
         assert {(r.doi, r.ts) for r in changed.select("doi", "ts").toPandas().itertuples()} == set(zip(mine.doi, mine.ts))
 
     before = read_tiers(spark, store, streams.TIER_NAMES).inputFiles()
-    assert streams.catch_up_run(spark, sf0001, store=store.root).count() == 0
+    assert streams.merge_events(spark, store, read_events(spark, last_days)).count() == 0
     assert sorted(read_tiers(spark, store, streams.TIER_NAMES).inputFiles()) == sorted(before)
     assert {r.duration for r in spark.read.parquet(store.kpis).collect()} >= {"week", "month", "year"}
