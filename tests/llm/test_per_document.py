@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -100,3 +101,14 @@ def test_character_models_tell_held_out_strings_apart(spark):
     keys = [secrets.score(s, ratios) >= 0.5 for s in secrets.random_strings(600, seed=99)]
     plain = [secrets.score(s, ratios) >= 0.5 for s in names(600, 2)]
     assert np.mean(keys) > 0.95 and np.mean(plain) < 0.02
+
+
+def test_keys_in_a_third_of_the_documents_are_still_found(spark, docs, sf001):
+    # All keys here are made up for the test.
+    draw = random.Random(8)
+    texts = [r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").limit(600).collect()]
+    keys = {n: ["".join(draw.choices(string.ascii_letters + string.digits, k=40)) for _ in range(5)] for n in range(0, 600, 3)}
+    table = docs({n: " ".join([t, *keys.get(n, [])]) for n, t in enumerate(texts)})
+    found = {r.doc_id: r.n_random for r in secrets.secrets_in(table).collect()}
+    assert sum(found[n] for n in keys) >= 0.99 * 5 * len(keys)
+    assert sum(found[n] for n in found if n not in keys) < 5

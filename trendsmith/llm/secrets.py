@@ -36,6 +36,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 GAP = r"[^A-Za-z0-9+/_=-]+"
+# Words that could be keys by their form, as a candidate is.
+KEY_LIKE = "^(?=.*[0-9])(?=.*[A-Za-z]).{20,}$"
 
 # Mean log-likelihood ratio per character pair from which a candidate is random.
 THRESHOLD = 1.6
@@ -55,14 +57,15 @@ def labelled_samples(docs: DataFrame, sample: int = SAMPLE_DOCS) -> DataFrame:
     """Samples (text, label): generated random strings (1), and words of about ``sample`` documents (0).
 
     The documents are chosen by hash, in every part of the table alike, and all
-    are taken if there are fewer. Long hexadecimal words are left out, as they
-    are likely secrets themselves.
+    are taken if there are fewer. Long hexadecimal words, and long words with letters
+    and digits, are left out, as they may be secrets themselves. To teach the
+    models such identifiers, add them with label 0 before training.
     """
     spark = docs.sparkSession
     one_of = max(1, docs.count() // sample)
     chosen = docs.select("text").filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_of)) == 0)
     words = chosen.select(F.explode(split_words("text", GAP)).alias("text"))
-    ordinary = words.filter(~F.col("text").rlike("[0-9a-f]{24,}|AKIA[A-Z0-9]{16,}")).withColumn("label", F.lit(0))
+    ordinary = words.filter(~F.col("text").rlike(f"[0-9a-f]{{24,}}|AKIA[A-Z0-9]{{16,}}|{KEY_LIKE}")).withColumn("label", F.lit(0))
     keys = spark.createDataFrame([(s, 1) for s in random_strings()], "text string, label int")
     return ordinary.unionByName(keys)
 
