@@ -112,3 +112,15 @@ def test_keys_in_a_third_of_the_documents_are_still_found(spark, docs, sf001):
     found = {r.doc_id: r.n_random for r in secrets.secrets_in(table).collect()}
     assert sum(found[n] for n in keys) >= 0.99 * 5 * len(keys)
     assert sum(found[n] for n in found if n not in keys) < 5
+
+
+def test_keys_of_all_kinds_are_found_at_the_threshold_in_use(spark, sf001):
+    # All keys here are made up for the test.
+    ratios = secrets.train(secrets.labelled_samples(spark.read.parquet(f"{sf001}/documents.parquet")))
+    draw = random.Random(11)
+    kinds = {"hex": ("0123456789ABCDEF", 40, ""), "base 32": (string.ascii_uppercase + "234567", 32, ""),
+             "base 62": (string.ascii_letters + string.digits, 40, ""),
+             "in a path": (string.ascii_letters + string.digits, 24, "/users/reset/session/")}
+    for kind, (signs, n, before) in kinds.items():
+        keys = [before + "".join(draw.choices(signs, k=n)) for _ in range(300)]
+        assert np.mean([secrets.score(key, ratios) >= secrets.THRESHOLD for key in keys]) > 0.95, kind

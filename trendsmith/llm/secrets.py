@@ -4,7 +4,8 @@ Passwords and keys in a known form are found by pattern. Others are long
 random strings, which look unlike the names, words and numbers around them.
 Two Markov models of adjacent characters, one of random strings and one of
 ordinary identifiers, score each candidate by the mean log-likelihood ratio of
-its character pairs.
+its character pairs, in the stretch where it is greatest: a key may be joined
+to ordinary text, as in a path.
 """
 
 from __future__ import annotations
@@ -41,16 +42,19 @@ KEY_LIKE = "^(?=.*[0-9])(?=.*[A-Za-z]).{20,}$"
 
 # Mean log-likelihood ratio per character pair from which a candidate is random.
 THRESHOLD = 1.6
+# Characters of the stretch that is scored: the least length of a candidate.
+STRETCH = 20
 # Documents whose words serve as samples of ordinary identifiers, and generated random strings.
 SAMPLE_DOCS = 2_000
 SAMPLE_STRINGS = 4_000
 
 
 def random_strings(n: int = SAMPLE_STRINGS, seed: int = 7) -> list[str]:
-    """Made-up keys of 20 to 64 characters: hexadecimal, base 62 and base 64 in turn."""
+    """Made-up keys of 20 to 64 characters: hexadecimal of either case, base 62, base 64 and base 32 in turn."""
     draw = random.Random(seed)
-    kinds = ("0123456789abcdef", string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/")
-    return ["".join(draw.choices(kinds[k % 3], k=draw.randint(20, 64))) for k in range(n)]
+    kinds = ("0123456789abcdef", string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/",
+             "0123456789ABCDEF", string.ascii_uppercase + "234567")
+    return ["".join(draw.choices(kinds[k % len(kinds)], k=draw.randint(20, 64))) for k in range(n)]
 
 
 def labelled_samples(docs: DataFrame, sample: int = SAMPLE_DOCS) -> DataFrame:
@@ -88,8 +92,11 @@ def train(samples: DataFrame) -> np.ndarray:
 
 
 def score(text: str, ratios: np.ndarray) -> float:
+    """The greatest mean ratio of any ``STRETCH`` characters in a row, or of all if there are fewer."""
     places = [ALPHABET.index(c) for c in text]
-    return float(ratios[places[:-1], places[1:]].mean())
+    sums = np.concatenate(([0], np.cumsum(ratios[places[:-1], places[1:]])))
+    pairs = min(STRETCH, len(text)) - 1
+    return float((sums[pairs:] - sums[:-pairs]).max() / pairs)
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
