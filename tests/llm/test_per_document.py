@@ -11,18 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trendsmith.llm import packing, quality, secrets, token_counts
+from trendsmith.llm import packing, quality, secrets, token_counts, tokenizer
 
 # Made-up texts: empty, without words, with odd white space, long without any space, with special-token text, and with a huge gap.
 ODD = {1: None, 2: "", 3: " \n\t ", 4: "één\u00a0woord\x0btwee\nЖ 🙂🙂\n\n", 5: "x" * 60_000, 6: "end <|endoftext|> here\r\n", 7: "a\n" * 3_000,
-       8: "gap" + " " * 1_200_000 + "gap" + "\n" * 3}
+       8: "gap" + " " * 1_200_000 + "gap" + "\n" * 3, 9: "gap" + " " * 100_000 + "<|endoftext|>"}
 
 
 @pytest.fixture(scope="module")
 def encoder():
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return lambda text: reference.encode(text or "", add_special_tokens=False).ids
 
 
 def test_packing_restores_every_document(docs, encoder):
@@ -124,3 +123,9 @@ def test_keys_of_all_kinds_are_found_at_the_threshold_in_use(spark, sf001):
     for kind, (signs, n, before) in kinds.items():
         keys = [before + "".join(draw.choices(signs, k=n)) for _ in range(300)]
         assert np.mean([secrets.score(key, ratios) >= secrets.THRESHOLD for key in keys]) > 0.95, kind
+
+
+def test_special_tokens_have_their_own_id(encoder):
+    encode, sizes = tokenizer.load(os.environ["TOKENIZER_DIR"])
+    assert encode(ODD[6])[:4] == encoder(ODD[6])[:4] == [437, 220, 50256, 994]
+    assert sizes[50256] == len("<|endoftext|>")

@@ -1,9 +1,10 @@
 """Byte-level BPE token ids and their byte lengths, from a vocabulary folder.
 
 The rank file gives the same ids as the JSON file of the same vocabulary does
-with the ``tokenizers`` library, several times faster. Only texts with a very
+with the ``tokenizers`` library, several times faster. Only texts that hold the
+string of a special token, which has an id of its own, and texts with a very
 long run of white space, which overflows the fast encoder, go through
-``tokenizers``. Special-token strings in a text count as ordinary text.
+``tokenizers``.
 """
 
 from __future__ import annotations
@@ -34,9 +35,7 @@ def default_folder() -> str:
 
 @functools.cache
 def _steady(folder: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(os.path.join(folder, VOCABULARY))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(folder, VOCABULARY))
 
 
 @functools.cache
@@ -44,13 +43,14 @@ def load(folder: str) -> tuple[Callable[[str], list[int]], np.ndarray]:
     """A function from a text to its ids and, for each id, the number of bytes its token stands for."""
     with open(os.path.join(folder, RANKS), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-    for token, rank in ranks.items():
+    special = {token.content: number for number, token in _steady(folder).get_added_tokens_decoder().items()}
+    lengths = np.zeros(max(*ranks.values(), *special.values()) + 1, np.int64)
+    for token, rank in (ranks | {content.encode(): number for content, number in special.items()}).items():
         lengths[rank] = len(token)
     fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> list[int]:
-        if _LONG_GAP.search(text):
+        if any(content in text for content in special) or _LONG_GAP.search(text):
             return _steady(folder).encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 
