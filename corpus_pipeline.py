@@ -20,7 +20,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take repeated lines out of the texts; documents that lose every line long enough to judge go."""
+    """Take repeated lines out of the texts; documents with nothing new left go."""
     kept = line_dedup.remove_repeated_lines(docs).filter(~F.col("all_gone"))
     new = {"text": F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("row.text")),
            "n_chars": F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))}

@@ -116,6 +116,13 @@ def test_repeated_lines_match_brute_force(docs, words):
     assert got[73].all_gone and not got[70].all_gone and len(gone) > 60
 
 
+def test_a_document_goes_only_if_nothing_new_is_left(docs, words):
+    footer = " ".join(words(12, 1))
+    texts = {1: f"{footer}\nHome", 2: f"Eggs\nMilk\n{footer}", 3: f"Home\n\n{footer}", 4: f"Milk\n{footer}", 5: "Milk"}
+    got = {r.row.doc_id: r.all_gone for r in line_dedup.remove_repeated_lines(docs(texts)).collect()}
+    assert got == {1: False, 2: False, 3: True, 4: True, 5: False}
+
+
 def test_benchmark_passages_match_brute_force(spark, docs, words):
     items = {1: words(40, 1), 2: words(10, 2), 3: words(4, 3), 10: words(12, 2), 4: [], 5: words(40, 1)[5:30], 6: ["sole"]}
     bench = spark.createDataFrame([(i, "; ".join(w)) for i, w in items.items()] + [(7, None)], "item_id long, text string")

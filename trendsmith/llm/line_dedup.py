@@ -82,32 +82,36 @@ def _near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
             .filter(_one_edit(F.col("words"), F.col("earlier"))).select("at").distinct())
 
 
-def _judged_lines(docs: DataFrame) -> DataFrame:
-    """Each line of enough words: its place (at), a digest of its words (same) and its halves."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each line with a word: its place (at), a digest of its words (same), whether it is judged, and its halves."""
     def line(text: Column, number: Column) -> Column:
         return bind(split_words(text), lambda words: F.struct(
             number.alias("line"), F.size(words).alias("n"), F.unhex(F.md5(F.array_join(words, " "))).alias("same"),
-            _halves(words).alias("halves")))
-    judged = F.filter(F.transform(_text_lines(F.col("text")), line), lambda line: line["n"] >= MIN_WORDS)
-    return (docs.select("doc", F.explode(judged).alias("found"))
-            .select(F.struct("doc", "found.line").alias("at"), "found.same", "found.halves"))
+            (F.size(words) >= MIN_WORDS).alias("judged"),
+            F.when(F.size(words) >= MIN_WORDS, _halves(words)).alias("halves")))
+    found = F.filter(F.transform(_text_lines(F.col("text")), line), lambda line: line["n"] > 0)
+    return (docs.select("doc", F.explode(found).alias("found"))
+            .select(F.struct("doc", "found.line").alias("at"), "found.same", "found.judged", "found.halves"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines that repeat an earlier one; ``docs`` has doc and text.
 
     Returns per document that has any: doc, gone (the numbers of these lines)
-    and whether they are all its lines long enough to be judged (all_gone).
+    and whether nothing new is left without them (all_gone): each other line with a
+    word stands in an earlier document, too.
     """
-    lines = stored(_judged_lines(docs))
+    lines = stored(_lines(docs))
     firsts = stored(lines.groupBy("same").agg(F.min(F.struct("at", "halves")).alias("first"), F.count("*").alias("n"))
                     .select("same", "first.*", "n"))
-    copies = (lines.select("same", "at").join(firsts.filter("n > 1").select("same", F.col("at").alias("first")), "same")
-              .filter("at > first").select("at"))
-    gone = copies.unionByName(_near_repeats(docs, firsts.select("at", "halves")))
-    gone = gone.groupBy("at.doc").agg(F.collect_set("at.line").alias("gone"))
-    judged = lines.select("at").distinct().groupBy("at.doc").agg(F.count("*").alias("judged"))
-    return gone.join(judged, "doc").select("doc", "gone", (F.size("gone") == F.col("judged")).alias("all_gone"))
+    copies = (lines.filter("judged").select("same", "at").join(firsts.filter("n > 1").select("same", F.col("at").alias("first")), "same")
+              .filter("at > first").select("at", F.lit(0).alias("near")))
+    near = _near_repeats(docs, firsts.select("at", "halves")).withColumn("near", F.lit(1))
+    gone = copies.unionByName(near).groupBy("at.doc").agg(F.collect_set("at.line").alias("gone"), F.sum("near").alias("near"))
+    # Near repeats are the first of their words, so a document has something new if it has more firsts than these.
+    new = firsts.groupBy("at.doc").agg(F.count("*").alias("new"))
+    return (gone.join(new, "doc", "left")
+            .select("doc", "gone", (F.coalesce("new", F.lit(0)) == F.col("near")).alias("all_gone")))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -117,9 +121,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     are judged on the input, so a chain of small changes goes but for its
     start. Words are compared, not the white space between them. Returns one
     row per input row: n_lines, n_removed, text (the lines that stay), all_gone
-    (whether no line of five words or more stays of those there were) and row
-    (the input row as a struct). A null text is one empty line. Rows with equal
-    doc_id are one document; a null doc_id comes last.
+    (whether lines went and all that stay with a word stand in earlier documents,
+    too) and row (the input row as a struct). A null text is one empty line. Rows
+    with equal doc_id are one document; a null doc_id comes last.
     """
     rows = docs.select(order_id("doc_id").alias("doc"), "text", F.struct("*").alias("row"))
     gone = sized(repeated_lines(rows.select("doc", "text")))
