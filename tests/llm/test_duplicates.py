@@ -106,7 +106,7 @@ def test_repeated_lines_match_brute_force(docs, words):
         texts[n] = "\n".join(lines)
     texts |= {70: None, 71: "", 72: "\n\n", 73: texts[0]}
     lines = [(n, k, line.split()) for n, t in sorted(texts.items()) for k, line in enumerate((t or "").split("\n"))]
-    gone = {(n, k) for at, (n, k, line) in enumerate(lines) if len(line) >= 5 and any(
+    gone = {(n, k) for at, (n, k, line) in enumerate(lines) if (len(line) >= 5 or len("".join(line)) >= 15) and any(
         line == other or (min(len(line), len(other)) >= 10 and one_edit(line, other)) for _, _, other in lines[:at])}
     table = docs(texts).withColumn("doc", F.lit("x")).withColumn("gone", F.lit(1))
     got = {r.row.doc_id: r for r in line_dedup.remove_repeated_lines(table).collect()}
@@ -116,6 +116,15 @@ def test_repeated_lines_match_brute_force(docs, words):
     assert got[73].all_gone and not got[70].all_gone and len(gone) > 60
 
 
+def test_long_lines_of_few_words_are_compared(docs):
+    chinese = "".join(chr(0x4E00 + 7 * n) for n in range(40))
+    texts = {1: f"{chinese}\nTerms and conditions\nHome", 2: f"{chinese}\nTerms and conditions\nHome",
+             3: f"{chinese[:20]}新{chinese[21:]}\nother", 4: f"{chinese[:20]}新的{chinese[22:]}", 5: f"{chinese[::-1]}"}
+    got = {r.row.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs(texts)).collect()}
+    # The fourth differs by two characters from the first, but by one from the third.
+    assert got == {1: texts[1], 2: "Home", 3: "other", 4: "", 5: texts[5]}
+
+
 def test_a_document_goes_only_if_nothing_new_is_left(docs, words):
     footer = " ".join(words(12, 1))
     texts = {1: f"{footer}\nHome", 2: f"Eggs\nMilk\n{footer}", 3: f"Home\n\n{footer}", 4: f"Milk\n{footer}", 5: "Milk"}

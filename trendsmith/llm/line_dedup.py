@@ -11,25 +11,49 @@ and the words of line and witness are compared before the line goes.
 A single edit leaves the first or the second half of a line unchanged. Only
 lines that share such a half with another one emit variants, which loses no
 pair and spares most lines the cost.
+
+Scripts such as Chinese and Thai put no spaces between words, so lines of few
+words are also judged by their length, and their characters take the place of
+words in the comparison.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendsmith.llm.common import bind, order_id, sized, split_words, stored
 
-# Shorter lines carry too little to be called repeated and always stay.
+# Lines with fewer words and also fewer characters, not counting ASCII signs, carry too little to be called
+# repeated and always stay.
 MIN_WORDS = 5
+MIN_CHARS = 15
 # From this length on, one differing word still means the same line.
 NEAR_WORDS = 10
+# The same for characters of scripts without spaces.
+NEAR_CHARS = 20
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _text_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _long_enough(words: Column) -> Column:
+    letters = F.translate(F.array_join(words, ""), string.punctuation, "")
+    return (F.size(words) >= MIN_WORDS) | (F.length(letters) >= MIN_CHARS)
+
+
+def _units(words: Column) -> Column:
+    """What an edit changes: a word or, in lines of few words, a character of a script without spaces."""
+    line = F.array_join(words, " ")
+    apart = bind(split_words(F.regexp_replace(line, _UNSPACED, " $0 ")),
+                 lambda signs: F.when(F.size(signs) >= NEAR_CHARS, signs).otherwise(words))
+    return F.when((F.size(words) >= NEAR_WORDS) | (F.octet_length(line) == F.length(line)), words).otherwise(apart)
+
+
 def _halves(words: Column) -> Column:
     """Hashes of the leading and trailing halves that a line shares with any line one edit away."""
     n = F.size(words)
@@ -71,7 +95,7 @@ def _near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     held = docs.join(sized(asked), "doc").select("doc", _text_lines(F.col("text")).alias("lines"), "asked")
     # Repeated rows of a document give its lines twice; one of each is enough.
     lines = stored(held.select("doc", "lines", F.explode("asked").alias("line"))
-                   .select(F.struct("doc", "line").alias("at"), split_words(F.col("lines")[F.col("line")]).alias("words"))
+                   .select(F.struct("doc", "line").alias("at"), _units(split_words(F.col("lines")[F.col("line")])).alias("words"))
                    .dropDuplicates(["at"]))
     variants = lines.select("at", F.explode(_variants(F.col("words"))).alias("variant"))
     groups = (variants.groupBy("variant").agg(F.min("at").alias("witness"), F.count("*").alias("n"))
@@ -87,8 +111,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     def line(text: Column, number: Column) -> Column:
         return bind(split_words(text), lambda words: F.struct(
             number.alias("line"), F.size(words).alias("n"), F.unhex(F.md5(F.array_join(words, " "))).alias("same"),
-            (F.size(words) >= MIN_WORDS).alias("judged"),
-            F.when(F.size(words) >= MIN_WORDS, _halves(words)).alias("halves")))
+            _long_enough(words).alias("judged"), bind(_units(words), _halves).alias("halves")))
     found = F.filter(F.transform(_text_lines(F.col("text")), line), lambda line: line["n"] > 0)
     return (docs.select("doc", F.explode(found).alias("found"))
             .select(F.struct("doc", "found.line").alias("at"), "found.same", "found.judged", "found.halves"))
