@@ -70,26 +70,27 @@ def window_anchors(words: list[bytes], size: int) -> np.ndarray:
     return least.view(np.int64)
 
 
-def merge(docs: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Maximal intervals (doc, start, stop) covered by windows of ``size`` words."""
-    order = np.lexsort((starts, docs))
-    docs, starts = docs[order], starts[order]
+def merge(docs: np.ndarray, digests: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Maximal intervals (doc, digest, start, stop) covered by windows of ``size`` words."""
+    order = np.lexsort((starts, digests, docs))
+    docs, digests, starts = docs[order], digests[order], starts[order]
     fresh = np.ones(len(docs), bool)
-    fresh[1:] = (docs[1:] != docs[:-1]) | (starts[1:] > starts[:-1] + size)
+    fresh[1:] = (docs[1:] != docs[:-1]) | (digests[1:] != digests[:-1]) | (starts[1:] > starts[:-1] + size)
     last = np.append(np.flatnonzero(fresh)[1:] - 1, len(docs) - 1)[:np.count_nonzero(fresh)]
-    return docs[fresh], starts[fresh], starts[last] + size
+    return docs[fresh], digests[fresh], starts[fresh], starts[last] + size
 
 
-def _settle(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, size: int) -> Iterator[pd.DataFrame]:
+def _settle(hashes: np.ndarray, docs: np.ndarray, digests: np.ndarray, starts: np.ndarray,
+            size: int) -> Iterator[pd.DataFrame]:
     order = np.lexsort((docs, hashes))
-    hashes, docs, starts = hashes[order], docs[order], starts[order]
+    hashes, docs, digests, starts = hashes[order], docs[order], digests[order], starts[order]
     fresh = np.ones(len(hashes), bool)
     fresh[1:] = hashes[1:] != hashes[:-1]
     later = docs > docs[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
-    doc, start, stop = merge(docs[later], starts[later], size)
-    yield pd.DataFrame({"key": doc, "doc": doc, "start": start, "stop": stop})
+    doc, digest, start, stop = merge(docs[later], digests[later], starts[later], size)
+    yield pd.DataFrame({"key": digest, "doc": doc, "digest": digest, "start": start, "stop": stop})
     rest = ~later
-    yield pd.DataFrame({"key": hashes[rest].view(np.int64), "doc": docs[rest], "start": starts[rest],
+    yield pd.DataFrame({"key": hashes[rest].view(np.int64), "doc": docs[rest], "digest": digests[rest], "start": starts[rest],
                         "stop": np.zeros(np.count_nonzero(rest), np.int32)})
 
 
@@ -98,14 +99,15 @@ def _anchors(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             runs = []
-            for doc, text in zip(batch["doc"], batch["text"]):
+            for doc, digest, text in zip(batch["doc"], batch["digest"], batch["text"]):
                 anchors = window_anchors((text or "").encode().split(), size)
                 if len(anchors):
                     edges = np.flatnonzero(np.diff(anchors)) + 1
                     start = np.concatenate(([0], edges))
-                    runs.append((anchors[start], np.full(len(start), doc, np.int64), start, np.append(edges, len(anchors))))
+                    runs.append((anchors[start], np.full(len(start), doc, np.int64), np.full(len(start), digest, np.int64),
+                                 start, np.append(edges, len(anchors))))
             if runs:
-                yield pd.DataFrame(dict(zip(("anchor", "doc", "start", "stop"), map(np.concatenate, zip(*runs)))))
+                yield pd.DataFrame(dict(zip(("anchor", "doc", "digest", "start", "stop"), map(np.concatenate, zip(*runs)))))
 
     return run
 
@@ -126,9 +128,10 @@ def _union():
 
 
 def _intervals(rows: DataFrame) -> DataFrame:
-    """Per document the maximal intervals that its intervals (doc, start, stop) make up, as two arrays."""
-    held = rows.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("held"))
-    return held.select("doc", _union()("held.start", "held.stop").alias("one")).select("doc", "one.*")
+    """Per text the maximal intervals that its intervals (doc, digest, start, stop) make up, as two arrays."""
+    held = rows.groupBy("doc", "digest").agg(F.collect_list(F.struct("start", "stop")).alias("held"))
+    return (held.select("doc", "digest", _union()("held.start", "held.stop").alias("one"))
+            .select("doc", "digest", "one.*"))
 
 
 def _windows(size: int):
@@ -137,14 +140,13 @@ def _windows(size: int):
         total = 0
 
         def settle():
-            hashes, docs, starts = (np.concatenate(c) for c in zip(*held))
-            return _settle(hashes, docs, starts, size)
+            return _settle(*(np.concatenate(c) for c in zip(*held)), size)
 
         for batch in batches:
-            for doc, text, first, last in zip(batch["doc"], batch["text"], batch["start"], batch["stop"]):
+            for doc, digest, text, first, last in zip(*(batch[c] for c in ("doc", "digest", "text", "start", "stop"))):
                 starts = np.concatenate([np.arange(a, b, dtype=np.int32) for a, b in zip(first, last)])
                 hashes = window_hashes((text or "").encode().split(), size)[starts]
-                held.append((hashes, np.full(len(starts), doc, np.int64), starts))
+                held.append((hashes, np.full(len(starts), doc, np.int64), np.full(len(starts), digest, np.int64), starts))
                 total += len(starts)
                 if total >= HELD:
                     yield from settle()
@@ -175,18 +177,24 @@ def _cut():
     return cut
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts with their order (doc) and a digest that tells those of equal or no doc_id apart."""
+    return docs.select(order_id("doc_id").alias("doc"), F.xxhash64("text").alias("digest"), "text")
+
+
 def repeated_intervals(docs: DataFrame, size: int = WINDOW) -> DataFrame:
-    """Per document (doc) the intervals of words [starts, stops) that an earlier document has."""
-    rows = small_batches(docs).select(order_id("doc_id").alias("doc"), "text")
-    anchors = stored(rows.mapInPandas(_anchors(size), "anchor long, doc long, start int, stop int"))
+    """Per text (doc, digest) the intervals of words [start, stop) that an earlier document has."""
+    rows = _keyed(small_batches(docs))
+    anchors = stored(rows.mapInPandas(_anchors(size), "anchor long, doc long, digest long, start int, stop int"))
     shared = (anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
               .filter("first < last").select("anchor"))
     asked = _intervals(anchors.join(shared, "anchor"))
-    windows = rows.join(sized(asked), "doc").mapInPandas(_windows(size), "key long, doc long, start int, stop int")
+    windows = rows.join(sized(asked), ["doc", "digest"]).mapInPandas(
+        _windows(size), "key long, doc long, digest long, start int, stop int")
     settled = F.col("stop") > 0
     same = Window.partitionBy("key", settled)
     gone = (windows.withColumn("first", F.min("doc").over(same)).filter(settled | (F.col("first") < F.col("doc")))
-            .select("doc", "start", F.when(settled, F.col("stop")).otherwise(F.col("start") + size).alias("stop")))
+            .select("doc", "digest", "start", F.when(settled, F.col("stop")).otherwise(F.col("start") + size).alias("stop")))
     return _intervals(gone)
 
 
@@ -196,10 +204,11 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     Returns one row per row of ``docs`` (doc_id, text): doc_id, n_words,
     n_removed and text, the kept words joined by single spaces. Windows are
     judged on the input, not on what is left. Null texts have no words, and
-    texts shorter than a window stay. Rows with equal doc_id are one document
-    and keep their passages; a null doc_id counts as the greatest.
+    texts shorter than a window stay. None of several rows with equal doc_id is
+    earlier, so they keep what only they share; a null doc_id counts as the
+    greatest.
     """
     gone = sized(repeated_intervals(docs, size))
-    rows = docs.select(order_id("doc_id").alias("doc"), "text").join(gone, "doc", "left")
+    rows = _keyed(docs).join(gone, ["doc", "digest"], "left")
     return (rows.select("doc", _cut()("text", "start", "stop").alias("cut"))
             .select(shown_id("doc").alias("doc_id"), "cut.*"))
