@@ -132,6 +132,20 @@ def test_a_document_goes_only_if_nothing_new_is_left(docs, words):
     assert got == {1: False, 2: False, 3: True, 4: True, 5: False}
 
 
+def test_texts_without_an_id_are_documents_of_their_own(spark, docs, words):
+    shared, other = " ".join(words(60, 1)), [" ".join(words(80, n)) for n in (2, 3)]
+    mixed = f"{other[0]}\n{shared}"
+    table = docs([(1, shared), (None, shared), (None, mixed), (None, other[1]), (None, "short"), (2, " ".join(other[1].split()[:55])), (2, "brief")])
+    cut = sorted((r.n_words, r.n_removed) for r in substring_dedup.remove_repeats(table).filter("doc_id is null").collect())
+    assert cut == [(1, 0), (60, 60), (80, 55), (140, 60)]
+    lines = {r.row.text: r.text for r in line_dedup.remove_repeated_lines(table).filter("row.doc_id is null").collect()}
+    assert lines == {shared: "", mixed: other[0], other[1]: other[1], "short": "short"}
+    assert {r.text for r in simhash.keep_first(table).filter("doc_id is null").collect()} >= {mixed, other[1], "short"}
+    bench = spark.createDataFrame([(1, shared)], "item_id long, text string")
+    clean = decontaminate.remove_contaminated(table, bench).filter("doc_id is null")
+    assert {r.text for r in clean.collect()} == {other[1], "short"}
+
+
 def test_benchmark_passages_match_brute_force(spark, docs, words):
     items = {1: words(40, 1), 2: words(10, 2), 3: words(4, 3), 10: words(12, 2), 4: [], 5: words(40, 1)[5:30], 6: ["sole"]}
     bench = spark.createDataFrame([(i, "; ".join(w)) for i, w in items.items()] + [(7, None)], "item_id long, text string")

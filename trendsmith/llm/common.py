@@ -53,6 +53,15 @@ def order_id(name: str) -> Column:
     return F.coalesce(F.col(name).cast("long"), F.lit(LAST_ID))
 
 
+def row_key() -> Column:
+    """Tells rows (doc_id, text) apart and orders them by doc_id, a null one last.
+
+    It follows from the row alone, so it is the same however often a row is
+    read. Different texts differ in it even if their ids are equal or null.
+    """
+    return F.struct(order_id("doc_id").alias("id"), F.xxhash64("text").alias("digest"))
+
+
 def shown_id(name: str) -> Column:
     return F.nullif(F.col(name), F.lit(LAST_ID))
 

@@ -16,7 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import bind, order_id, shown_id, sized, split_words, stored
+from trendsmith.llm.common import bind, row_key, shown_id, sized, split_words, stored
 
 WINDOW = 10
 
@@ -53,20 +53,12 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
             .withColumn("hash", F.xxhash64("window")))
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Search ``docs`` (doc_id, text) for passages of ``benchmark`` (item_id, text).
-
-    A window is ten consecutive words of an item; a shorter item is one window.
-    Returns one row per document row: doc_id, n_words, n_hit (words inside any
-    occurrence of a window), and items (ids of the items found, sorted as
-    strings). Null texts have no words, and an empty benchmark hits nothing.
-    Rows with equal doc_id are one document. Items without an id mark words
-    but are not listed.
-    """
+def _passages(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` by key (doc), and n_hit and items of those that hold a passage."""
     known = stored(benchmark_windows(benchmark))
     # At most ten rows: windows are no longer than that.
     lengths = [row["length"] for row in known.select("length").distinct().collect()]
-    rows = docs.select(order_id("doc_id").alias("doc"), "text")
+    rows = docs.select(row_key().alias("doc"), "text")
     suspects = rows.select("doc").limit(0)
     for length in lengths:
         size, step = _probe(length)
@@ -84,14 +76,26 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.collect_set(F.struct("start", "length")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))
-    hits = sized(hits.select("doc", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "items"))
+    return rows, sized(hits.select("doc", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "items"))
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Search ``docs`` (doc_id, text) for passages of ``benchmark`` (item_id, text).
+
+    A window is ten consecutive words of an item; a shorter item is one window.
+    Returns one row per document row: doc_id, n_words, n_hit (words inside any
+    occurrence of a window), and items (ids of the items found, sorted as
+    strings). Null texts have no words, and an empty benchmark hits nothing.
+    Items without an id mark words but are not listed.
+    """
+    rows, hits = _passages(docs, benchmark)
     return (rows.select("doc", F.size(split_words(F.coalesce("text", F.lit("")), _GAP)).cast("long").alias("n_words"))
             .join(hits, "doc", "left")
-            .select(shown_id("doc").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+            .select(shown_id("doc.id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a passage of ``benchmark``."""
-    hit = find_passages(docs, benchmark).filter("n_hit > 0").select(order_id("doc_id").alias("_hit")).distinct()
-    return docs.join(sized(hit), order_id("doc_id") == F.col("_hit"), "left_anti")
+    _, hits = _passages(docs, benchmark)
+    return docs.join(hits.select(F.col("doc").alias("_hit")), row_key() == F.col("_hit"), "left_anti")

@@ -24,7 +24,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import bind, order_id, sized, split_words, stored
+from trendsmith.llm.common import bind, row_key, sized, split_words, stored
 
 # Lines with fewer words and also fewer characters, not counting ASCII signs, carry too little to be called
 # repeated and always stay.
@@ -145,10 +145,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     start. Words are compared, not the white space between them. Returns one
     row per input row: n_lines, n_removed, text (the lines that stay), all_gone
     (whether lines went and all that stay with a word stand in earlier documents,
-    too) and row (the input row as a struct). A null text is one empty line. Rows
-    with equal doc_id are one document; a null doc_id comes last.
+    too) and row (the input row as a struct). A null text is one empty line. A
+    null doc_id comes last. Different texts with the same or no doc_id are
+    documents of their own, in a fixed order; equal ones are one document.
     """
-    rows = docs.select(order_id("doc_id").alias("doc"), "text", F.struct("*").alias("row"))
+    rows = docs.select(row_key().alias("doc"), "text", F.struct("*").alias("row"))
     gone = sized(repeated_lines(rows.select("doc", "text")))
     lines = rows.join(gone, "doc", "left").select("row", "gone", "all_gone", _text_lines(F.col("text")).alias("lines"))
     n = F.size("lines")

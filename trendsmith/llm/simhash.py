@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import order_id, shown_id, sized, small_batches, stored
+from trendsmith.llm.common import order_id, row_key, shown_id, sized, small_batches, stored
 from trendsmith.llm.components import components
 
 SHINGLE = 4
@@ -153,6 +153,16 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return held.select("a", "b").mapInPandas(_compare(radius), "u long, v long")
 
 
+def _groups(docs: DataFrame, key: Column, shingle: int, radius: int) -> DataFrame:
+    """The key of each row (doc), its fingerprint (fp), and the least key of its group (first)."""
+    rows = stored(small_batches(docs).select(key.alias("doc"), fingerprint(F.col("text"), shingle).alias("fp")))
+    prints = stored(rows.groupBy("fp").agg(F.min("doc").alias("first")))
+    roots = components(near_links(prints, radius)).withColumnRenamed("node", "fp")
+    classes = stored(prints.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root")))
+    smallest = classes.groupBy("root").agg(F.min("first").alias("first"))
+    return rows.join(classes.select("fp", "root").join(smallest, "root").select("fp", "first"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose fingerprints link up.
 
@@ -161,19 +171,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     A text without words, null included, has fingerprint zero and links like
     any other. A null doc_id counts as the greatest; no rows give no rows.
     """
-    rows = stored(small_batches(docs).select(order_id("doc_id").alias("doc_id"), fingerprint(F.col("text"), shingle).alias("fp")))
-    prints = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
-    roots = components(near_links(prints, radius)).withColumnRenamed("node", "fp")
-    classes = stored(prints.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root")))
-    smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = classes.join(smallest, "root").select("fp", "component_id")
-    return (rows.join(named, "fp")
-            .select(shown_id("doc_id").alias("doc_id"), "fp", shown_id("component_id").alias("component_id")))
+    groups = _groups(docs, order_id("doc_id"), shingle, radius)
+    return groups.select(shown_id("doc").alias("doc_id"), "fp", shown_id("first").alias("component_id"))
 
 
 def keep_first(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, left of each group."""
-    groups = near_duplicates(docs, shingle, radius)
-    copies = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    copies = sized(copies.select(order_id("doc_id").alias("_copy")).distinct())
-    return docs.join(copies, order_id("doc_id") == F.col("_copy"), "left_anti")
+    """``docs`` with one document, that of the smallest doc_id, left of each group.
+
+    Rows equal in both doc_id and text, null included, stay or go together.
+    """
+    copies = _groups(docs, row_key(), shingle, radius).filter(F.col("doc") != F.col("first"))
+    copies = sized(copies.select(F.col("doc").alias("_copy")).distinct())
+    return docs.join(copies, row_key() == F.col("_copy"), "left_anti")
