@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendsmith.llm import (decontaminate, line_dedup, packing, quality, secrets, simhash, substring_dedup,
-                            token_counts, url_filter, warc)
+from trendsmith.llm import (clustering, decontaminate, divergence, line_dedup, main_text, packing, quality, secrets,
+                            simhash, substring_dedup, token_counts, url_filter, warc)
 from trendsmith.llm.common import read
 from trendsmith.session import new_run_dir
 
@@ -72,3 +72,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token sequences of 1,024 ids: where each piece of a document lies."""
     return packing.pack(read(spark, data_dir, "documents")).drop("ids")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, comments and other surroundings."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each source apart."""
+    return divergence.source_divergence(read(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding, its distance to the centroid, and how tight the clusters are."""
+    return clustering.cluster_vectors(clustering.whole_vectors(read(spark, data_dir, "embeddings")))
