@@ -14,6 +14,7 @@ from trendsmith.plans import ingest, streams, tiers
 from trendsmith.sources.raw_tier import RAW_SCHEMA, read_raw
 from trendsmith.sources.sinks import read_tier
 from trendsmith.sources.tables import read_events
+from trendsmith.sources.versions import Ledger, Table
 from trendsmith.streaming.jobs import read_tiers
 from trendsmith.streaming.store import StreamStore
 
@@ -50,4 +51,45 @@ def test_catching_up_equals_one_run_and_lists_what_it_corrected(spark, last_days
     before = read_tiers(spark, store, streams.TIER_NAMES).inputFiles()
     assert streams.merge_events(spark, store, read_events(spark, last_days)).count() == 0
     assert sorted(read_tiers(spark, store, streams.TIER_NAMES).inputFiles()) == sorted(before)
-    assert {r.duration for r in spark.read.parquet(store.kpis).collect()} >= {"week", "month", "year"}
+    assert {r.duration for r in Table(spark, store.kpis).read().collect()} >= {"week", "month", "year"}
+
+
+class Stopped(Exception):
+    """Stands for a crash of the job."""
+
+
+def test_interrupted_runs_are_completed(spark, last_days, tmp_path, monkeypatch):
+    """Whichever write a crash precedes, the next run ends with the same tables and reports the same corrections."""
+    # The refreshes that follow the correction are tested elsewhere.
+    monkeypatch.setattr(streams.S, "refresh_kpis", lambda *_: None)
+    monkeypatch.setattr(streams.S, "refresh_trends", lambda *_: None)
+    folder = tmp_path / "day"
+    folder.mkdir()
+    duckdb.execute(f"""COPY (SELECT * FROM '{last_days}/discussion_events.parquet' WHERE timestamp >= '2025-06-29 12:00')
+                       TO '{folder}/discussion_events.parquet'""")
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    def state(store):
+        return rows(read_raw(spark, store.raw)) + rows(read_tiers(spark, store, streams.TIER_NAMES))
+
+    store = StreamStore(str(tmp_path / "whole"))
+    corrected, tables = rows(streams.catch_up_run(spark, str(folder), store=store.root)), None
+    tables = state(store)
+    add = Ledger.add
+    # A run writes 8 records (journal, six tables, journal), first for the earlier events, then for the pending ones.
+    for crash in (1, 4, 10, 15):
+        store, written = StreamStore(str(tmp_path / f"crash{crash}")), []
+
+        def crashing(self, record, after):
+            if len(written) == crash:
+                raise Stopped
+            written.append(self.path)
+            return add(self, record, after)
+        monkeypatch.setattr(Ledger, "add", crashing)
+        with pytest.raises(Stopped):
+            streams.catch_up_run(spark, str(folder), store=store.root)
+        monkeypatch.setattr(Ledger, "add", add)
+        assert rows(streams.catch_up_run(spark, str(folder), store=store.root)) == corrected, crash
+        assert state(store) == tables, crash

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from trendsmith.sources.sinks import read_history
 from trendsmith.plans import maintenance
 from trendsmith.plans.trends import trend_rows
 
@@ -39,7 +40,7 @@ def test_refresh_cycle_is_idempotent(spark, sf0001, tmp_path):
     second = {(r["publication_doi"], r["duration"]): r["score"]
               for r in maintenance.trend_refresh_cycle(spark, sf0001, store=store).collect()}
     assert first == second
-    history = spark.read.parquet(f"{store}/history")
+    history = read_history(spark, f"{store}/history")
     assert history.groupBy("publication_doi", "duration", "computed_at").count().filter("count > 1").count() == 0
 
 

@@ -1,7 +1,6 @@
 """Stored tables that several runs share, and messages of the wrong kind."""
 
 import json
-import re
 import time
 from datetime import timedelta
 
@@ -16,9 +15,11 @@ from trendsmith.operators.ranking import score_ranks
 from trendsmith.plans import history, maintenance, ranking, streams, tiers
 from trendsmith.plans.common import horizon_rows
 from trendsmith.plans.trends import trend_leaders_all_horizons, trend_rows
-from trendsmith.sources.sinks import read_snapshot
+from trendsmith.sources.sinks import read_snapshot, read_tier
 from trendsmith.sources.tables import read_table
+from trendsmith.sources.versions import Table
 from trendsmith.streaming.jobs import start_ticker
+from trendsmith.streaming.store import StreamStore
 
 LATER, EARLIER = "2025-07-01T00:00:00Z", "2025-06-30T12:00:00Z"
 
@@ -60,7 +61,7 @@ def test_kpis_are_stored_once_and_only_this_run_is_returned(spark, sf0001, tmp_p
     second = tiers.kpi_snapshot(spark, sf0001, LATER, store)
     again = tiers.kpi_snapshot(spark, sf0001, LATER, store)
     assert second.exceptAll(again).isEmpty() and second.select("ts").distinct().count() == 1
-    stored = spark.read.parquet(f"{store}/kpis").drop("date")
+    stored = Table(spark, f"{store}/kpis").read()
     assert stored.count() == first.count() + second.count()
 
 
@@ -95,7 +96,7 @@ def test_rankings_of_other_topics_stay(spark, sf001, tmp_path):
     store = str(tmp_path / "r")
     one = ranking.topic_ranking_multi(spark, sf001, ("COVID-19",), store)
     two = ranking.topic_ranking_multi(spark, sf001, ("Genome",), store)
-    stored = {r.topic: r["count"] for r in spark.read.parquet(f"{store}/ranking").groupBy("topic").count().collect()}
+    stored = {r.topic: r["count"] for r in Table(spark, f"{store}/ranking").read().groupBy("topic").count().collect()}
     assert stored == {"COVID-19": one.count(), "Genome": two.count()}
 
 
@@ -110,8 +111,8 @@ def test_jobs_read_maintained_tiers(spark, sf001, tmp_path):
         built = {r.publication_doi: r.score for r in trend_rows(spark, sf001, name).collect()}
         assert stored == pytest.approx(built)
     rows = horizon_rows(spark, nowhere, horizon("week"), to_col(LATER), tiers=store)
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*date", plan), plan
+    # Of the stored files, only those of the months in question are read.
+    assert 0 < len(rows.inputFiles()) < len(read_tier(spark, StreamStore(store).tier("week")).inputFiles())
 
 
 def test_ticker_runs_without_new_events(spark, tmp_path):

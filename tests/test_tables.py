@@ -1,11 +1,14 @@
 """Stored-table semantics: snapshot replace and merge, history, rankings, retention."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from trendsmith import schemas
 from trendsmith.sources import sinks
 from trendsmith.sources.tables import read_table
+from trendsmith.sources.versions import Ledger, Table
 
 
 def _trend_row(doi, duration, score):
@@ -49,7 +52,7 @@ def test_history_append_is_idempotent_per_calculation_time(spark, tmp_path):
     sinks.append_history(rows, path, t1)
     sinks.append_history(rows, path, t1)
     sinks.append_history(rows, path, t2)
-    hist = spark.read.parquet(path)
+    hist = sinks.read_history(spark, path)
     assert hist.count() == 2
     assert "sum_followers" in hist.columns
     stamps = sorted(str(r[0]) for r in hist.select("computed_at").collect())
@@ -94,3 +97,72 @@ def test_retention_counts_add_up(spark, sf0001, tmp_path):
     raw = read_table(spark, sf0001, "discussion_events")
     from trendsmith.operators.ingest import raw_points
     assert rows["currently"]["points_kept"] + rows["currently"]["points_removed"] == raw_points(raw).count()
+
+
+def _points(spark, times, score=1.0):
+    """Made-up tier rows of one publication."""
+    rows = [("a", t, score, 1, 1, *[0.0] * 6) for t in times]
+    return spark.createDataFrame(rows, "doi string, ts string, score double, followers long, count long, " + ", ".join(
+        f"{c} double" for c in schemas.MEAN_FIELDS)).withColumn("ts", F.col("ts").cast("timestamp")).select(*schemas.TIER_COLUMNS)
+
+
+def test_readers_see_one_version_whatever_is_written_meanwhile(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path / "tier"))
+    sinks.write_tier(_points(spark, ["2025-01-01", "2025-01-02"]), table.path)
+    early = sinks.read_tier(spark, table.path)
+    sinks.write_tier(_points(spark, ["2025-01-02"], 5.0), table.path)
+    sinks.replace_rows(_points(spark, ["2025-01-01"]), _points(spark, []), table.path)
+    assert [r.score for r in early.collect()] == [1.0, 1.0]
+    assert [r.score for r in sinks.read_tier(spark, table.path).collect()] == [5.0]
+    assert sinks.read_tier(spark, table.path, version=1).count() == 2 and table.version() == 3
+
+    # A crash after the files and before the new version leaves the old one in force.
+    def crash(*_):
+        raise OSError("made up for the test")
+    with monkeypatch.context() as broken:
+        broken.setattr(Ledger, "add", crash)
+        with pytest.raises(OSError):
+            sinks.write_tier(_points(spark, ["2025-01-02"], 7.0), table.path)
+    assert [r.score for r in sinks.read_tier(spark, table.path).collect()] == [5.0]
+    # Only what the crash left behind and versions 1 and 2 needed is unused.
+    assert len(table.unused_folders(1)) == 3 and len(table.unused_folders(3)) == 1
+
+
+def test_second_writer_fails_instead_of_undoing_the_first(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "l"))
+    assert ledger.latest() == (0, None)
+    assert ledger.add({"a": "é"}, 0) == 1
+    with pytest.raises(RuntimeError, match="another writer"):
+        ledger.add({"b": 1}, 0)
+    assert ledger.latest() == (1, {"a": "é"}) and len(list((tmp_path / "l").glob("_*"))) == 0
+
+
+@pytest.mark.parametrize("span, kept_files", [("day", 3), ("month", 1)])
+def test_retention_rewrites_only_the_partition_of_the_cutoff(spark, tmp_path, span, kept_files):
+    table = Table(spark, str(tmp_path / "tier"))
+    sinks.write_tier(_points(spark, [f"2025-0{m}-{d} 0{h}:00:00" for m in (1, 2) for d in (10, 11, 12, 13) for h in (1, 5)]),
+                     table.path, span)
+    before = set(table.read().inputFiles())
+    now = F.lit("2025-02-11 03:00:00").cast("timestamp")
+    assert sinks.apply_retention(spark, table.path, now, timedelta(days=1)) == (7, 9)
+    assert sinks.apply_retention(spark, table.path, now, timedelta(days=1)) == (7, 0)
+    assert sinks.apply_retention(spark, table.path, now, None) == (7, 0)
+    after = set(table.read().inputFiles())
+    assert len(after) == kept_files + (span == "day") and len(after - before) == 1
+    assert table.read().agg(F.min("ts").cast("string")).first()[0] == "2025-02-10 05:00:00"
+
+
+def test_topics_that_match_nothing_lose_their_ranking(spark, tmp_path):
+    path = str(tmp_path / "r")
+    rows = spark.createDataFrame([("a/b", "x", "today"), ("ü", "x", "today")], "topic string, publication_doi string, duration string")
+    sinks.replace_topics(rows, path, ["a/b", "ü"])
+    sinks.replace_topics(rows.filter("false"), path, ["a/b"])
+    assert [r.topic for r in Table(spark, path).read().collect()] == ["ü"]
+
+
+def test_many_small_appends_are_joined(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"))
+    for n in range(4):
+        table.write(_points(spark, ["2025-01-01"], float(n)), F.lit("all"), append=True)
+    table.compact(F.lit("all"), most=3)
+    assert len(table.about()["parts"]["all"]) == 1 and sorted(r.score for r in table.read().collect()) == [0, 1, 2, 3]

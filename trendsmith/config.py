@@ -63,6 +63,9 @@ CASCADE = (
     ("history", "year", 3 * DAY),
 )
 
+# The span of a stored partition. Fine tiers have many rows a day and keep few days; coarse tiers are the other way round.
+TIER_SPANS = {"currently": "day", "today": "day", "week": "month", "month": "month", "year": "year", "history": "year"}
+
 
 def horizon(name: str) -> Horizon:
     try:

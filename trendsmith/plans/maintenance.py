@@ -19,9 +19,8 @@ from trendsmith.plans.common import TimeLike, job, points
 from trendsmith.plans.ranking import DEFAULT_TOPIC, entity_table, ranked_snapshot, topic_filtered
 from trendsmith.plans.trends import trend_rows
 from trendsmith.session import new_run_dir
-from trendsmith.sources.sinks import (append_history, check_unique, read_snapshot, refresh_ranking,
-                                      replace_snapshot, seed_snapshot, stage, with_computed_at,
-                                      write_snapshot_whole)
+from trendsmith.sources.sinks import (append_history, read_snapshot, refresh_ranking, replace_snapshot, seed_snapshot,
+                                      stage, upsert_rows, with_computed_at, write_snapshot)
 from trendsmith.sources.tables import read_table
 
 
@@ -81,11 +80,7 @@ def trend_snapshot_merge(spark: SparkSession, data_dir: str, name: str = "month"
     store = store or new_run_dir(spark, "trend_snapshot_merge")
     path = _init_snapshot(spark, data_dir, store)
     new = stage(trend_rows(spark, data_dir, name, as_of))
-    old = read_snapshot(spark, path)
-    keys = ("publication_doi", "duration")
-    merged = stage(old.join(new.select(*keys), list(keys), "left_anti").unionByName(new))
-    check_unique(merged, keys)
-    write_snapshot_whole(merged, path)
+    write_snapshot(stage(upsert_rows(read_snapshot(spark, path), new, ("publication_doi", "duration"))), path)
     return read_snapshot(spark, path)
 
 

@@ -104,7 +104,7 @@ def topic_ranking_multi(spark: SparkSession, data_dir: str,
     matched = TP.topics_matched(TP.top_entities(entity_table(spark, data_dir)), list(topics))
     rows = ranked.join(matched, "publication_doi").select("topic", *RANKING_COLUMNS)
     store = store or new_run_dir(spark, "topic_ranking_multi")
-    return replace_topics(rows, f"{store}/ranking")
+    return replace_topics(rows, f"{store}/ranking", topics)
 
 
 def _digest_rows(spark, data_dir, duration, topic):

@@ -7,7 +7,6 @@ does, and returns the resulting stored table.
 
 from __future__ import annotations
 
-import functools
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,10 @@ from trendsmith.operators.topics import entity_counts, top_entities
 from trendsmith.plans.common import TimeLike, job
 from trendsmith.session import new_run_dir
 from trendsmith.sources import sinks
-from trendsmith.sources.raw_tier import event_points, merge_points, read_raw, unseen_points
+from trendsmith.sources.raw_tier import event_points, read_raw, unseen_points
 from trendsmith.sources.tables import read_events, read_table
+from trendsmith.sources.versions import Table
+from trendsmith.streaming import corrections
 from trendsmith.streaming import jobs as S
 from trendsmith.streaming.store import StreamStore
 
@@ -96,24 +97,11 @@ def merge_events(spark: SparkSession, store: StreamStore, events: DataFrame) ->
     """Merge events into the stored raw tier and correct the windows they touch in all coarser tiers.
 
     Returns one row per corrected window with its score and count before (null
-    if the window is new) and after. Events that are stored already change nothing.
+    if the window is new) and after. Events that are stored already change
+    nothing. An interrupted merge is completed on the way.
     """
-    changed = sinks.stage(unseen_points(event_points(events).checkpoint(), store.raw))
-    if not changed.isEmpty():
-        merge_points(changed, store.raw)
-    corrected = []
-    for tier in TIER_NAMES:
-        rows = S.changed_windows(spark, store, tier, changed)
-        if rows is None:
-            break
-        old = sinks.stored_rows_near(rows, store.tier(tier)).select(
-            "doi", "ts", F.col("score").alias("old_score"), F.col("count").alias("old_count"))
-        corrected.append(sinks.stage(rows.join(old, ["doi", "ts"], "left").select(
-            F.lit(tier).alias("tier"), "doi", "ts", "old_score", "old_count", "score", "count")))
-        sinks.upsert_tier(rows, store.tier(tier))
-        changed = rows
-    none = "tier string, doi string, ts timestamp, old_score double, old_count long, score double, count long"
-    return functools.reduce(DataFrame.unionByName, corrected, spark.createDataFrame([], none))
+    corrections.resume(spark, store)
+    return corrections.correct(spark, store, unseen_points(event_points(events).checkpoint(), store.raw))
 
 
 @job
@@ -124,14 +112,15 @@ def catch_up_run(spark: SparkSession, data_dir: str, cut: TimeLike = datetime(20
     A new store is first filled with the events received before. Only windows
     that the pending events touch are computed again; the refreshes read the
     stored tiers. Returns the corrected windows of all tiers with their old and
-    new values. A second run finds nothing pending and changes no tier.
+    new values. A second run finds nothing pending and changes no tier. A run after
+    an interrupted one completes it and returns what that one would have.
     """
     st = _store(spark, "catch_up_run", store)
     events = read_events(spark, data_dir)
-    if not sinks._exists(spark, st.raw):
+    if corrections.resume(spark, st) or not Table(spark, st.raw).exists():
         merge_events(spark, st, events.filter(F.col("received_at") < to_col(cut)))
     corrected = merge_events(spark, st, events.filter(F.col("received_at") >= to_col(cut)))
-    if sinks._exists(spark, st.raw):
+    if Table(spark, st.raw).exists():
         S.refresh_kpis(spark, st, as_of)
         for name in HORIZON_NAMES:
             S.refresh_trends(spark, st, as_of, name)

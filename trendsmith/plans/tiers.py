@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from trendsmith import schemas
 from trendsmith.config import (CASCADE, DEFAULT_AS_OF, HORIZON_NAMES, HORIZONS, MINUTE, TIER_ORDER,
-                               epoch_micros, horizon, micros)
+                               TIER_SPANS, epoch_micros, horizon, micros)
 from trendsmith.functions.timefn import minus, to_col
 from trendsmith.operators import kpis as K
 from trendsmith.operators import rollup as R
 from trendsmith.plans.common import TimeLike, horizon_rows, job, points
 from trendsmith.session import new_run_dir
-from trendsmith.sources.sinks import apply_retention, read_tier, upsert_dated, upsert_tier, write_tier
+from trendsmith.sources.sinks import apply_retention, read_tier, upsert_tier, upsert_timed, write_tier
 from trendsmith.sql import RAW_POINTS_SQL, ts_sql
 
 
@@ -30,7 +30,7 @@ def downsample(spark: SparkSession, data_dir: str, every: timedelta = timedelta(
 def rollup_cascade(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Roll the raw points up through all five coarser tiers.
 
-    Each tier is written (date-partitioned) to ``<store>/<tier>`` and the
+    Each tier is written to ``<store>/<tier>`` and the
     next tier is built by reading it back, so every tier is computed once and
     a lost executor only repeats the tier in progress.
     """
@@ -38,7 +38,7 @@ def rollup_cascade(spark: SparkSession, data_dir: str, store: str | None = None)
     rows = points(spark, data_dir)
     out = None
     for name, _, every in CASCADE:
-        write_tier(R.downsample(rows, every), f"{store}/{name}")
+        write_tier(R.downsample(rows, every), f"{store}/{name}", TIER_SPANS[name])
         rows = read_tier(spark, f"{store}/{name}")
         tagged = rows.select(F.lit(name).alias("tier"), *schemas.TIER_COLUMNS)
         out = tagged if out is None else out.unionByName(tagged)
@@ -74,7 +74,7 @@ def kpi_snapshot(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_A
     ``tiers`` names a store of maintained tiers to read; without it they are built from the events.
     """
     store = store or new_run_dir(spark, "kpi_snapshot")
-    return upsert_dated(_kpi_rows(spark, data_dir, as_of, tiers=tiers), f"{store}/kpis", ("duration", "ts"))
+    return upsert_timed(_kpi_rows(spark, data_dir, as_of, tiers=tiers), f"{store}/kpis", ("duration", "ts"), "month")
 
 
 @job
@@ -144,7 +144,7 @@ def kpi_backfill(spark: SparkSession, data_dir: str, name: str = "currently",
                         start=minus(to_col(start), hz.lookback))
     series = K.kpi_series(rows, name, s_us, every, hz.lookback, int(n_ticks))
     store = store or new_run_dir(spark, "kpi_backfill")
-    return upsert_dated(series, f"{store}/kpis", ("duration", "ts"))
+    return upsert_timed(series, f"{store}/kpis", ("duration", "ts"), "month")
 
 
 RETENTION = {name: (HORIZONS[name].retention if name in HORIZONS else None) for name in TIER_ORDER}
@@ -155,15 +155,15 @@ def retention_sweep(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAUL
                     store: str | None = None) -> DataFrame:
     """Build and store every tier, then expire points older than each tier's retention.
 
-    Reports per tier the points kept and removed. Dates left without points
-    disappear from the stored tier; history is kept forever.
+    Reports per tier the points kept and removed. Expired partitions leave the
+    tier without being rewritten; history is kept forever.
     """
     store = store or new_run_dir(spark, "retention_sweep")
     raw = points(spark, data_dir)
     write_tier(R.as_tier_rows(raw), f"{store}/currently")
     rows = read_tier(spark, f"{store}/currently")
     for name, _, every in CASCADE:
-        write_tier(R.downsample(rows, every), f"{store}/{name}")
+        write_tier(R.downsample(rows, every), f"{store}/{name}", TIER_SPANS[name])
         rows = read_tier(spark, f"{store}/{name}")
     t = to_col(as_of)
     out = None

@@ -74,11 +74,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 # Constraint propagation is switched off because the wide, validated event
 # rows make it derive a large number of redundant constraints and spend most
 # of the planning time on them; filters are pushed down explicitly instead.
+# The folders of a table are listed by at most 64 tasks, not by one task each.
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import types as T
 from trendsmith import schemas
 from trendsmith.operators import ingest as I
 from trendsmith.session import checkpoint_root
-from trendsmith.sources.sinks import (_exists, on_dates_of, read_tier, stage, stored_rows_near, upsert_tier, with_date,
-                                      write_tier)
+from trendsmith.sources.sinks import read_tier, rows_near, write_tier
 
 RAW_SCHEMA = T.StructType(schemas.POINTS.fields + [T.StructField("topic_offset", T.LongType())])
 _VALUES = [c for c in RAW_SCHEMA.fieldNames() if c not in ("doi", "ts")]
@@ -30,7 +29,7 @@ def event_points(events: DataFrame) -> DataFrame:
 
 def unseen_points(new: DataFrame, path: str) -> DataFrame:
     """The points of ``new`` that a merge would store: those without a stored point of the same or a greater offset."""
-    stored = stored_rows_near(new, path, RAW_SCHEMA).select("doi", "ts", F.col("topic_offset").alias("_stored"))
+    stored = rows_near(new, path, RAW_SCHEMA).select("doi", "ts", F.col("topic_offset").alias("_stored"))
     return (new.join(stored, ["doi", "ts"], "left")
             .filter(F.col("_stored").isNull() | (F.col("_stored") < F.col("topic_offset"))).drop("_stored"))
 
@@ -38,20 +37,14 @@ def unseen_points(new: DataFrame, path: str) -> DataFrame:
 def merge_points(new: DataFrame, path: str) -> DataFrame:
     """Upsert points on (doi, ts): a stored point is replaced only by a greater topic_offset.
 
-    Only the date partitions that the new points touch are read and
-    rewritten. Merging is idempotent and order-independent, so a replayed or
-    re-split batch leaves the same tier. Returns the batch's points (staged),
-    whose keys are the ones that may have changed.
+    Only the partitions that the new points touch are read and rewritten.
+    Merging is idempotent and order-independent, so a replayed or re-split
+    batch leaves the same tier. Returns the batch's points, whose keys are the
+    ones that may have changed.
     """
-    spark = new.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(new.sparkSession)
     new = new.select(*RAW_SCHEMA.fieldNames()).checkpoint()
-    if not _exists(spark, path):
-        write_tier(new, path)
-        return new
-    stored = on_dates_of(spark.read.schema(RAW_SCHEMA).parquet(path), with_date(new)).select(*new.columns)
-    winners = stage(points_with_offset(stored.unionByName(new)))
-    upsert_tier(winners, path, RAW_SCHEMA)
+    write_tier(points_with_offset(rows_near(new, path, RAW_SCHEMA).unionByName(new)), path)
     return new
 
 

@@ -1,16 +1,17 @@
-"""Writers of the stored tables: tiers, trend snapshot, history, KPIs, rankings.
-
-Parquet has no MERGE or atomic swap, so every replace first stages its
-result under the shared checkpoint folder and only then overwrites the
-target: a job never overwrites a path it is still reading. Tables are
-partitioned (tiers by UTC date, the snapshot by duration) and replaced one
-partition at a time with dynamic partition overwrite, which leaves the other
-partitions untouched.
+"""Writers and readers of the stored tables: tiers, trend snapshot, history, KPIs, rankings.
+
+All of them are versioned (see ``versions``): a change shows up in one step,
+and readers that started before it finish with the old rows. Tables of rows
+with a time are partitioned by UTC day, month or year, whichever suits their
+rows: a tier of coarse windows has few rows a day, and a partition costs the
+same however small it is.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,123 +20,128 @@ from pyspark.sql import functions as F
 from trendsmith import schemas
 from trendsmith.functions.timefn import minus, snapshot_time, utc_date
 from trendsmith.session import warehouse
+from trendsmith.sources.versions import Table
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+# Partition keys are the first characters of the UTC date.
+SPANS = {"day": 10, "month": 7, "year": 4}
 
 
 def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write ``df`` to a fresh staging folder and read it back (cuts the lineage too)."""
-    spark = spark or df.sparkSession
-    path = f"{warehouse(spark)}/_staging/{uuid.uuid4().hex}"
+    return read_staged(spark or df.sparkSession, write_staged(df), df.schema)
+
+
+def write_staged(df: DataFrame) -> str:
+    path = f"{warehouse(df.sparkSession)}/_staging/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
 
 
-def _clustered(df: DataFrame, partition: str) -> DataFrame:
-    """Range-partition rows by (partition column, key) before a partitioned write.
+def read_staged(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
 
-    Each task then writes a few neighbouring partitions instead of one file
-    per partition, and a large partition value still spreads over several
-    tasks because the key splits it. Adaptive execution sizes the tasks.
-    """
-    keys = [partition] + [c for c in ("doi", "publication_doi", "ts") if c in df.columns][:1]
-    return df.repartitionByRange(*keys)
 
+# --- tables of rows with a time -----------------------------------------------
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
-    (_clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+def part_of(ts: Column, span: str) -> Column:
+    """Partition key of a time: its UTC day, month or year."""
+    return F.substring(utc_date(ts).cast("string"), 1, SPANS[span])
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def _span(table: Table, span: str) -> str:
+    """The partition span of a table: the stored one, or ``span`` for a new table."""
+    return table.about()["notes"].get("span", span)
 
 
-# --- tiers -------------------------------------------------------------------
+def _order(df: DataFrame, time: str) -> tuple[str, ...]:
+    return tuple(c for c in ("doi", "publication_doi", time) if c in df.columns)
 
-def with_date(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("date", utc_date(F.col("ts")))
 
+def parts_touched(rows: DataFrame, span: str, time: str = "ts") -> set[str]:
+    """The partitions that ``rows`` fall into: a few short strings."""
+    return {r[0] for r in rows.select(part_of(F.col(time), span)).distinct().collect()}
 
-def on_dates_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of a date-partitioned table on the dates that ``rows`` (with date) touch.
 
-    The few dates are looked up first and become literals, so that only their
-    partitions are read.
-    """
-    dates = [r["date"] for r in rows.select("date").distinct().collect()]
-    return stored.filter(F.col("date").isin(dates))
+def rows_near(rows: DataFrame, path: str, schema=schemas.TIER, version: int | None = None) -> DataFrame:
+    """The stored rows in the partitions that ``rows`` fall into; none if there is no such table yet."""
+    table = Table(rows.sparkSession, path)
+    touched = parts_touched(rows, _span(table, "day")) if table.exists() else set()
+    return table.read(schema, touched.__contains__, version)
+
 
+def replace_rows(keys: DataFrame, rows: DataFrame, path: str, on: tuple[str, ...] = ("doi", "ts"), span: str = "day") -> None:
+    """Remove the stored rows with these ``keys`` (which hold ``ts``) and insert ``rows``, in one step.
 
-def stored_rows_near(rows: DataFrame, path: str, schema=schemas.TIER) -> DataFrame:
-    """The stored rows of a tier on the dates of ``rows``; none if there is no such tier yet."""
-    spark = rows.sparkSession
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return on_dates_of(spark.read.schema(schema).parquet(path), with_date(rows)).select(*schema.fieldNames())
+    Each row's key must be among ``keys``; a key without a row only deletes.
+    Only the partitions in question are read and rewritten.
+    """
+    table = Table(rows.sparkSession, path)
+    span = _span(table, span)
+    touched = parts_touched(keys, span)
+    old = table.read(rows.schema, touched.__contains__)
+    merged = old.join(keys.select(*on), list(on), "left_anti").select(*rows.columns).unionByName(rows)
+    table.write(merged, part_of(F.col("ts"), span), _order(rows, "ts"), replace=touched, notes={"span": span})
 
 
-def upsert_dated(rows: DataFrame, path: str, keys: tuple[str, ...]) -> DataFrame:
-    """Upsert rows with a ``ts`` on ``keys`` into a date-partitioned table; only touched dates are read and rewritten.
+def upsert_timed(rows: DataFrame, path: str, keys: tuple[str, ...], span: str = "day") -> DataFrame:
+    """Upsert rows with a ``ts`` on ``keys``; only touched partitions are read and rewritten.
 
     Returns the rows as they were staged, without the rest of the table.
     """
-    spark = rows.sparkSession
-    new = stage(with_date(rows))
-    merged = new
-    if _exists(spark, path):
-        old = on_dates_of(spark.read.schema(new.schema).parquet(path), new)
-        merged = stage(upsert_rows(old.select(*new.columns), new, keys))
-    _dynamic_overwrite(merged, path, "date")
-    return new.select(*rows.columns)
+    new = stage(rows)
+    replace_rows(new, new, path, keys, span)
+    return new
 
 
-def upsert_tier(rows: DataFrame, path: str, schema=schemas.TIER) -> None:
-    """Upsert rows on (doi, ts) into a date-partitioned tier.
+def upsert_tier(rows: DataFrame, path: str, schema=schemas.TIER, span: str = "day") -> None:
+    """Upsert rows on (doi, ts) into a tier.
 
     A recomputed window replaces its earlier row; other rows stay as they are.
     """
-    upsert_dated(rows.select(*schema.fieldNames()), path, ("doi", "ts"))
+    upsert_timed(rows.select(*schema.fieldNames()), path, ("doi", "ts"), span)
 
 
-def write_tier(rows: DataFrame, path: str) -> None:
-    """Write a whole tier (date-partitioned); rerunning replaces the dates it covers."""
-    _dynamic_overwrite(with_date(rows), path, "date")
+def write_tier(rows: DataFrame, path: str, span: str = "day") -> None:
+    """Write a whole tier; rerunning replaces the partitions it covers."""
+    Table(rows.sparkSession, path).write(rows, part_of(F.col("ts"), span), _order(rows, "ts"), notes={"span": span})
 
 
-def read_tier(spark: SparkSession, path: str, schema=schemas.TIER) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_tier(spark: SparkSession, path: str, schema=schemas.TIER, version: int | None = None) -> DataFrame:
+    return Table(spark, path).read(schema, version=version)
 
 
 def read_range(spark: SparkSession, path: str, start: Column, end: Column, schema=schemas.TIER) -> DataFrame:
-    """Rows of a stored tier with start <= ts < end; with literal times only the partitions of their dates are read."""
-    stored = spark.read.schema(schema).parquet(path).filter(F.col("date").between(utc_date(start), utc_date(end)))
-    return stored.filter((F.col("ts") >= start) & (F.col("ts") < end)).select(*schema.fieldNames())
+    """Rows of a stored tier with start <= ts < end (literal times); only the partitions in between are read."""
+    table = Table(spark, path)
+    span = _span(table, "day")
+    first, last = spark.sql("SELECT 1").select(part_of(start, span), part_of(end, span)).first()
+    return table.read(schema, lambda key: first <= key <= last).filter((F.col("ts") >= start) & (F.col("ts") < end))
 
 
 def apply_retention(spark: SparkSession, path: str, as_of: Column, keep: timedelta | None,
                     schema=schemas.TIER) -> tuple[int, int]:
-    """Remove rows with ts < as_of - keep from a stored tier; empty dates disappear.
+    """Remove rows with ts < as_of - keep from a stored tier.
 
-    Returns the numbers of rows kept and removed. ``keep=None`` keeps everything.
+    Expired partitions leave the table without being read, but for a count;
+    only the one that holds the cutoff is rewritten. Returns the numbers of
+    rows kept and removed. ``keep=None`` keeps everything.
     """
-    rows = read_tier(spark, path, schema)
-    total = rows.count()
-    if keep is None:
+    table = Table(spark, path)
+    total = table.read(schema).count()
+    if keep is None or not total:
+        return total, 0
+    span, cutoff = _span(table, "day"), minus(as_of, keep)
+    edge = spark.sql("SELECT 1").select(part_of(cutoff, span)).first()[0]
+    gone = {key for key in table.about()["parts"] if key <= edge}
+    if not gone:
         return total, 0
-    cutoff = minus(as_of, keep)
-    kept = stage(rows.filter(F.col("ts") >= cutoff))
-    n_kept = kept.count()
-    # Whole-table overwrite from the staged copy: dates with no kept rows vanish.
-    _clustered(with_date(kept), "date").write.mode("overwrite").partitionBy("date").parquet(path)
-    return n_kept, total - n_kept
+    inside = table.read(schema, lambda key: key == edge).filter(F.col("ts") >= cutoff)
+    if inside.isEmpty():
+        table.drop_parts(gone)
+    else:
+        table.write(inside, part_of(F.col("ts"), span), _order(inside, "ts"), replace=gone)
+    kept = table.read(schema).count()
+    return kept, total - kept
 
 
 # --- trend snapshot and history --------------------------------------------
@@ -155,30 +161,25 @@ def replace_snapshot(trends: DataFrame, path: str, duration: str, staged: bool =
         return False
     if check["other"]:
         raise ValueError(f"rows of another duration in the {duration!r} result")
-    _dynamic_overwrite(rows, path, "duration")
+    Table(rows.sparkSession, path).write(rows, F.col("duration"), ("publication_doi",))
     return True
 
 
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Write a whole snapshot, partitioned by duration (replacing the durations present)."""
-    check_unique(snapshot, ("publication_doi", "duration"))
-    _dynamic_overwrite(snapshot.select(*schemas.TREND_COLUMNS), path, "duration")
-
-
-def write_snapshot_whole(snapshot: DataFrame, path: str) -> None:
-    """Replace the whole snapshot (every duration) with a staged result."""
-    (_clustered(snapshot.select(*schemas.TREND_COLUMNS), "duration").write.mode("overwrite")
-     .partitionBy("duration").parquet(path))
+    """Write a whole snapshot in place of the stored one."""
+    rows = snapshot.select(*schemas.TREND_COLUMNS)
+    check_unique(rows, ("publication_doi", "duration"))
+    Table(rows.sparkSession, path).write(rows, F.col("duration"), ("publication_doi",), replace=None)
 
 
 def seed_snapshot(snapshot: DataFrame, path: str) -> None:
     """Write an earlier snapshot as the stored one, unless there is one already."""
-    if not _exists(snapshot.sparkSession, path):
+    if not Table(snapshot.sparkSession, path).exists():
         write_snapshot(snapshot, path)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, schemas.TRENDS).select(*schemas.TREND_COLUMNS)
+    return Table(spark, path).read(schemas.TRENDS)
 
 
 def upsert_rows(old: DataFrame, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -191,22 +192,28 @@ def with_computed_at(trends: DataFrame, as_of: Column) -> DataFrame:
 
 
 def append_history(trends: DataFrame, path: str, as_of: Column | None = None) -> None:
-    """Append trend rows with their calculation time; earlier history is never rewritten.
+    """Append trend rows with their calculation time; earlier history never changes.
 
     Rows that already carry ``computed_at`` keep it. A rerun of the same
     calculation time appends nothing new: rows whose (publication_doi,
     duration, computed_at) is already stored are skipped. The history is
-    partitioned by calculation date, and only the dates in question are read.
+    partitioned by calculation date and sorted by publication, so that one
+    publication's development is read without the rest.
     """
-    spark = trends.sparkSession
     rows = trends if as_of is None else with_computed_at(trends, as_of)
-    rows = rows.select(*schemas.TREND_COLUMNS, "computed_at", utc_date(F.col("computed_at")).alias("date"))
-    if _exists(spark, path):
+    rows = stage(rows.select(*schemas.TREND_HISTORY.fieldNames()))
+    table = Table(rows.sparkSession, path)
+    day, order = part_of(F.col("computed_at"), "day"), _order(rows, "computed_at")
+    if table.exists():
         keys = ["publication_doi", "duration", "computed_at"]
-        rows = stage(rows)
-        stored = on_dates_of(spark.read.parquet(path), rows).select(*keys)
-        rows = stage(rows.join(stored, keys, "left_anti"))
-    _clustered(rows, "date").write.mode("append").partitionBy("date").parquet(path)
+        stored = table.read(schemas.TREND_HISTORY, parts_touched(rows, "day", "computed_at").__contains__)
+        rows = rows.join(stored.select(*keys), keys, "left_anti").select(*rows.columns)
+    table.write(rows, day, order, append=True)
+    table.compact(day, order)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    return Table(spark, path).read(schemas.TREND_HISTORY)
 
 
 # --- rankings, KPIs, digests ---------------------------------------------
@@ -219,23 +226,24 @@ def check_unique(df: DataFrame, keys: tuple[str, ...]) -> None:
 
 
 def refresh_ranking(ranking: DataFrame, path: str, keys=("publication_doi", "duration")) -> DataFrame:
-    """Check uniqueness, then overwrite the stored ranking as a whole; returns the stored table."""
+    """Check uniqueness, then replace the stored ranking as a whole; returns the stored table."""
     staged = stage(ranking)
     check_unique(staged, keys)
-    staged.write.mode("overwrite").parquet(path)
-    return staged.sparkSession.read.schema(staged.schema).parquet(path)
+    table = Table(staged.sparkSession, path)
+    return table.read(staged.schema, version=table.write(staged, F.lit("all"), replace=None))
 
 
-def replace_topics(ranking: DataFrame, path: str) -> DataFrame:
-    """Replace the stored rankings of the topics in ``ranking``; those of other topics stay. Returns the new rows."""
+def replace_topics(ranking: DataFrame, path: str, topics: Iterable[str]) -> DataFrame:
+    """Replace the stored rankings of these ``topics``, also of those that match nothing now. Returns the new rows."""
     staged = stage(ranking)
     check_unique(staged, ("topic", "publication_doi", "duration"))
-    _dynamic_overwrite(staged, path, "topic")
+    # Topics are free text; their digests make safe folder names.
+    Table(staged.sparkSession, path).write(staged, F.md5("topic"), replace=[hashlib.md5(t.encode()).hexdigest() for t in topics])
     return staged
 
 
 def append_rows(rows: DataFrame, path: str) -> DataFrame:
     """Append rows to a table; returns just these rows."""
     staged = stage(rows)
-    staged.write.mode("append").parquet(path)
+    Table(rows.sparkSession, path).write(staged, F.lit("all"), append=True)
     return staged

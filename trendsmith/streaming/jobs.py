@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendsmith import schemas
-from trendsmith.config import CASCADE, HORIZON_NAMES, HORIZONS, as_utc, micros
-from trendsmith.functions.timefn import bucket, minus, to_col
+from trendsmith.config import CASCADE, HORIZON_NAMES, HORIZONS, TIER_SPANS, as_utc, micros
+from trendsmith.functions.timefn import bucket, bucket_end, minus, to_col
 from trendsmith.operators import ingest as I
 from trendsmith.operators import kpis as K
 from trendsmith.operators.rollup import as_tier_rows, downsample
@@ -19,6 +19,7 @@ from trendsmith.operators.trends import trend_table
 from trendsmith.session import configure
 from trendsmith.sources import sinks
 from trendsmith.sources.raw_tier import RAW_SCHEMA, merge_points, points_with_offset
+from trendsmith.sources.versions import path_exists
 from trendsmith.streaming.store import StreamStore
 
 TIER_PREVIOUS = {name: prev for name, prev, _ in CASCADE}
@@ -51,7 +52,7 @@ def _log_changes(rows: DataFrame, store: StreamStore, tier: str, batch_id: int)
     its files already.
     """
     path = f"{store.changes(tier)}/batch={batch_id}"
-    if not sinks._exists(rows.sparkSession, f"{path}/_SUCCESS"):
+    if not path_exists(rows.sparkSession, f"{path}/_SUCCESS"):
         rows.select("doi", "ts").distinct().write.mode("overwrite").parquet(path)
 
 
@@ -110,28 +111,31 @@ def start_message_ingest(spark: SparkSession, data_dir: str, store: StreamStore,
 
 # --- tiers --------------------------------------------------------------------
 
-def changed_windows(spark: SparkSession, store: StreamStore, tier: str, changed: DataFrame) -> DataFrame | None:
-    """The windows of ``tier`` that hold changed rows (doi, ts) of the tier below, computed anew; None if there are none."""
+def touched_windows(changed: DataFrame, tier: str) -> DataFrame:
+    """The windows (doi, ts of their end) of ``tier`` that hold these rows of the tier below."""
     every = TIER_WINDOW[tier]
-    prev = TIER_PREVIOUS[tier]
-    keys = changed.select("doi", bucket(F.col("ts"), every).alias("_b")).distinct().checkpoint()
-    # Only the dates that can hold the changed windows are read.
-    lo, hi = keys.agg(F.min("_b"), F.max("_b")).first()
-    if lo is None:
-        return None
-    w = micros(every)
-    src = tier_range(spark, store, prev, F.timestamp_micros(F.lit(lo * w)), F.timestamp_micros(F.lit((hi + 1) * w)))
-    src = src.withColumn("_b", bucket(F.col("ts"), every)).join(keys, ["doi", "_b"], "left_semi").drop("_b")
-    return downsample(src, every).checkpoint()
+    return changed.select("doi", bucket_end(bucket(F.col("ts"), every), every).alias("ts")).distinct()
+
+
+def window_rows(spark: SparkSession, store: StreamStore, tier: str, windows: DataFrame) -> DataFrame:
+    """These windows of ``tier``, computed anew from the stored tier below; a window without rows there has none."""
+    every = TIER_WINDOW[tier]
+    # Only the partitions that can hold the windows are read.
+    lo, hi = windows.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+    src = tier_range(spark, store, TIER_PREVIOUS[tier], F.timestamp_micros(F.lit((lo or 0) - micros(every))),
+                     F.timestamp_micros(F.lit(hi or 0)))
+    src = src.withColumn("_end", bucket_end(bucket(F.col("ts"), every), every))
+    wanted = windows.select("doi", F.col("ts").alias("_end"))
+    return downsample(src.join(wanted, ["doi", "_end"], "left_semi").drop("_end"), every)
 
 
 def refresh_windows(spark: SparkSession, store: StreamStore, tier: str, changed: DataFrame,
                     batch_id: int) -> None:
     """Recompute and store the windows of ``tier`` that hold changed rows of the tier below."""
-    rows = changed_windows(spark, store, tier, changed)
-    if rows is not None:
-        sinks.upsert_tier(rows, store.tier(tier))
-        _log_changes(rows, store, tier, batch_id)
+    windows = touched_windows(changed, tier).checkpoint()
+    if not windows.isEmpty():
+        sinks.replace_rows(windows, window_rows(spark, store, tier, windows), store.tier(tier), span=TIER_SPANS[tier])
+        _log_changes(windows, store, tier, batch_id)
 
 
 def start_tier(spark: SparkSession, store: StreamStore, tier: str, available_now: bool = True,
@@ -195,7 +199,7 @@ def refresh_kpis(spark: SparkSession, store: StreamStore, when: datetime) -> Dat
         t = to_col(latest_tick(name, when))
         row = K.kpi_row(horizon_rows_from_store(spark, store, name, t), name, t)
         out = row if out is None else out.unionByName(row)
-    return sinks.upsert_dated(out, store.kpis, ("duration", "ts"))
+    return sinks.upsert_timed(out, store.kpis, ("duration", "ts"), "month")
 
 
 def refresh_trends(spark: SparkSession, store: StreamStore, when: datetime, name: str = "currently",

@@ -26,6 +26,10 @@ class StreamStore:
     def checkpoint(self, query: str) -> str:
         return f"{self.root}/checkpoints/{query}"
 
+    @property
+    def journal(self) -> str:
+        return f"{self.root}/journal"
+
     @property
     def snapshot(self) -> str:
         return f"{self.root}/trending"
