@@ -31,6 +31,8 @@ def _norm(v):
         return v.to_pydatetime()
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None) if v.tzinfo else v
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
         return v.tolist()
     return v

@@ -19,15 +19,6 @@ from trendsmith.streaming.jobs import read_tiers
 from trendsmith.streaming.store import StreamStore
 
 
-@pytest.fixture(scope="module")
-def last_days(sf0001, tmp_path_factory):
-    """A data folder with the events of the last week only."""
-    folder = tmp_path_factory.mktemp("last_days")
-    duckdb.execute(f"""COPY (SELECT * FROM '{sf0001}/discussion_events.parquet' WHERE timestamp >= '2025-06-24')
-                       TO '{folder}/discussion_events.parquet'""")
-    return str(folder)
-
-
 def test_catching_up_equals_one_run_and_lists_what_it_corrected(spark, last_days, tmp_path):
     store = StreamStore(str(tmp_path / "store"))
     corrected = streams.catch_up_run(spark, last_days, store=store.root).toPandas()

@@ -9,7 +9,7 @@ removes exact repeats and re-deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,6 +109,29 @@ def raw_points(events: DataFrame) -> DataFrame:
     return last_write_wins(flatten_events(events))
 
 
+def event_fates(events: DataFrame) -> DataFrame:
+    """What became of every delivered event: received_at, score, fate and the number of such rows (n).
+
+    Fates: 'repeated' (a further copy of a delivery), 'rejected' (it cannot
+    become a point), 'stored', 'redelivered' (the same event is stored from a
+    later delivery) and 'overwritten' (another event has its doi and time).
+    """
+    one = events.groupBy("topic_offset").agg(F.count(F.lit(1)).alias("copies"), F.first(F.struct(
+        "received_at", "id", F.col("obj.data.doi").alias("doi"), F.col("timestamp").alias("ts"),
+        F.coalesce(_processed("score"), F.lit(0.0)).alias("score"), event_is_valid(events).alias("valid"))).alias("e"))
+    one = one.select("topic_offset", "copies", "e.*")
+    # The points of one publication spread over their times, so no group is large.
+    same = Window.partitionBy("doi", "ts")
+    valid = one.filter("valid").withColumn("winner", F.max(F.struct("topic_offset", "id")).over(same))
+    fate = (F.when(F.col("winner.topic_offset") == F.col("topic_offset"), "stored")
+            .when(F.col("winner.id") == F.col("id"), "redelivered").otherwise("overwritten"))
+    columns = ["received_at", "score"]
+    return (valid.select(*columns, fate.alias("fate"), F.lit(1).alias("n"))
+            .unionByName(one.filter("NOT valid").select(*columns, F.lit("rejected").alias("fate"), F.lit(1).alias("n")))
+            .unionByName(one.filter("copies > 1").select(*columns, F.lit("repeated").alias("fate"),
+                                                         (F.col("copies") - 1).alias("n"))))
+
+
 # ---------------------------------------------------------------------------
 # Raw topic messages (JSON text)
 

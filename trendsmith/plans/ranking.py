@@ -3,22 +3,27 @@ summaries by author, entity and publication."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendsmith import schemas
-from trendsmith.config import HORIZON_NAMES
+from trendsmith.config import DEFAULT_AS_OF, HORIZON_NAMES
 from trendsmith.functions.text import smart_truncate as truncate_col
 from trendsmith.functions.text import surname
+from trendsmith.functions.timefn import minus, to_col
 from trendsmith.operators import digest as D
 from trendsmith.operators import topics as TP
 from trendsmith.operators.ranking import rank_desc
-from trendsmith.plans.common import job
+from trendsmith.plans.common import TimeLike, job, points
 from trendsmith.session import new_run_dir
 from trendsmith.sources.sinks import append_rows, refresh_ranking, replace_topics
 from trendsmith.sources.tables import read_table
+from trendsmith.sql import RAW_POINTS_SQL, ts_sql
 
 DEFAULT_TOPIC = "COVID-19"
+_A = ts_sql(DEFAULT_AS_OF)
 RANKING_COLUMNS = ("trending_ranking",) + schemas.PUBLICATION_COLUMNS + schemas.TREND_COLUMNS
 
 
@@ -180,6 +185,46 @@ def entity_trend_scores(spark: SparkSession, data_dir: str, duration: str = "mon
         "value", "n_publications", "trend_score", "mentions", "rank")
 
 
+@job
+def rising_entities(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_AS_OF,
+                    period: timedelta = timedelta(days=7)) -> DataFrame:
+    """Each entity's share of all attention in the last ``period`` against the one before, ranked by gain.
+
+    Shares, not sums, are compared, so a busy week does not lift every entity.
+    """
+    t = to_col(as_of)
+    rows = points(spark, data_dir).filter((F.col("ts") >= minus(t, 2 * period)) & (F.col("ts") < t))
+    now = F.col("ts") >= minus(t, period)
+    # One row per publication before anything is joined.
+    attention = rows.groupBy("doi").agg(*[
+        F.coalesce(F.sum(F.when(when, F.col("score"))), F.lit(0.0)).alias(name) for name, when in (("now", now), ("before", ~now))]).checkpoint()
+    total = attention.agg(F.sum("now").alias("all_now"), F.sum("before").alias("all_before"))
+    entities = entity_table(spark, data_dir).select(F.col("publication_doi").alias("doi"), "value")
+    sums = attention.join(entities, "doi").groupBy("value").agg(
+        F.count(F.lit(1)).alias("n_publications"), F.sum("now").alias("now"), F.sum("before").alias("before"))
+
+    def share(part: str) -> Column:
+        return F.when(F.col(f"all_{part}") == 0, F.lit(0.0)).otherwise(F.try_divide(part, f"all_{part}")).alias(f"share_{part}")
+    shares = sums.join(F.broadcast(total)).select("value", "n_publications", share("now"), share("before"))
+    ranked = rank_desc(shares.withColumn("change", F.round(F.col("share_now") - F.col("share_before"), 9)), "change")
+    return ranked.select("value", "n_publications", "share_now", "share_before", "change", "rank")
+
+
+RISING_ENTITIES_SQL = f"""
+WITH raw AS ({RAW_POINTS_SQL}),
+halves AS (SELECT doi, sum(CASE WHEN ts >= {_A} - INTERVAL 7 DAY THEN score ELSE 0 END) AS now,
+                  sum(CASE WHEN ts < {_A} - INTERVAL 7 DAY THEN score ELSE 0 END) AS before
+           FROM raw WHERE ts >= {_A} - INTERVAL 14 DAY AND ts < {_A} GROUP BY doi),
+named AS (SELECT DISTINCT publication_doi AS doi, value FROM discussion_counts
+          JOIN discussion_terms t ON t.id = discussion_data_point_id AND t.type = 'entity'),
+shares AS (SELECT value, count(*) AS n_publications, sum(now) / (SELECT sum(now) FROM halves) AS share_now,
+                  sum(before) / (SELECT sum(before) FROM halves) AS share_before
+           FROM halves JOIN named USING (doi) GROUP BY value)
+SELECT *, round(share_now - share_before, 9) AS change,
+       CAST(rank() OVER (ORDER BY round(share_now - share_before, 9) DESC) AS INTEGER) AS rank FROM shares
+"""
+
+
 @job
 def publication_trend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per snapshot publication: its score and rank in every horizon."""

@@ -26,6 +26,18 @@ class StreamStore:
     def checkpoint(self, query: str) -> str:
         return f"{self.root}/checkpoints/{query}"
 
+    @property
+    def events(self) -> str:
+        return f"{self.root}/events"
+
+    @property
+    def replay_log(self) -> str:
+        return f"{self.root}/replay/log"
+
+    @property
+    def replay_rejects(self) -> str:
+        return f"{self.root}/replay/rejects"
+
     @property
     def journal(self) -> str:
         return f"{self.root}/journal"
