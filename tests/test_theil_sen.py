@@ -1,10 +1,12 @@
-"""Theil-Sen slopes: the bounded array path, the distributed block path and the
-approximate mode, against a brute-force median of all pair slopes."""
+"""Theil-Sen slopes: in one task, in blocks and approximate, against a brute-force median of all pair slopes."""
+
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from trendsmith.functions import slopes
 from trendsmith.operators.theil_sen import sens_slopes
 from trendsmith.operators.theil_sen_blocks import large_slopes
 
@@ -16,6 +18,26 @@ def brute(y):
     return float(np.median([(y[j] - y[i]) / (j - i) for i in range(n) for j in range(i + 1, n)]))
 
 
+@pytest.mark.parametrize("n", [2, 3, 40, 600, 1201])
+def test_counting_finds_the_median_of_all_pairs(n, monkeypatch):
+    monkeypatch.setattr(slopes, "LISTED", 50)
+    monkeypatch.setattr(slopes, "SAMPLE", 30)
+    draw = np.random.default_rng(n)
+    for y in (draw.normal(size=n), draw.integers(0, 3, n) * 1.0, 2 + 0.1 * np.arange(n), np.exp(4 * draw.normal(size=n)),
+              np.floor(np.arange(n) / 7) * 7.7, np.where(draw.random(n) < 0.02, 5.0, 0.0), np.zeros(n)):
+        expected = np.median(np.concatenate([(y[d:] - y[:-d]) / d for d in range(1, n)]))
+        assert slopes.median_slope(y) == pytest.approx(expected, rel=1e-11, abs=1e-11)
+
+
+def test_cost_of_long_series_is_not_quadratic():
+    draw, times = np.random.default_rng(0), []
+    for n in (10_000, 100_000):
+        start = time.process_time()
+        slopes.median_slope(draw.normal(size=n).cumsum())
+        times.append(time.process_time() - start)
+    assert times[1] < 40 * times[0]
+
+
 def _points(spark, series):
     rows = [(k, t, float(v)) for k, ys in series.items() for t, v in enumerate(ys)]
     df = spark.createDataFrame(rows, "doi string, t long, score double")

@@ -2,51 +2,42 @@
 
 Positions, not elapsed times, are the x values. Fewer than two points give 0.
 
-Keys whose series fits a bounded array (at most ``array_limit`` points) are
-collected per key, sorted by time, and solved exactly in a vectorised pandas
-UDF. Larger keys are never collected into one task: they go through the
-distributed exact selection in ``large_slopes``, which works on bounded blocks
-of positions and counts pair slopes against thresholds instead of listing
-pairs.
+The slopes are found by counting inversions, in n log n steps (see
+``functions.slopes``). A series of up to ``array_limit`` points is sorted and
+solved in one task. A longer one is never collected: its blocks of that size
+are counted in pairs, and the counts are summed (see ``theil_sen_blocks``).
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from trendsmith.functions import slopes
+from trendsmith.operators import theil_sen_blocks
 from trendsmith.operators.theil_sen_blocks import large_slopes, sampled_slopes, samples_for
 
-# Largest series solved inside one task: 2,048 points are 2.1 M pair slopes.
-ARRAY_LIMIT = 2048
+# The worker code is shipped with the query, so workers need nothing but numpy and pandas.
+cloudpickle.register_pickle_by_value(slopes)
+cloudpickle.register_pickle_by_value(theil_sen_blocks)
 
+# Most points of a series, or of a block of a longer one, in one task: about a megabyte.
+ARRAY_LIMIT = 1 << 17
 
-def _slope_udf():
-    """A pandas UDF of an ordered value array to its exact Theil-Sen slope.
-
-    Built in a closure so that it is shipped to the Python workers by value
-    and needs nothing but numpy and pandas there.
-    """
-    def median_pair_slope(y) -> float:
-        n = len(y)
-        if n < 2:
-            return 0.0
-        y = np.asarray(y, dtype=np.float64)
-        slopes = np.concatenate([(y[d:] - y[:-d]) / d for d in range(1, n)])
-        return float(np.median(slopes))
 
+def _slope_udf():
     @pandas_udf(DoubleType())
     def array_slope(scores: pd.Series) -> pd.Series:
-        return scores.map(median_pair_slope)
+        return scores.map(slopes.median_slope)
 
-    return array_slope, median_pair_slope
+    return array_slope
 
 
-_array_slope, median_pair_slope = _slope_udf()
+_array_slope = _slope_udf()
 
 
 def ordered_values(points: DataFrame, keys: tuple[str, ...], order: str, value: str) -> DataFrame:

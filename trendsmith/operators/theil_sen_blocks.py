@@ -1,6 +1,7 @@
 """Exact Theil-Sen slopes of long series without collecting a series in one task.
 
-A key with n points has N = n(n-1)/2 pair slopes. Its positions are numbered
+Slopes are counted, sampled and listed as inversions (see ``functions.slopes``),
+never one by one. A key with n points has N = n(n-1)/2 pair slopes. Its positions are numbered
 with a range-partitioned sort (a long series spreads over many tasks), then
 cut into blocks of ``block`` positions. Every pair of blocks (a <= b) forms one
 group of at most 2 * block points, so every task holds a bounded amount of
@@ -27,6 +28,7 @@ the median of uniformly sampled pair slopes, linear in the points.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -36,32 +38,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendsmith.functions import slopes
 from trendsmith.session import checkpoint_root
 
 SAMPLE_SIZE = 20_000  # pair slopes sampled per key and target rank in one round
-CANDIDATES = 64  # thresholds counted per key and target rank in one round
+CANDIDATES = 8  # thresholds counted per key and target rank in one round
 ENUMERATE_LIMIT = 2_000_000  # most slopes listed for one key and target rank
-MAX_ROUNDS = 40
+# A bracket this narrow, relative to its ends, holds one slope value up to rounding.
+NARROW = 1e-12
 
 
-def _group_slopes_fn():
-    def group_slopes(yl, start_l: int, yr, start_r: int) -> np.ndarray:
-        """All pair slopes of one block group (a diagonal group when ``yr`` is empty)."""
-        yl = np.asarray(yl, dtype=np.float64)
-        if yr is None or len(yr) == 0:
-            n = len(yl)
-            if n < 2:
-                return np.empty(0)
-            return np.concatenate([(yl[d:] - yl[:-d]) / d for d in range(1, n)])
-        yr = np.asarray(yr, dtype=np.float64)
-        pl = start_l + np.arange(len(yl), dtype=np.float64)
-        pr = start_r + np.arange(len(yr), dtype=np.float64)
-        return ((yr[None, :] - yl[:, None]) / (pr[None, :] - pl[:, None])).ravel()
-    return group_slopes
+def whole_group(yl, start_l: int, yr, start_r: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The values and positions of a block group and where its second block starts (a diagonal group has none)."""
+    yl, yr = (np.asarray([] if y is None else y, dtype=np.float64) for y in (yl, yr))
+    x = np.concatenate((np.arange(len(yl)), start_r - start_l + np.arange(len(yr)))).astype(np.float64)
+    return np.concatenate((yl, yr)), x - x[-1:] / 2, len(yl)
 
 
-# Built in a closure so that the worker-side code is shipped by value.
-group_slopes = _group_slopes_fn()
+def count_in_group(count, y: np.ndarray, x: np.ndarray, edge: int, t: float) -> int:
+    """``count`` of slopes on one side of ``t``, only between the two blocks if there are two."""
+    if edge == len(y):
+        return count(y, x, t)
+    return count(y, x, t) - count(y[:edge], x[:edge], t) - count(y[edge:], x[edge:], t)
+
+
+def slopes_in_group(y: np.ndarray, x: np.ndarray, edge: int, low: float, high: float, share: float, draw) -> np.ndarray:
+    """The group's slopes between ``low`` and ``high``, or a random ``share`` of them."""
+    i, j = slopes.pairs_between(y, x, low, high, share, draw)
+    if edge < len(y):
+        across = (i < edge) & (j >= edge)
+        i, j = i[across], j[across]
+    return (y[j] - y[i]) / (x[j] - x[i])
 
 
 def _positions(pts: DataFrame, keys: tuple[str, ...], order: str) -> DataFrame:
@@ -134,35 +141,23 @@ def _run_pass(groups: DataFrame, state: DataFrame, keys: tuple[str, ...], mode:
     else:
         out = _schema(key_fields, [("k", _L), ("vals", T.ArrayType(_D))])
 
-    slopes_of = _group_slopes_fn()
     names = out.fieldNames()
 
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rng = np.random.default_rng(seed)
+        draw = np.random.default_rng(seed)
         for pdf in batches:
             recs = []
-            for r in pdf.itertuples(index=False):
-                d = r._asdict()
-                s = slopes_of(d["yl"], d["start_l"], d["yr"], d["start_r"])
-                lo, hi = d["lo"], d["hi"]
-                inside = s[(s > lo) & (s < hi)] if (np.isfinite(lo) or np.isfinite(hi)) else s
-                base = {k: d[k] for k in keys}
-                base["k"] = d["k"]
+            for d in pdf.to_dict("records"):
+                y, x, edge = whole_group(d["yl"], d["start_l"], d["yr"], d["start_r"])
+                base = {k: d[k] for k in (*keys, "k")}
                 if mode == "count":
-                    srt = np.sort(s)
-                    cands = np.asarray(d["cands"], dtype=np.float64)
-                    below = np.searchsorted(srt, cands, side="left")
-                    upto = np.searchsorted(srt, cands, side="right")
-                    for i in range(len(cands)):
-                        recs.append({**base, "c": i, "below": int(below[i]), "upto": int(upto[i])})
-                elif mode == "sample":
-                    want = d["rate"] * len(inside)
-                    take = int(want) + (1 if rng.random() < want - int(want) else 0)
-                    take = min(take, len(inside))
-                    vals = rng.choice(inside, size=take, replace=False) if take else np.empty(0)
-                    recs.append({**base, "vals": vals.tolist()})
+                    pairs = edge * (len(y) - edge) or edge * (edge - 1) // 2
+                    for c, t in enumerate(d["cands"]):
+                        recs.append({**base, "c": c, "below": count_in_group(slopes.count_below, y, x, edge, t),
+                                     "upto": pairs - count_in_group(slopes.count_above, y, x, edge, t)})
                 else:
-                    recs.append({**base, "vals": inside.tolist()})
+                    share = d["rate"] if mode == "sample" else 1.0
+                    recs.append({**base, "vals": slopes_in_group(y, x, edge, d["lo"], d["hi"], share, draw).tolist()})
             yield pd.DataFrame.from_records(recs, columns=names)
 
     return joined.mapInPandas(fn, out)
@@ -196,7 +191,7 @@ def large_slopes(pts: DataFrame, sizes: DataFrame, keys: tuple[str, ...], order:
              .withColumn("below_hi", F.col("pairs"))  # slopes < hi
              .withColumn("value", F.lit(None).cast("double"))).checkpoint()
     done = state.limit(0)
-    for rnd in range(MAX_ROUNDS):
+    for rnd in itertools.count():
         open_ = state.filter(F.col("value").isNull())
         if open_.isEmpty():
             break
@@ -233,6 +228,9 @@ def large_slopes(pts: DataFrame, sizes: DataFrame, keys: tuple[str, ...], order:
             # Value bisection as a fallback when the sample is empty.
             cand_arr = F.coalesce(cand_arr, F.when(F.col("lo").isin(-inf) | F.col("hi").isin(inf),
                                                    F.array(F.lit(0.0))).otherwise(F.array(mid)))
+            # The middle of the bracket halves it even where the sample shows a single repeated slope.
+            bounded = (F.col("lo") > -inf) & (F.col("hi") < inf)
+            cand_arr = F.when(bounded, F.array_union(cand_arr, F.array(mid))).otherwise(cand_arr)
             with_c = (large.join(pool, [*keys, "k"], "left").withColumn("cands", cand_arr)
                       .drop("pool")).checkpoint()
             counts = _run_pass(groups, with_c.select(*keys, "k", "lo", "hi", "cands"), keys, "count", rnd)
@@ -261,14 +259,14 @@ def large_slopes(pts: DataFrame, sizes: DataFrame, keys: tuple[str, ...], order:
                 F.when(F.col("_lo").isNotNull() & (F.col("_lo.t") > F.col("lo")), F.col("_lo.upto")).otherwise(F.col("below_lo")).alias("below_lo"),
                 F.when(F.col("_hi").isNotNull() & (F.col("_hi.t") < F.col("hi")), F.col("_hi.below")).otherwise(F.col("below_hi")).alias("below_hi"),
                 hit.alias("value"))
-            resolved.append(nxt)
+            width = F.col("hi") - F.col("lo")
+            tight = width <= NARROW * F.greatest(F.abs("lo"), F.abs("hi"))
+            resolved.append(nxt.withColumn("value", F.coalesce("value", F.when(tight, F.col("lo") + width / 2))))
         new_state = resolved[0]
         for r in resolved[1:]:
             new_state = new_state.unionByName(r)
         done = done.unionByName(new_state.filter(F.col("value").isNotNull())).checkpoint()
         state = new_state.filter(F.col("value").isNull()).checkpoint()
-    else:
-        raise RuntimeError("Theil-Sen selection did not converge")
     return done.groupBy(*keys).agg(F.avg("value").alias(out))
 
 
