@@ -167,3 +167,24 @@ def test_benchmark_passages_match_brute_force(spark, docs, words):
     clean = {r.doc_id for r in decontaminate.remove_contaminated(docs(texts), bench).collect()}
     assert clean == {n for n, (_, hit, _) in expected.items() if not hit}
     assert decontaminate.find_passages(docs(texts), bench.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
+
+
+def test_texts_of_many_or_very_long_lines(docs):
+    """Two made-up logs whose lines all start alike, and lines of many words with one change."""
+    def log(k):
+        return "\n".join(f"entry number {k}{i} of the long log says that all went well on this day" for i in range(20_000))
+    words = [f"w{i}" for i in range(100_000)]
+    edits = [words, [*words[:51_234], "other", *words[51_235:]], [*words[:300], "in", *words[300:]], words[:-1], words[5:]]
+    texts = {1: log(1), 2: log(2)} | {n: " ".join(w) for n, w in enumerate(edits, 3)}
+    got = line_dedup.remove_repeated_lines(docs(texts)).select("row.doc_id", "n_removed").collect()
+    assert sorted(map(tuple, got)) == [(1, 19_999), (2, 20_000), (3, 0), (4, 1), (5, 1), (6, 1), (7, 0)]
+
+
+@pytest.mark.parametrize("run", [3, 256])
+def test_edits_at_the_edges_of_hashed_runs(docs, monkeypatch, run):
+    monkeypatch.setattr(line_dedup, "RUN", run)
+    words = [f"w{i}" for i in range(13)]
+    others = [words[:i] + change + words[i + skip:] for i in range(13) for change, skip in (([], 1), (["x"], 1), (["x"], 0))]
+    texts = {0: " ".join(words)} | {n: " ".join(w) for n, w in enumerate(others, 1)}
+    got = line_dedup.remove_repeated_lines(docs(texts)).filter("n_removed = 1").select("row.doc_id").collect()
+    assert sorted(r.doc_id for r in got) == list(range(1, len(texts)))

@@ -20,6 +20,7 @@ words in the comparison.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ MIN_CHARS = 15
 NEAR_WORDS = 10
 # The same for characters of scripts without spaces.
 NEAR_CHARS = 20
+# Words hashed together in long lines.
+RUN = 256
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
@@ -67,15 +70,34 @@ def _halves(words: Column) -> Column:
 
 
 def _variants(words: Column) -> Column:
-    """Hashes of a line with each word left out, and with a gap at each place."""
-    n = F.size(words)
+    """Hashes of a line with each word left out, and with a gap at each place.
+
+    Each one is made from the words before the place and those after it. Runs of
+    ``RUN`` words, counted from the start of the line before the place and from
+    its end after it, are hashed once, so that a variant of a long line is cheap.
+    """
+    n, width = F.size(words), 8 * RUN
     # Eight bytes stand for each word, so that the words around a place are plain ranges of bytes.
     line = F.unhex(F.array_join(F.transform(words, lambda w: F.lpad(F.hex(F.xxhash64(w)), 16, "0")), ""))
-    def around(line: Column, i: Column, skip: int) -> Column:
-        return F.xxhash64(i, F.substring(line, F.lit(1), 8 * i - 8), F.substring(line, 8 * (i + skip) - 7, 8 * n))
-    return bind(line, lambda line: F.concat(
-        F.transform(F.sequence(F.lit(1), n), lambda i: around(line, i, 1)),
-        F.transform(F.sequence(F.lit(1), n + 1), lambda i: around(line, i, 0))))
+
+    def runs(start: Callable[[Column], Column]) -> Column:
+        count = F.floor(n / RUN).cast("int")
+        hashes = F.transform(F.sequence(F.lit(1), count), lambda k: F.lpad(F.hex(F.xxhash64(start(k))), 16, "0"))
+        return F.when(count > 0, F.unhex(F.array_join(hashes, ""))).otherwise(F.unhex(F.lit("")))
+
+    def around(parts: Column, i: Column, skip: int) -> Column:
+        line, before, after = parts["line"], i - 1, n - i + 1 - skip
+        first, last = F.floor(before / RUN).cast("int"), F.floor(after / RUN).cast("int")
+        return F.xxhash64(i, F.substring(parts["first"], F.lit(1), 8 * first),
+                          F.substring(line, first * width + 1, 8 * before - first * width),
+                          F.substring(line, 8 * (i + skip) - 7, 8 * after - last * width),
+                          F.substring(parts["last"], F.lit(1), 8 * last))
+    parts = bind(line, lambda line: F.struct(
+        line.alias("line"), runs(lambda k: F.substring(line, (k - 1) * width + 1, F.lit(width))).alias("first"),
+        runs(lambda k: F.substring(line, 8 * n - k * width + 1, F.lit(width))).alias("last")))
+    return bind(parts, lambda parts: F.concat(
+        F.transform(F.sequence(F.lit(1), n), lambda i: around(parts, i, 1)),
+        F.transform(F.sequence(F.lit(1), n + 1), lambda i: around(parts, i, 0))))
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -89,17 +111,20 @@ def _one_edit(a: Column, b: Column) -> Column:
 def _near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines (at) one edit away from an earlier line; ``lines`` are distinct and have their halves."""
     halves = lines.select("at", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().filter("count > 1").select("half")
+    # Grouped sides are stored before they are joined, so that Spark can split the join of a very common half or variant.
+    shared = sized(halves.groupBy("half").count().filter("count > 1").select("half"))
     asked = (halves.join(shared, "half").select("at").distinct()
              .groupBy("at.doc").agg(F.collect_set("at.line").alias("asked")))
-    held = docs.join(sized(asked), "doc").select("doc", _text_lines(F.col("text")).alias("lines"), "asked")
+    # A row gets its line and nothing else of the text.
+    held = bind(_text_lines(F.col("text")), lambda lines: F.transform(
+        "asked", lambda n: F.struct(n.alias("line"), lines[n].alias("text"))))
     # Repeated rows of a document give its lines twice; one of each is enough.
-    lines = stored(held.select("doc", "lines", F.explode("asked").alias("line"))
-                   .select(F.struct("doc", "line").alias("at"), _units(split_words(F.col("lines")[F.col("line")])).alias("words"))
+    lines = stored(docs.join(sized(asked), "doc").select("doc", F.explode(held).alias("held"))
+                   .select(F.struct("doc", "held.line").alias("at"), _units(split_words(F.col("held.text"))).alias("words"))
                    .dropDuplicates(["at"]))
     variants = lines.select("at", F.explode(_variants(F.col("words"))).alias("variant"))
-    groups = (variants.groupBy("variant").agg(F.min("at").alias("witness"), F.count("*").alias("n"))
-              .filter("n > 1").drop("n"))
+    groups = sized(variants.groupBy("variant").agg(F.min("at").alias("witness"), F.count("*").alias("n"))
+                   .filter("n > 1").drop("n"))
     pairs = variants.join(groups, "variant").filter("at > witness").select("at", "witness").distinct()
     witnesses = lines.select(F.col("at").alias("witness"), F.col("words").alias("earlier"))
     return (pairs.join(lines, "at").join(witnesses, "witness")
