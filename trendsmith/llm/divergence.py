@@ -24,7 +24,7 @@ MIN_DOCS = 10
 TOP = 10
 WHOLE = 1_000_000_000
 # A pair's work is done in blocks of about this many terms.
-BLOCK = 1 << 18
+BLOCK = 1 << 15
 # Counts held in a worker before they are passed on.
 HELD = 1 << 19
 
