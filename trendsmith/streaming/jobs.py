@@ -188,14 +188,15 @@ def latest_tick(name: str, when: datetime) -> datetime:
     return start + (as_utc(when) - start) // HORIZONS[name].kpi_every * HORIZONS[name].kpi_every
 
 
-def refresh_kpis(spark: SparkSession, store: StreamStore, when: datetime) -> DataFrame:
-    """Store and return the KPIs of every horizon at its newest KPI time.
+def refresh_kpis(spark: SparkSession, store: StreamStore, when: datetime,
+                 names: tuple[str, ...] = HORIZON_NAMES) -> DataFrame:
+    """Store and return the KPIs of these horizons, each at its newest KPI time.
 
     A time that is already stored is computed again, since rows may have come
     in after it was written.
     """
     out = None
-    for name in HORIZON_NAMES:
+    for name in names:
         t = to_col(latest_tick(name, when))
         row = K.kpi_row(horizon_rows_from_store(spark, store, name, t), name, t)
         out = row if out is None else out.unionByName(row)
@@ -236,14 +237,3 @@ def start_ticker(spark: SparkSession, every: timedelta, action: Callable[[dateti
 
     return (ticks.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(processingTime=f"{int(every.total_seconds())} seconds").start())
-
-
-def start_refreshes(spark: SparkSession, store: StreamStore, publications: DataFrame | None = None,
-                    top: DataFrame | None = None, topic: str = "COVID-19") -> tuple:
-    """Refresh the KPIs and the trends of the shortest horizon on their intervals, events or not."""
-    hz = HORIZONS["currently"]
-    kpis = start_ticker(spark, hz.kpi_every, lambda now: refresh_kpis(spark, store, now), store.checkpoint("kpi_ticks"))
-    trends = start_ticker(spark, hz.refresh_every,
-                          lambda now: refresh_trends(spark, store, now, hz.name, publications, top, topic),
-                          store.checkpoint("trend_ticks"))
-    return kpis, trends

@@ -38,6 +38,14 @@ class StreamStore:
     def replay_rejects(self) -> str:
         return f"{self.root}/replay/rejects"
 
+    @property
+    def timetable(self) -> str:
+        return f"{self.root}/timetable"
+
+    @property
+    def digests(self) -> str:
+        return f"{self.root}/digests"
+
     @property
     def journal(self) -> str:
         return f"{self.root}/journal"
