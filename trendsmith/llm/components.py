@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import stored
+from trendsmith.llm.common import sized, stored
 
 
 def _least(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    """The least node next to each node; stored, so that Spark can split the join with the many edges of a hub."""
+    return sized(edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

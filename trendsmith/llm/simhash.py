@@ -159,7 +159,8 @@ def _groups(docs: DataFrame, key: Column, shingle: int, radius: int) -> DataFram
     prints = stored(rows.groupBy("fp").agg(F.min("doc").alias("first")))
     roots = components(near_links(prints, radius)).withColumnRenamed("node", "fp")
     classes = stored(prints.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root")))
-    smallest = classes.groupBy("root").agg(F.min("first").alias("first"))
+    # Stored before it is joined, so that Spark can split the join of a very large group.
+    smallest = sized(classes.groupBy("root").agg(F.min("first").alias("first")))
     return rows.join(classes.select("fp", "root").join(smallest, "root").select("fp", "first"), "fp")
 
 
