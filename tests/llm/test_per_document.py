@@ -4,6 +4,7 @@ import os
 import random
 import re
 import string
+import time
 import zlib
 
 import numpy as np
@@ -125,6 +126,24 @@ def test_keys_of_all_kinds_are_found_at_the_threshold_in_use(spark, sf001):
         assert np.mean([secrets.score(key, ratios) >= secrets.THRESHOLD for key in keys]) > 0.95, kind
 
 
+def test_ordinary_identifiers_are_no_secrets(spark, sf001):
+    ratios = secrets.train(secrets.labelled_samples(spark.read.parquet(f"{sf001}/documents.parquet")))
+    for name in ("src/main/java/com/example/App2Test", "how-to-bake-bread-in-10-minutes", "AbstractSingletonProxyFactoryBean2",
+                 "getUserProfileById2FromCache", "/articles/2024/05/weather-in-the-north", "customer_order_history_table_v2"):
+        assert secrets.score(name, ratios) < secrets.THRESHOLD, name
+
+
+def test_a_long_list_of_checksums_takes_linear_time(words):
+    # A made-up list of checksums and file names.
+    text = "\n".join(f"{n:032x}  release/file{n}_{w}_linux_x64" for n, w in enumerate(words(60_000, 4)))
+    flat = np.full((len(secrets.ALPHABET),) * 2, -1.0)
+    known = secrets.base_spans(text)
+    start = time.process_time()
+    assert len(known) == 60_000 and secrets.random_spans(text, known, flat) == []
+    assert secrets.random_spans(text, known, -flat, 0.5)[0][0] == text.index("release")
+    assert time.process_time() - start < 60
+
+
 def test_special_tokens_have_their_own_id(encoder):
     encode, sizes = tokenizer.load(os.environ["TOKENIZER_DIR"])
     assert encode(ODD[6])[:4] == encoder(ODD[6])[:4] == [437, 220, 50256, 994]

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendsmith.llm.common import small_batches, split_words
@@ -58,20 +58,33 @@ def random_strings(n: int = SAMPLE_STRINGS, seed: int = 7) -> list[str]:
 
 
 def labelled_samples(docs: DataFrame, sample: int = SAMPLE_DOCS) -> DataFrame:
-    """Samples (text, label): generated random strings (1), and words of about ``sample`` documents (0).
+    """Samples (text, label): generated random strings (1), and words and identifiers of about ``sample`` documents (0).
 
     The documents are chosen by hash, in every part of the table alike, and all
     are taken if there are fewer. Long hexadecimal words, and long words with letters
-    and digits, are left out, as they may be secrets themselves. To teach the
-    models such identifiers, add them with label 0 before training.
+    and digits, are left out, as they may be secrets themselves. What identifiers of that
+    form look like is taught by those built from the plain words.
     """
     spark = docs.sparkSession
     one_of = max(1, docs.count() // sample)
     chosen = docs.select("text").filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_of)) == 0)
-    words = chosen.select(F.explode(split_words("text", GAP)).alias("text"))
+    words = chosen.select(split_words("text", GAP).alias("words"))
+    built = words.select(F.explode(identifiers(F.col("words"))).alias("text"), F.lit(0).alias("label"))
+    words = words.select(F.explode("words").alias("text"))
     ordinary = words.filter(~F.col("text").rlike(f"[0-9a-f]{{24,}}|AKIA[A-Z0-9]{{16,}}|{KEY_LIKE}")).withColumn("label", F.lit(0))
     keys = spark.createDataFrame([(s, 1) for s in random_strings()], "text string, label int")
-    return ordinary.unionByName(keys)
+    return ordinary.unionByName(built).unionByName(keys)
+
+
+def identifiers(words: Column) -> Column:
+    """A path, a slug or a class name with a number from every three plain words in a row."""
+    plain = F.filter(words, lambda w: w.rlike("^[A-Za-z]{2,12}$"))
+
+    def build(i: Column) -> Column:
+        three, number = F.slice(plain, 3 * i + 1, F.lit(3)), (i % 30).cast("string")
+        return F.concat(F.when(i % 3 == 0, F.array_join(three, "/")).when(i % 3 == 1, F.concat(F.array_join(three, "-"), F.lit("-")))
+                        .otherwise(F.array_join(F.transform(three, F.initcap), "")), number)
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(plain) / 3).cast("int")), build)
 
 
 def train(samples: DataFrame) -> np.ndarray:
@@ -114,12 +127,16 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def random_spans(text: str, known: list[tuple[int, int, int]], ratios: np.ndarray,
                  threshold: float = THRESHOLD) -> list[tuple[int, int, int]]:
-    """Random-looking strings that do not overlap a known span."""
+    """Random-looking strings that do not overlap a known span; ``known`` is in order."""
     found = []
+    # ``reach`` is where the known spans that start before the candidate's end have ended.
+    passed = reach = 0
     for m in CANDIDATE.finditer(text):
+        while passed < len(known) and known[passed][0] < m.end():
+            reach = max(reach, known[passed][2])
+            passed += 1
         run = m[0]
-        if (any(c.isdigit() for c in run) and any(c.isalpha() for c in run)
-                and not any(start < m.end() and m.start() < end for start, _, end in known)
+        if (reach <= m.start() and any(c.isdigit() for c in run) and any(c.isalpha() for c in run)
                 and score(run, ratios) >= threshold):
             found.append((m.start(), KINDS.index("random"), m.end()))
     return found
