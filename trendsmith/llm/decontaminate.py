@@ -36,6 +36,10 @@ def _windows(words: Column, length: int, step: int = 1) -> Column:
     return F.transform(starts, lambda i: F.struct(i.alias("start"), F.slice(words, i + 1, F.lit(length)).alias("window")))
 
 
+def _hashes(words: Column, length: int, step: int = 1) -> Column:
+    return F.transform(_windows(words, length, step), lambda run: F.xxhash64(run["window"]))
+
+
 def _probe(length: int) -> tuple[int, int]:
     """(words, step) of the runs of which every window of ``length`` words holds one whole."""
     step = max(1, length // 2)
@@ -59,17 +63,16 @@ def _passages(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFra
     # At most ten rows: windows are no longer than that.
     lengths = [row["length"] for row in known.select("length").distinct().collect()]
     rows = docs.select(row_key().alias("doc"), "text")
-    suspects = rows.select("doc").limit(0)
-    for length in lengths:
-        size, step = _probe(length)
-        probes = (known.filter(F.col("length") == length).select(F.explode(_windows(F.col("window"), size)).alias("probe"))
-                  .select(F.xxhash64("probe.window").alias("hash")).distinct())
-        runs = bind(_words(F.col("text")), lambda words, size=size, step=step: F.transform(
-            _windows(words, size, step), lambda run: F.xxhash64(run["window"])))
-        suspects = suspects.unionByName(rows.select("doc", F.explode(runs).alias("hash"))
-                                        .join(sized(probes), "hash").select("doc"))
+    lengths = lengths or [WINDOW]
+    # Probes of all lengths are looked up in one pass over the texts.
+    probes = F.flatten(F.array(*[F.when(F.col("length") == n, _hashes(F.col("window"), _probe(n)[0])).otherwise(
+        F.array().cast("array<bigint>")) for n in lengths]))
+    runs = bind(_words(F.col("text")), lambda words: F.flatten(F.array(*[
+        _hashes(words, *probe) for probe in sorted(set(map(_probe, lengths)))])))
+    suspects = (rows.select("doc", F.explode(runs).alias("hash"))
+                .join(sized(known.select(F.explode(probes).alias("hash")).distinct()), "hash").select("doc"))
     again = rows.join(sized(suspects.distinct()), "doc").select("doc", _words(F.col("text")).alias("words"))
-    windows = F.flatten(F.array(*[_windows(F.col("words"), length) for length in lengths or [WINDOW]]))
+    windows = F.flatten(F.array(*[_windows(F.col("words"), length) for length in lengths]))
     found = (again.select("doc", F.explode(windows).alias("found")).select("doc", "found.*")
              .withColumn("hash", F.xxhash64("window")).join(sized(known), ["hash", "window"]))
     hits = found.groupBy("doc").agg(
