@@ -186,8 +186,9 @@ def repeated_intervals(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """Per text (doc, digest) the intervals of words [start, stop) that an earlier document has."""
     rows = _keyed(small_batches(docs))
     anchors = stored(rows.mapInPandas(_anchors(size), "anchor long, doc long, digest long, start int, stop int"))
-    shared = (anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-              .filter("first < last").select("anchor"))
+    # Stored before the join, so that Spark can split the join of an anchor that very many documents share.
+    shared = sized(anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                   .filter("first < last").select("anchor"))
     asked = _intervals(anchors.join(shared, "anchor"))
     windows = rows.join(sized(asked), ["doc", "digest"]).mapInPandas(
         _windows(size), "key long, doc long, digest long, start int, stop int")

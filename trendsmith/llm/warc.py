@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendsmith.llm.common import order_id, shown_id
+from trendsmith.llm.common import order_id, shown_id, sized
 
 # Equal payloads of fewer bytes are stored as responses, since a revisit record would not be shorter.
 REVISIT_BYTES = 100
@@ -57,8 +57,9 @@ def write_archive(pages: DataFrame, path: str, date: str = UNKNOWN_DATE) -> None
             .withColumn("digest", F.sha2("payload", 256)).withColumn("payload_bytes", F.octet_length("payload").cast("long")))
     rows.groupBy("digest").agg(F.any_value("payload").alias("payload")).write.parquet(f"{path}/payloads")
     plain = rows.drop("payload")
-    firsts = (plain.filter(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("digest")
-              .agg(F.min("page").alias("first")))
+    # Stored before the join, so that Spark can split the join of a payload that very many pages have.
+    firsts = sized(plain.filter(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("digest")
+                   .agg(F.min("page").alias("first"), F.max("page").alias("last")).filter("first < last").drop("last"))
     typed = plain.join(firsts, "digest", "left").withColumn(
         "record_type", F.when(F.col("first") < F.col("page"), "revisit").otherwise("response"))
     typed.select("digest", _header(date).alias("header")).write.parquet(f"{path}/records")
