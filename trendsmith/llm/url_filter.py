@@ -74,8 +74,8 @@ def lexical(urls: DataFrame) -> DataFrame:
         "parameters": count(text, "[?&][^=&#]+=")})
 
 
-def _vectors(urls: DataFrame, suffixes: DataFrame, rate: float) -> DataFrame:
-    known = urls.withColumn("suffix", _suffix()).join(suffixes, "suffix", "left").fillna(rate, ["suffix_rate"])
+def _vectors(urls: DataFrame, suffixes: DataFrame, rate: float, on: Sequence[str] = ("suffix",)) -> DataFrame:
+    known = urls.withColumn("suffix", _suffix()).join(suffixes, list(on), "left").fillna(rate, ["suffix_rate"])
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
 
 
@@ -94,22 +94,28 @@ class UrlModel:
 def fit(labelled: DataFrame, sample: int = SAMPLE, trees: int = 20, depth: int = 4) -> UrlModel | None:
     """Fit trees on ``labelled`` (url, label 0 or 1), on about ``sample`` URLs of each class at most.
 
-    Suffix statistics count all labelled URLs. Returns None if one of the
-    classes is missing, since there is then nothing to tell apart.
+    Suffix statistics count all labelled URLs. While the trees are fitted, a URL
+    sees only those of the other half of the URLs, so its own label does not
+    show in them. Returns None if one of the classes is missing, since there is
+    then nothing to tell apart.
     """
     rows = stored(labelled.filter("label is not null").select("url", "label", host().alias("host"), path().alias("path")))
     n, bad = rows.agg(F.count("*"), F.sum("label")).first()
     if not bad or bad == n:
         return None
     rate = bad / n
-    # Rates of rare suffixes are drawn towards the overall rate, as if ten more URLs had been seen.
-    suffixes = sized(rows.groupBy(_suffix().alias("suffix")).agg(
-        ((F.sum("label") + 10 * rate) / (F.count("*") + 10)).alias("suffix_rate")))
+    half = F.pmod(F.xxhash64("url"), F.lit(2))
+
+    def rates(*keys: Column) -> DataFrame:
+        # Rates of rare suffixes are drawn towards the overall rate, as if ten more URLs had been seen.
+        return sized(rows.groupBy(_suffix().alias("suffix"), *keys).agg(
+            ((F.sum("label") + 10 * rate) / (F.count("*") + 10)).alias("suffix_rate")))
     chosen = [rows.filter(F.col("label") == label).sample(min(1.0, sample / of), seed=1) for label, of in ((0, n - bad), (1, bad))]
     weight = F.when(F.col("label") == 1, min(n - bad, sample) / min(bad, sample)).otherwise(1.0)
-    training = _vectors(lexical(chosen[0].unionByName(chosen[1])), suffixes, rate).withColumn("weight", weight)
+    halved = lexical(chosen[0].unionByName(chosen[1])).withColumn("half", half)
+    training = _vectors(halved, rates((1 - half).alias("half")), rate, ["suffix", "half"]).withColumn("weight", weight)
     model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=trees, maxDepth=depth, seed=1)
-    return UrlModel(model.fit(stored(training.select("features", "label", "weight"))), suffixes, rate)
+    return UrlModel(model.fit(stored(training.select("features", "label", "weight"))), rates(), rate)
 
 
 def filter_urls(pages: DataFrame, model: UrlModel | None, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
