@@ -1,11 +1,16 @@
 """KPI jobs: snapshot against pandas, backfill against snapshots, approximate counts."""
 
-from datetime import datetime, timezone
+import math
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck
+from trendsmith import schemas
+from trendsmith.config import HOUR
+from trendsmith.functions.timefn import in_lookback, to_col
+from trendsmith.operators.kpis import kpi_row, kpi_series
 from trendsmith.plans import tiers
 from trendsmith.sql import RAW_POINTS_SQL
 
@@ -39,6 +44,24 @@ def test_backfill_equals_snapshots_at_its_ticks(spark, sf001, tmp_path):
             assert series[t][c] == pytest.approx(row[c], rel=1e-9), (t, c)
 
 
+def test_a_value_that_is_no_number_spoils_only_the_ticks_that_see_it(spark):
+    start = datetime(2025, 6, 1, tzinfo=timezone.utc)
+    # Made-up rows at odd hours, one of them with a broken score.
+    hours = (-5, -3, 0, 1, 1, 4, 9, 10, 17)
+    rows = spark.createDataFrame(
+        [(f"d{n % 3}", start + timedelta(hours=h, minutes=7), math.nan if h == 4 else 0.1 * n, n, 1, *[0.5 * n] * 6)
+         for n, h in enumerate(hours)], schemas.TIER)
+    got = {r.ts: r for r in kpi_series(rows, "today", int(start.timestamp()) * 1_000_000, HOUR, 4 * HOUR, 20).collect()}
+    for k in range(1, 21):
+        t = start + k * HOUR
+        expected = kpi_row(rows.filter(in_lookback(F.col("ts"), to_col(t), 4 * HOUR)), "today", to_col(t)).first()
+        mine = got.get(expected.ts if expected else None)
+        assert (mine is None) == (expected is None), k
+        if mine:
+            assert mine[2:] == pytest.approx(expected[2:], nan_ok=True), k
+            assert math.isnan(mine.score) == (5 <= k <= 8), k
+
+
 def test_approximate_count_within_bounds(spark, sf001):
     exact = {r["duration"]: r["pub_count"] for r in tiers.publication_count(spark, sf001).collect()}
     approx = {r["duration"]: r["pub_count"] for r in tiers.publication_count_approx(spark, sf001).collect()}

@@ -51,11 +51,13 @@ def kpi_series(rows: DataFrame, duration: str, start_us: int, every: timedelta,
     """KPIs at ticks t_k = start + k * every (k = 1..n_ticks) over [t_k - lookback, t_k).
 
     Rows are bucketed by tick interval; tick k covers buckets k - m .. k - 1
-    (m = lookback / every), so sums and means come from running sums over a
-    table with one row per bucket, and the distinct-publication count from
-    per-publication runs of buckets turned into +1/-1 events. No row is
-    copied into every tick that sees it. The tables are bounded by the number
-    of buckets, a parameter, not by the data.
+    (m = lookback / every). With blocks of m buckets, that is the end of one
+    block and the start of the next, so sums and means come from running sums
+    within blocks, in both directions. Nothing is subtracted: a value that is
+    not a number spoils only the ticks that see it. The distinct-publication
+    count comes from per-publication runs of buckets turned into +1/-1 events.
+    No row is copied into every tick that sees it. The tables are bounded by
+    the number of buckets, a parameter, not by the data.
     """
     w = micros(every)
     L = micros(lookback)
@@ -73,20 +75,20 @@ def kpi_series(rows: DataFrame, duration: str, start_us: int, every: timedelta,
         *[F.count(c).alias(f"{c}_n") for c in schemas.MEAN_FIELDS])
     spark = rows.sparkSession
     tick_df = spark.range(1, n_ticks + 1).withColumnRenamed("id", "k")
-    # Running sums over a dense bucket table (n_ticks + m rows, a parameter
-    # bound); tick k takes P(k - 1) - P(k - m - 1).
     value_cols = ["n", "score", "followers", "count"] + [
         f"{c}_{s}" for c in schemas.MEAN_FIELDS for s in ("s", "n")]
-    dense = (spark.range(-m, n_ticks).withColumnRenamed("id", "_b")
-             .join(per_bucket, "_b", "left").fillna(0, value_cols))
-    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    prefix = dense.select("_b", *[F.sum(c).over(upto).alias(c) for c in value_cols])
-    hi = prefix.select((F.col("_b") + 1).alias("k"), *[F.col(c).alias(f"hi_{c}") for c in value_cols])
-    lo = prefix.select((F.col("_b") + m + 1).alias("k"), *[F.col(c).alias(f"lo_{c}") for c in value_cols])
-    win = tick_df.join(hi, "k").join(lo, "k")
+    dense = (spark.range(-m, n_ticks).withColumnRenamed("id", "_b").join(per_bucket, "_b", "left")
+             .withColumns({c: F.coalesce(c, F.lit(0)) for c in value_cols}))
+    block = Window.partitionBy(F.floor(F.col("_b") / m)).rowsBetween(Window.unboundedPreceding, 0)
+
+    def running(order: Column, shift: int, prefix: str) -> DataFrame:
+        return dense.select((F.col("_b") + shift).alias("k"), *[
+            F.sum(c).over(block.orderBy(order)).alias(f"{prefix}_{c}") for c in value_cols])
+    win = tick_df.join(running(F.desc("_b"), m, "end"), "k").join(running(F.asc("_b"), 1, "start"), "k")
 
     def span(c: str) -> Column:
-        return F.col(f"hi_{c}") - F.col(f"lo_{c}")
+        # A tick at the edge of a block sees just that block.
+        return F.col(f"end_{c}") + F.when(F.col("k") % m == 0, F.lit(0)).otherwise(F.col(f"start_{c}"))
 
     sums = win.select(
         "k", span("n").alias("_n"), span("score").cast("double").alias("score"),
