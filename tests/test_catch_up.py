@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches
-from trendsmith.config import CASCADE
+from trendsmith.config import CASCADE, DEFAULT_AS_OF
 from trendsmith.functions.timefn import to_col
 from trendsmith.operators.rollup import downsample
 from trendsmith.plans import ingest, streams, tiers
@@ -16,6 +16,7 @@ from trendsmith.sources.sinks import read_tier
 from trendsmith.sources.tables import read_events
 from trendsmith.sources.versions import Ledger, Table
 from trendsmith.streaming.jobs import read_tiers
+from trendsmith.streaming.sketches import stored_counts
 from trendsmith.streaming.store import StreamStore
 
 
@@ -63,14 +64,15 @@ def test_interrupted_runs_are_completed(spark, last_days, tmp_path, monkeypatch)
         return sorted(map(str, df.collect()))
 
     def state(store):
-        return rows(read_raw(spark, store.raw)) + rows(read_tiers(spark, store, streams.TIER_NAMES))
+        return (rows(read_raw(spark, store.raw)) + rows(read_tiers(spark, store, streams.TIER_NAMES))
+                + rows(stored_counts(spark, store, DEFAULT_AS_OF)))
 
     store = StreamStore(str(tmp_path / "whole"))
     corrected, tables = rows(streams.catch_up_run(spark, str(folder), store=store.root)), None
     tables = state(store)
     add = Ledger.add
-    # A run writes 8 records (journal, six tables, journal), first for the earlier events, then for the pending ones.
-    for crash in (1, 4, 10, 15):
+    # A run writes 9 records (journal, seven tables, journal), first for the earlier events, then for the pending ones.
+    for crash in (1, 4, 8, 11, 17):
         store, written = StreamStore(str(tmp_path / f"crash{crash}")), []
 
         def crashing(self, record, after):

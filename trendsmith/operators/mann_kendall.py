@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from trendsmith.operators.ordered import SLICE, running_total, sliced
+from trendsmith.sources.sinks import stage
 
 SIGNIFICANT = 0.05
 
@@ -75,11 +76,12 @@ def mann_kendall(points: DataFrame, keys: tuple[str, ...] = ("doi",), order: str
     value = F.col(value) if isinstance(value, str) else value
     # Adding zero turns a negative zero into a plain one.
     rows = points.select(*keys, order, (F.round(value, 6) + F.lit(0.0)).alias("_v"))
-    ranks = _ranks(rows, keys)
+    # Grouped sides are stored, so that Spark can split their joins with the points of a hot key.
+    ranks = stage(_ranks(rows, keys))
     g, n = F.col("_ties"), F.col("n")
     def spread(m: Column) -> Column:
         return m.cast("double") * (m - 1) * (2 * m + 5)
-    sizes = ranks.groupBy(*keys).agg(F.sum(g).alias("n"), F.sum(spread(g)).alias("_tied"))
+    sizes = stage(ranks.groupBy(*keys).agg(F.sum(g).alias("n"), F.sum(spread(g)).alias("_tied")))
     ranked = rows.join(ranks, [*keys, "_v"]).join(sizes.select(*keys, F.col("n").alias("_n")), list(keys))
     s = F.col("s")
     z = F.when(s == 0, 0.0).otherwise((s - F.signum(s)) / F.sqrt((spread(n) - F.col("_tied")) / 18))

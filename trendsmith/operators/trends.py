@@ -17,6 +17,7 @@ from trendsmith.functions.timefn import in_lookback
 from trendsmith.operators.lookback import filter_keys
 from trendsmith.operators.metrics import key_stats
 from trendsmith.operators.theil_sen import ARRAY_LIMIT, sens_slopes
+from trendsmith.sources.sinks import stage
 
 TREND_COLUMNS = schemas.TREND_COLUMNS
 
@@ -36,11 +37,12 @@ def trend_table(points: DataFrame, hz: Horizon, as_of: Column, keys: tuple[str,
 
     ``points`` is a tier (raw points or rolled-up rows) with doi, ts, score,
     count, followers and the six mean fields. ``keys`` may add a calculation
-    time column for several runs in one job. The statistics are checkpointed:
-    they are read twice (metrics and slope sizes), and this cuts the lineage.
+    time column for several runs in one job. The statistics are stored: they
+    are read three times, this cuts the lineage, and Spark can then split the
+    joins of a hot publication, which it can't right after grouping by that key.
     """
     mc = hz.min_count if min_count is None else min_count
-    stats = key_stats(points, as_of, hz.lookback, hz.gravity, mc, keys=keys).checkpoint()
+    stats = stage(key_stats(points, as_of, hz.lookback, hz.gravity, mc, keys=keys))
     in_range = points.filter(in_lookback(F.col("ts"), as_of, hz.lookback))
     eligible_pts = filter_keys(in_range, stats, keys)
     slopes = sens_slopes(eligible_pts, stats.select(*keys, "n_points"), keys, array_limit=array_limit)

@@ -12,20 +12,29 @@ from trendsmith.config import DEFAULT_AS_OF
 from trendsmith.functions.timefn import to_col
 from trendsmith.operators.ranking import rank_desc
 from trendsmith.plans.common import TimeLike, job, points
+from trendsmith.sources.sinks import read_range
 from trendsmith.sources.tables import read_table
+from trendsmith.streaming.store import StreamStore
 
 
 @job
 def trend_history_range(spark: SparkSession, data_dir: str, doi: str = "10.5555/rx.2025.06.27.h000001",
-                        start: TimeLike = datetime(2025, 6, 1), end: TimeLike = DEFAULT_AS_OF) -> DataFrame:
+                        start: TimeLike = datetime(2025, 6, 1), end: TimeLike = DEFAULT_AS_OF,
+                        store: str | None = None) -> DataFrame:
     """The stored trend history of one publication in [start, end), for the charts on its page.
 
     All horizons are included. A row that was appended twice comes once, and
-    times at which the publication had no row are not filled in.
+    times at which the publication had no row are not filled in. ``store``
+    names a store whose history the refreshes append to: only the days in
+    question are read, and of their files, which are sorted by publication,
+    only the parts that can hold this one.
     """
     at = F.col("computed_at")
-    rows = read_table(spark, data_dir, "trend_history").filter(
-        (F.col("publication_doi") == doi) & (at >= to_col(start)) & (at < to_col(end)))
+    if store:
+        rows = read_range(spark, StreamStore(store).history, to_col(start), to_col(end), schemas.TREND_HISTORY, "computed_at")
+    else:
+        rows = read_table(spark, data_dir, "trend_history").filter((at >= to_col(start)) & (at < to_col(end)))
+    rows = rows.filter(F.col("publication_doi") == doi)
     metrics = [c for c in schemas.TREND_COLUMNS if c not in ("publication_doi", "duration")]
     return rows.select("publication_doi", "duration", "computed_at", *metrics).distinct()
 

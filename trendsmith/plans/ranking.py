@@ -157,6 +157,11 @@ def author_surname(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "authors").select("id", surname(F.col("name")).alias("surname"))
 
 
+def _total(value: str) -> Column:
+    """A sum at six decimals: equal ones tie, whatever order their parts were added in."""
+    return F.round(F.sum(value), 6)
+
+
 @job
 def author_trend_scores(spark: SparkSession, data_dir: str, duration: str = "today") -> DataFrame:
     """Per author, the number and summed snapshot score of their trending publications, ranked."""
@@ -167,7 +172,7 @@ def author_trend_scores(spark: SparkSession, data_dir: str, duration: str = "tod
     per_author = joined.groupBy("author_id").agg(
         F.first("name").alias("name"),
         F.count_distinct("publication_doi").alias("n_publications"),
-        F.sum("score").alias("total_score"))
+        _total("score").alias("total_score"))
     return rank_desc(per_author, "total_score").select(
         "author_id", "name", "n_publications", "total_score", "rank")
 
@@ -179,7 +184,7 @@ def entity_trend_scores(spark: SparkSession, data_dir: str, duration: str = "mon
     joined = entity_table(spark, data_dir).join(snap.select("publication_doi", "score"), "publication_doi")
     per_value = joined.groupBy("value").agg(
         F.count_distinct("publication_doi").alias("n_publications"),
-        F.sum("score").alias("trend_score"),
+        _total("score").alias("trend_score"),
         F.sum("count").cast("long").alias("mentions"))
     return rank_desc(per_value, "trend_score").select(
         "value", "n_publications", "trend_score", "mentions", "rank")
@@ -307,7 +312,7 @@ FROM authors
 AUTHOR_TREND_SCORES_SQL = """
 WITH s AS (
   SELECT a.id AS author_id, first(a.name) AS name, count(DISTINCT t.publication_doi) AS n_publications,
-         sum(t.score) AS total_score
+         round(sum(t.score), 6) AS total_score
   FROM prior_trends t JOIN publication_authors pa ON pa.publication_doi = t.publication_doi
   JOIN authors a ON a.id = pa.author_id
   WHERE t.duration = 'today' GROUP BY a.id)
@@ -316,7 +321,7 @@ SELECT *, CAST(rank() OVER (ORDER BY total_score DESC) AS INTEGER) AS rank FROM
 
 ENTITY_TREND_SCORES_SQL = f"""
 WITH e AS ({ENTITY_COUNTS_SQL}),
-s AS (SELECT e.value, count(DISTINCT e.publication_doi) AS n_publications, sum(t.score) AS trend_score,
+s AS (SELECT e.value, count(DISTINCT e.publication_doi) AS n_publications, round(sum(t.score), 6) AS trend_score,
              CAST(sum(e.count) AS BIGINT) AS mentions
       FROM e JOIN prior_trends t ON t.publication_doi = e.publication_doi AND t.duration = 'month'
       GROUP BY e.value)

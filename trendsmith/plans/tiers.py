@@ -18,6 +18,8 @@ from trendsmith.plans.common import TimeLike, horizon_rows, job, points
 from trendsmith.session import new_run_dir
 from trendsmith.sources.sinks import apply_retention, read_tier, upsert_tier, upsert_timed, write_tier
 from trendsmith.sql import RAW_POINTS_SQL, ts_sql
+from trendsmith.streaming.sketches import stored_counts
+from trendsmith.streaming.store import StreamStore
 
 
 @job
@@ -105,12 +107,16 @@ def publication_count(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFA
 
 @job
 def publication_count_approx(spark: SparkSession, data_dir: str, as_of: TimeLike = DEFAULT_AS_OF,
-                             rsd: float = 0.01) -> DataFrame:
+                             rsd: float = 0.01, tiers: str | None = None) -> DataFrame:
     """Approximate distinct publications per horizon (HyperLogLog++, relative error ``rsd``).
 
     The sketch needs constant memory per horizon however many publications
-    there are; an empty range gives exactly 0.
+    there are; an empty range gives exactly 0. ``tiers`` names a store with
+    maintained hourly sketches: they are merged instead of reading the points,
+    with a relative error of about 1%.
     """
+    if tiers:
+        return stored_counts(spark, StreamStore(tiers), as_of)
     return _pub_counts(spark, data_dir, as_of, lambda c: F.approx_count_distinct(c, rsd))
 
 

@@ -110,12 +110,12 @@ def read_tier(spark: SparkSession, path: str, schema=schemas.TIER, version: int
     return Table(spark, path).read(schema, version=version)
 
 
-def read_range(spark: SparkSession, path: str, start: Column, end: Column, schema=schemas.TIER) -> DataFrame:
-    """Rows of a stored tier with start <= ts < end (literal times); only the partitions in between are read."""
+def read_range(spark: SparkSession, path: str, start: Column, end: Column, schema=schemas.TIER, time: str = "ts") -> DataFrame:
+    """Stored rows with start <= ``time`` < end (literal times); only the partitions in between are read."""
     table = Table(spark, path)
     span = _span(table, "day")
     first, last = spark.sql("SELECT 1").select(part_of(start, span), part_of(end, span)).first()
-    return table.read(schema, lambda key: first <= key <= last).filter((F.col("ts") >= start) & (F.col("ts") < end))
+    return table.read(schema, lambda key: first <= key <= last).filter((F.col(time) >= start) & (F.col(time) < end))
 
 
 def apply_retention(spark: SparkSession, path: str, as_of: Column, keep: timedelta | None,

@@ -1,6 +1,6 @@
 """Corrections of the raw tier and all tiers above it that survive an interruption.
 
-A correction changes six tables one after the other. Its raw changes and the
+A correction changes seven tables one after the other. Its raw changes and the
 versions of all tables are noted in a journal before the first table changes,
 and the entry is closed after the last one. A run that finds an open entry
 completes that correction together with its own. Old values come from the noted
@@ -19,6 +19,7 @@ from trendsmith.sources import sinks
 from trendsmith.sources.raw_tier import RAW_SCHEMA
 from trendsmith.sources.versions import Ledger, Table
 from trendsmith.streaming.jobs import touched_windows, window_rows
+from trendsmith.streaming.sketches import refresh_sketches
 from trendsmith.streaming.store import StreamStore
 
 CORRECTED = "tier string, doi string, ts timestamp, old_score double, old_count long, score double, count long"
@@ -75,5 +76,6 @@ def correct(spark: SparkSession, store: StreamStore, changes: DataFrame) -> Data
         new = rows.select("doi", "ts", "score", "count")
         corrected.append(sinks.stage(windows.join(old, ["doi", "ts"], "left").join(new, ["doi", "ts"], "left").select(
             F.lit(tier).alias("tier"), "doi", "ts", "old_score", "old_count", "score", "count")))
+    refresh_sketches(spark, store, changes)
     journal.add({"changes": None, "before": {}}, number)
     return functools.reduce(DataFrame.unionByName, corrected)

@@ -35,7 +35,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return reader.parquet(data_dir)
 
 
-def _run(query_builder, available_now: bool, processing_time: str | None):
+def run_query(query_builder, available_now: bool, processing_time: str | None):
     if available_now:
         q = query_builder.trigger(availableNow=True).start()
         q.awaitTermination()
@@ -84,7 +84,7 @@ def start_event_ingest(spark: SparkSession, data_dir: str, store: StreamStore,
 
     builder = (source.writeStream.foreachBatch(each)
                .option("checkpointLocation", store.checkpoint("ingest_events")))
-    return _run(builder, available_now, processing_time)
+    return run_query(builder, available_now, processing_time)
 
 
 def start_message_ingest(spark: SparkSession, data_dir: str, store: StreamStore,
@@ -106,7 +106,7 @@ def start_message_ingest(spark: SparkSession, data_dir: str, store: StreamStore,
 
     builder = (source.writeStream.foreachBatch(each)
                .option("checkpointLocation", store.checkpoint("ingest_messages")))
-    return _run(builder, available_now, processing_time)
+    return run_query(builder, available_now, processing_time)
 
 
 # --- tiers --------------------------------------------------------------------
@@ -150,7 +150,7 @@ def start_tier(spark: SparkSession, store: StreamStore, tier: str, available_now
 
     builder = (source.writeStream.foreachBatch(each)
                .option("checkpointLocation", store.checkpoint(f"tier_{tier}")))
-    return _run(builder, available_now, processing_time)
+    return run_query(builder, available_now, processing_time)
 
 
 def run_cascade(spark: SparkSession, store: StreamStore, tiers: tuple[str, ...] | None = None) -> None:

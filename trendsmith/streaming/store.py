@@ -26,6 +26,10 @@ class StreamStore:
     def checkpoint(self, query: str) -> str:
         return f"{self.root}/checkpoints/{query}"
 
+    @property
+    def sketches(self) -> str:
+        return f"{self.root}/sketches"
+
     @property
     def events(self) -> str:
         return f"{self.root}/events"
