@@ -39,8 +39,13 @@ def key_stats(points: DataFrame, as_of: Column, lookback: timedelta, gravity: fl
     (time-decayed), sum_followers, the six means, mean_age, mean_score and,
     if ``series``, the ``n`` window sums of score, oldest first.
     """
-    window = lookback / n
-    pts = points.filter(in_lookback(F.col("ts"), as_of, lookback))
+    part = window_parts(points.filter(in_lookback(F.col("ts"), as_of, lookback)), as_of, lookback / n, gravity, keys)
+    return combine_parts(part, as_of, lookback / n, min_count, keys, series, n)
+
+
+def window_parts(points: DataFrame, as_of: Column, window: timedelta, gravity: float,
+                 keys: tuple[str, ...]) -> DataFrame:
+    """The sums and counts behind all metrics, per key and series window ``_b``; ages are taken at ``as_of``."""
     age = age_seconds(F.col("ts"), as_of)
     ratio = F.try_divide(F.col("score"), F.col("count"))
     rounded_age = F.when(F.col("length").isNotNull(), F.round(age))
@@ -55,8 +60,12 @@ def key_stats(points: DataFrame, as_of: Column, lookback: timedelta, gravity: fl
     ]
     for field, _ in MEANS:
         part_aggs += [F.sum(field).alias(f"_{field}_s"), F.count(field).alias(f"_{field}_n")]
-    part = pts.groupBy(*keys, bucket(F.col("ts"), window).alias("_b")).agg(*part_aggs)
+    return points.groupBy(*keys, bucket(F.col("ts"), window).alias("_b")).agg(*part_aggs)
+
 
+def combine_parts(part: DataFrame, as_of: Column, window: timedelta, min_count: int | None,
+                  keys: tuple[str, ...], series: bool = True, n: int = SERIES_LENGTH) -> DataFrame:
+    """The result of ``key_stats`` from the partial sums of each key, one row per series window."""
     def total(c: str) -> Column:
         return F.sum(c)
 

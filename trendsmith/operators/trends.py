@@ -46,6 +46,11 @@ def trend_table(points: DataFrame, hz: Horizon, as_of: Column, keys: tuple[str,
     in_range = points.filter(in_lookback(F.col("ts"), as_of, hz.lookback))
     eligible_pts = filter_keys(in_range, stats, keys)
     slopes = sens_slopes(eligible_pts, stats.select(*keys, "n_points"), keys, array_limit=array_limit)
+    return metrics_table(stats, slopes, hz, keys)
+
+
+def metrics_table(stats: DataFrame, slopes: DataFrame, hz: Horizon, keys: tuple[str, ...]) -> DataFrame:
+    """The rows of the trend table from the statistics and the slope of each key."""
     table = series_indicators(stats).join(slopes, list(keys), "left")
     extra = [k for k in keys if k != "doi"]
     return table.select(

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendsmith import schemas
-from trendsmith.config import DEFAULT_AS_OF, HORIZON_NAMES, epoch_micros, horizon, micros
-from trendsmith.functions.timefn import to_col
+from trendsmith.config import DEFAULT_AS_OF, HORIZON_NAMES, horizon
+from trendsmith.functions.timefn import minus, to_col
 from trendsmith.operators.ranking import rank_desc
+from trendsmith.operators.refreshes import Ticks, trend_tables
 from trendsmith.operators.rollup import tier_between
 from trendsmith.operators.topics import top_entities
-from trendsmith.operators.trends import trend_table
 from trendsmith.plans.common import TimeLike, job, points
 from trendsmith.plans.ranking import DEFAULT_TOPIC, entity_table, ranked_snapshot, topic_filtered
 from trendsmith.plans.trends import trend_rows
@@ -133,25 +133,15 @@ def trend_backfill(spark: SparkSession, data_dir: str, name: str = "month",
                    store: str | None = None) -> DataFrame:
     """Rebuild a horizon's trend history at every scheduled refresh time in (start, end].
 
-    All refresh times are computed in one job: each tier row is attached to
-    the refresh times whose lookback holds it (at most lookback / interval of
-    them, a parameter bound), and the trend table is grouped by publication
-    and refresh time. The rows are appended to the history.
+    All refresh times are computed in one job, which sums the rows that the same
+    refreshes see only once (see ``operators.refreshes``). The rows are appended
+    to the history.
     """
     hz = horizon(name)
-    every = micros(hz.refresh_every)
-    s_us, e_us = epoch_micros(start), epoch_micros(end)
-    n_ticks = (e_us - s_us) // every
-    L = micros(hz.lookback)
-    first = F.timestamp_micros(F.lit(s_us + every - L))
-    rows = tier_between(points(spark, data_dir), name, first, F.timestamp_micros(F.lit(s_us + n_ticks * every)))
-    rel = F.unix_micros("ts") - F.lit(s_us)
-    k_min = F.greatest(F.lit(1), ((rel - F.pmod(rel, F.lit(every))) / F.lit(every)).cast("long") + 1)
-    up = rel + F.lit(L)
-    k_max = F.least(F.lit(n_ticks), ((up - F.pmod(up, F.lit(every))) / F.lit(every)).cast("long"))
-    ticked = (rows.withColumn("_k", F.explode(F.sequence(k_min, k_max)))
-              .withColumn("as_of", F.timestamp_micros(F.lit(s_us) + F.col("_k") * F.lit(every))).drop("_k"))
-    table = trend_table(ticked, hz, F.col("as_of"), keys=("doi", "as_of"))
+    ticks = Ticks.between(start, end, hz.refresh_every)
+    rows = tier_between(points(spark, data_dir), name, minus(ticks.time(F.lit(1)), hz.lookback),
+                        ticks.time(F.lit(ticks.count)))
+    table = trend_tables(rows, hz, ticks)
     out = stage(table.withColumn("computed_at", F.col("as_of")).select(*schemas.TREND_COLUMNS, "computed_at"))
     store = store or new_run_dir(spark, "trend_backfill")
     append_history(out, f"{store}/history")
