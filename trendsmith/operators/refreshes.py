@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from trendsmith import schemas
 from trendsmith.config import Horizon, epoch_micros, micros
 from trendsmith.functions import slopes
 from trendsmith.functions.timefn import bucket_of_micros
+from trendsmith.operators.lookback import eligible_keys, filter_keys
 from trendsmith.operators.metrics import combine_parts, window_parts
 from trendsmith.operators.theil_sen import ARRAY_LIMIT, sens_slopes
 from trendsmith.operators.trends import metrics_table
@@ -121,7 +123,15 @@ def refresh_slopes(seen: DataFrame, stats: DataFrame, hz: Horizon, ticks: Ticks,
 
 def trend_tables(points: DataFrame, hz: Horizon, ticks: Ticks, min_count: int | None = None,
                  array_limit: int = ARRAY_LIMIT) -> DataFrame:
-    """``trends.trend_table`` at every refresh time, with that time in the column ``as_of``."""
-    seen = ticks.seen_by(points, hz.lookback)
-    stats = stage(refresh_stats(seen, hz, ticks, hz.min_count if min_count is None else min_count))
+    """``trends.trend_table`` at every refresh time, with that time in the column ``as_of``.
+
+    A publication with too few points over all refresh times together has too
+    few at each, so most are left out before anything is copied.
+    """
+    least = hz.min_count if min_count is None else min_count
+    seen = ticks.seen_by(points, hz.lookback).select(*schemas.TIER_COLUMNS, "_first", "_last")
+    # Both are stored: the points are read several times, and Spark can split the join of a hot publication.
+    seen = stage(seen)
+    seen = filter_keys(seen, stage(eligible_keys(seen, least)))
+    stats = stage(refresh_stats(seen, hz, ticks, least))
     return metrics_table(stats, refresh_slopes(seen, stats, hz, ticks, array_limit), hz, KEYS)
