@@ -53,6 +53,22 @@ def test_cascade_stream_equals_batch(spark, sf0001, split_events, tmp_path):
     _same(got, want, ["tier", "doi", "ts"])
 
 
+@pytest.fixture(scope="module")
+def events_folder(spark, sf0001, tmp_path_factory):
+    """A data folder whose events table is a folder of files, as Spark writes tables."""
+    d = str(tmp_path_factory.mktemp("folder"))
+    events = read_table(spark, sf0001, "discussion_events").filter("timestamp >= '2025-06-24'")
+    events.repartition(3).write.parquet(f"{d}/discussion_events.parquet")
+    return d
+
+
+def test_stream_tier_of_a_table_in_a_folder(spark, events_folder, tmp_path):
+    got = streams.rollup_stream_tier(spark, events_folder, store=str(tmp_path / "s"))
+    want = tiers.rollup_cascade(spark, events_folder, store=str(tmp_path / "b")).filter("tier = 'today'").drop("tier")
+    assert want.count()
+    _same(got, want, ["doi", "ts"])
+
+
 def test_restart_and_replay_write_nothing_twice(spark, sf0001, split_events, tmp_path):
     # First run sees two files; the third arrives later and a second run resumes.
     partial = str(tmp_path / "partial")

@@ -28,11 +28,11 @@ CHANGE_SCHEMA = "doi string, ts timestamp"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """An input table (all Parquet files of ``name`` in ``data_dir``) read as a file stream."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """An input table (all that is named ``name``*.parquet in ``data_dir``, files or folders of files) read as a file stream."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def run_query(query_builder, available_now: bool, processing_time: str | None):
