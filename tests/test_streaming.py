@@ -69,6 +69,11 @@ def test_stream_tier_of_a_table_in_a_folder(spark, events_folder, tmp_path):
     _same(got, want, ["doi", "ts"])
 
 
+def test_cascade_stream_without_points_is_empty(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "discussion_events").filter("timestamp IS NULL").write.parquet(f"{tmp_path}/discussion_events.parquet")
+    assert streams.rollup_cascade_stream(spark, str(tmp_path), store=str(tmp_path / "s")).isEmpty()
+
+
 def test_restart_and_replay_write_nothing_twice(spark, sf0001, split_events, tmp_path):
     # First run sees two files; the third arrives later and a second run resumes.
     partial = str(tmp_path / "partial")

@@ -56,6 +56,11 @@ def _log_changes(rows: DataFrame, store: StreamStore, tier: str, batch_id: int)
         rows.select("doi", "ts").distinct().write.mode("overwrite").parquet(path)
 
 
+def changes_stream(spark: SparkSession, store: StreamStore, tier: str) -> DataFrame:
+    """The change log of a tier as a stream; it may start before the first change is logged."""
+    return spark.readStream.schema(CHANGE_SCHEMA).parquet(f"{store.changes(tier)}/batch=*")
+
+
 def ingest_batch(points: DataFrame, rejects: DataFrame | None, store: StreamStore, batch_id: int) -> None:
     """Upsert one micro-batch of points (with topic_offset) into the raw tier."""
     if rejects is not None:
@@ -142,8 +147,7 @@ def start_tier(spark: SparkSession, store: StreamStore, tier: str, available_now
                processing_time: str | None = None):
     """One tier of the cascade as its own streaming query over the change log of the tier below."""
     configure(spark)
-    prev = TIER_PREVIOUS[tier]
-    source = spark.readStream.schema(CHANGE_SCHEMA).parquet(store.changes(prev))
+    source = changes_stream(spark, store, TIER_PREVIOUS[tier])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         refresh_windows(spark, store, tier, batch, batch_id)

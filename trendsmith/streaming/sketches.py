@@ -13,7 +13,7 @@ from trendsmith.operators.sketches import WINDOW, merged_count, window_sketches,
 from trendsmith.session import configure
 from trendsmith.sources import sinks
 from trendsmith.sources.raw_tier import RAW_SCHEMA
-from trendsmith.streaming.jobs import CHANGE_SCHEMA, run_query
+from trendsmith.streaming.jobs import changes_stream, run_query
 from trendsmith.streaming.store import StreamStore
 
 SCHEMA = "ts timestamp, seen binary"
@@ -37,7 +37,7 @@ def start_sketches(spark: SparkSession, store: StreamStore, available_now: bool
                    processing_time: str | None = None):
     """Keep the sketches current as a streaming query over the change log of the raw tier."""
     configure(spark)
-    source = spark.readStream.schema(CHANGE_SCHEMA).parquet(store.changes("currently"))
+    source = changes_stream(spark, store, "currently")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         refresh_sketches(spark, store, batch)
