@@ -74,6 +74,13 @@ def test_cascade_stream_without_points_is_empty(spark, sf0001, tmp_path):
     assert streams.rollup_cascade_stream(spark, str(tmp_path), store=str(tmp_path / "s")).isEmpty()
 
 
+def test_stream_kpis_of_a_table_in_a_folder(spark, events_folder, tmp_path):
+    got = streams.kpi_refresh_stream(spark, events_folder, store=str(tmp_path / "s"))
+    want = tiers.kpi_snapshot(spark, events_folder, store=str(tmp_path / "b"))
+    assert want.count() >= 3
+    _same(got, want, ["duration"])
+
+
 def test_restart_and_replay_write_nothing_twice(spark, sf0001, split_events, tmp_path):
     # First run sees two files; the third arrives later and a second run resumes.
     partial = str(tmp_path / "partial")
