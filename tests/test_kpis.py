@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck
 from trendsmith import schemas
-from trendsmith.config import HOUR
+from trendsmith.config import HOUR, MINUTE
 from trendsmith.functions.timefn import in_lookback, to_col
+from trendsmith.operators import rollup
 from trendsmith.operators.kpis import kpi_row, kpi_series
 from trendsmith.plans import tiers
 from trendsmith.sql import RAW_POINTS_SQL
@@ -77,3 +78,14 @@ def test_eligible_key_counts_match_trend_rows(spark, sf001):
     for h in ("currently", "today"):
         assert counts[h]["eligible"] == trend_rows(spark, sf001, h).count()
         assert counts[h]["pubs"] >= counts[h]["eligible"]
+
+
+def test_tier_rows_are_summed_only_where_their_windows_meet(spark, tmp_path):
+    """No map of sums, one for nearly every row of a file, is held where a stored tier is read."""
+    times = spark.range(60).selectExpr("'10.1/a' AS doi", "timestamp_micros(id * 60000000) AS ts")
+    rows = times.select("doi", "ts", *[F.lit(1).cast(f.dataType).alias(f.name) for f in schemas.TIER.fields[2:]])
+    rows.write.parquet(str(tmp_path / "rows"))
+    tier = rollup.next_tier(spark.read.parquet(str(tmp_path / "rows")), 20 * MINUTE)
+    assert sorted((r["count"], r.length) for r in tier.collect()) == [(20, 1.0)] * 3
+    reading = tier._jdf.queryExecution().sparkPlan().toString().partition("hashpartitioning")
+    assert reading[1] and "Aggregate" not in reading[2]

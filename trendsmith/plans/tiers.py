@@ -37,10 +37,10 @@ def rollup_cascade(spark: SparkSession, data_dir: str, store: str | None = None)
     a lost executor only repeats the tier in progress.
     """
     store = store or new_run_dir(spark, "rollup_cascade")
-    rows = points(spark, data_dir)
+    rows = R.as_tier_rows(points(spark, data_dir))
     out = None
     for name, _, every in CASCADE:
-        write_tier(R.downsample(rows, every), f"{store}/{name}", TIER_SPANS[name])
+        write_tier(R.next_tier(rows, every), f"{store}/{name}", TIER_SPANS[name])
         rows = read_tier(spark, f"{store}/{name}")
         tagged = rows.select(F.lit(name).alias("tier"), *schemas.TIER_COLUMNS)
         out = tagged if out is None else out.unionByName(tagged)
