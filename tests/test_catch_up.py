@@ -11,6 +11,7 @@ from trendsmith.config import CASCADE, DEFAULT_AS_OF
 from trendsmith.functions.timefn import to_col
 from trendsmith.operators.rollup import downsample
 from trendsmith.plans import ingest, streams, tiers
+from trendsmith.sources import sinks
 from trendsmith.sources.raw_tier import RAW_SCHEMA, read_raw
 from trendsmith.sources.sinks import read_tier
 from trendsmith.sources.tables import read_events
@@ -86,3 +87,14 @@ def test_interrupted_runs_are_completed(spark, last_days, tmp_path, monkeypatch)
         monkeypatch.setattr(Ledger, "add", add)
         assert rows(streams.catch_up_run(spark, str(folder), store=store.root)) == corrected, crash
         assert state(store) == tables, crash
+
+
+def test_a_new_store_is_filled_without_looking_up_old_windows(spark, last_days, tmp_path, monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(sinks, "rows_near", lambda rows, path, *_, **__: looked_up.append(path) or read_tier(spark, path))
+    store = StreamStore(str(tmp_path / "store"))
+    filled = streams.merge_events(spark, store, read_events(spark, last_days))
+    assert not [path for path in looked_up if "/tiers/" in path]
+    assert_matches(filled.select("tier", "doi", "ts", "score", "count"), last_days,
+                   f"SELECT tier, doi, ts, score, count FROM ({tiers.ROLLUP_CASCADE_SQL})", ["tier", "doi", "ts"])
+    assert filled.filter("old_score IS NOT NULL OR old_count IS NOT NULL").isEmpty()

@@ -101,7 +101,7 @@ def merge_events(spark: SparkSession, store: StreamStore, events: DataFrame) ->
     nothing. An interrupted merge is completed on the way.
     """
     corrections.resume(spark, store)
-    return corrections.correct(spark, store, unseen_points(event_points(events).checkpoint(), store.raw))
+    return corrections.correct(spark, store, unseen_points(event_points(events), store.raw))
 
 
 @job

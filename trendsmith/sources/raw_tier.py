@@ -11,6 +11,7 @@ from trendsmith import schemas
 from trendsmith.operators import ingest as I
 from trendsmith.session import checkpoint_root
 from trendsmith.sources.sinks import read_tier, rows_near, write_tier
+from trendsmith.sources.versions import Table
 
 RAW_SCHEMA = T.StructType(schemas.POINTS.fields + [T.StructField("topic_offset", T.LongType())])
 _VALUES = [c for c in RAW_SCHEMA.fieldNames() if c not in ("doi", "ts")]
@@ -29,6 +30,9 @@ def event_points(events: DataFrame) -> DataFrame:
 
 def unseen_points(new: DataFrame, path: str) -> DataFrame:
     """The points of ``new`` that a merge would store: those without a stored point of the same or a greater offset."""
+    if not Table(new.sparkSession, path).exists():
+        return new
+    new = new.checkpoint()
     stored = rows_near(new, path, RAW_SCHEMA).select("doi", "ts", F.col("topic_offset").alias("_stored"))
     return (new.join(stored, ["doi", "ts"], "left")
             .filter(F.col("_stored").isNull() | (F.col("_stored") < F.col("topic_offset"))).drop("_stored"))

@@ -14,7 +14,8 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendsmith.config import TIER_ORDER, TIER_SPANS
+from trendsmith.config import CASCADE, TIER_ORDER, TIER_SPANS
+from trendsmith.operators.rollup import as_tier_rows, next_tier
 from trendsmith.sources import sinks
 from trendsmith.sources.raw_tier import RAW_SCHEMA
 from trendsmith.sources.versions import Ledger, Table
@@ -66,6 +67,25 @@ def correct(spark: SparkSession, store: StreamStore, changes: DataFrame) -> Data
     journal = Ledger(spark, store.journal)
     number = journal.add({"changes": path, "before": before}, number)
     _change_raw(changes, store)
+    corrected = _correct_tiers(spark, store, changes, before) if any(before.values()) else _fill_tiers(spark, store)
+    refresh_sketches(spark, store, changes)
+    journal.add({"changes": None, "before": {}}, number)
+    return functools.reduce(DataFrame.unionByName, corrected)
+
+
+def _fill_tiers(spark: SparkSession, store: StreamStore) -> list[DataFrame]:
+    """Build all tiers of a store that had none: every window is new, so nothing is looked up or compared."""
+    filled, rows = [], as_tier_rows(sinks.read_tier(spark, store.raw, RAW_SCHEMA))
+    for tier, _, every in CASCADE:
+        sinks.write_tier(next_tier(rows, every), store.tier(tier), TIER_SPANS[tier], whole=True)
+        rows = sinks.read_tier(spark, store.tier(tier))
+        filled.append(rows.select(F.lit(tier).alias("tier"), "doi", "ts", F.lit(None).cast("double").alias("old_score"),
+                                  F.lit(None).cast("long").alias("old_count"), "score", "count"))
+    return filled
+
+
+def _correct_tiers(spark: SparkSession, store: StreamStore, changes: DataFrame, before: dict[str, int]) -> list[DataFrame]:
+    """Correct the windows that hold changed raw points, tier by tier."""
     corrected, windows = [], changes
     for tier in TIER_ORDER[1:]:
         windows = touched_windows(windows, tier).checkpoint()
@@ -76,6 +96,4 @@ def correct(spark: SparkSession, store: StreamStore, changes: DataFrame) -> Data
         new = rows.select("doi", "ts", "score", "count")
         corrected.append(sinks.stage(windows.join(old, ["doi", "ts"], "left").join(new, ["doi", "ts"], "left").select(
             F.lit(tier).alias("tier"), "doi", "ts", "old_score", "old_count", "score", "count")))
-    refresh_sketches(spark, store, changes)
-    journal.add({"changes": None, "before": {}}, number)
-    return functools.reduce(DataFrame.unionByName, corrected)
+    return corrected
