@@ -13,7 +13,7 @@ from trendsmith.config import CASCADE, HORIZON_NAMES, HORIZONS, TIER_SPANS, as_u
 from trendsmith.functions.timefn import bucket, bucket_end, minus, to_col
 from trendsmith.operators import ingest as I
 from trendsmith.operators import kpis as K
-from trendsmith.operators.rollup import as_tier_rows, downsample
+from trendsmith.operators.rollup import as_tier_rows, sum_windows
 from trendsmith.operators.topics import topic_filtered_rows
 from trendsmith.operators.trends import trend_table
 from trendsmith.session import configure
@@ -129,9 +129,9 @@ def window_rows(spark: SparkSession, store: StreamStore, tier: str, windows: Dat
     lo, hi = windows.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
     src = tier_range(spark, store, TIER_PREVIOUS[tier], F.timestamp_micros(F.lit((lo or 0) - micros(every))),
                      F.timestamp_micros(F.lit(hi or 0)))
-    src = src.withColumn("_end", bucket_end(bucket(F.col("ts"), every), every))
-    wanted = windows.select("doi", F.col("ts").alias("_end"))
-    return downsample(src.join(wanted, ["doi", "_end"], "left_semi").drop("_end"), every)
+    # A window is stamped with its end, where the next one starts. The join leaves the rows of a window together.
+    wanted = windows.select("doi", (bucket(F.col("ts"), every) - 1).alias("_b"))
+    return sum_windows(src.withColumn("_b", bucket(F.col("ts"), every)).join(wanted, ["doi", "_b"], "left_semi"), every)
 
 
 def refresh_windows(spark: SparkSession, store: StreamStore, tier: str, changed: DataFrame,
